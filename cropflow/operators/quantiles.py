@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, is_present
-from cropflow.session import bounded_broadcast, checkpoint_dir
+from cropflow.session import bounded_broadcast, materialize
 
 
 def _null_safe_on(keys: Sequence[str], other: Sequence[str]):
@@ -28,22 +28,12 @@ def _null_safe_on(keys: Sequence[str], other: Sequence[str]):
 
 def _ranked_values(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Add ``__lo``/``__hi`` (1-based ranks of a value's copies) and ``__n`` per group."""
-    spark = counts.sparkSession
     g = list(group_cols)
-    if checkpoint_dir(spark) is None:
-        # Without reliable storage the partition layout cannot be frozen, so fall
-        # back to one running sum per group.
-        w = Window.partitionBy(*g).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counts.withColumn("__hi", F.sum("__c").over(w)).withColumn(
-            "__n", F.sum("__c").over(Window.partitionBy(*g))
-        )
-        return ranked.withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
-
     # Freeze one range layout: partition ids must agree between the two uses below.
-    ranged = (
-        counts.repartitionByRange(*[F.asc_nulls_first(c) for c in g], F.asc("__v"))
-        .withColumn("__pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        counts.repartitionByRange(*[F.asc_nulls_first(c) for c in g], F.asc("__v")).withColumn(
+            "__pid", F.spark_partition_id()
+        )
     )
     local = Window.partitionBy("__pid", *g).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranged.withColumn("__cum", F.sum("__c").over(local))

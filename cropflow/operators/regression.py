@@ -12,8 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,21 +25,6 @@ from cropflow.session import bounded_broadcast
 SINGULAR_TOLERANCE = 1e-10
 
 
-def _solve(sxx: np.ndarray, sxy: np.ndarray, syy: float) -> tuple[np.ndarray, float] | None:
-    """Slopes and residual sum of squares, or None when the minimiser is not unique."""
-    diag = np.diag(sxx)
-    if np.any(diag <= 0) or not np.all(np.isfinite(sxx)):
-        return None
-    scale = 1.0 / np.sqrt(diag)
-    corr = sxx * np.outer(scale, scale)
-    eig = np.linalg.eigvalsh(corr)
-    if eig.min() <= SINGULAR_TOLERANCE * max(eig.max(), 1.0):
-        return None
-    beta = scale * np.linalg.solve(corr, sxy * scale)
-    ssr = float(syy - beta @ sxy)
-    return beta, max(ssr, 0.0)
-
-
 def ols_statistics(df: DataFrame, features: Sequence[str], target: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per group: row count, means and centred sums of products.
 
@@ -98,7 +81,25 @@ def ols_fit(
     stats = ols_statistics(df, feats, target, g)
     keys = [f"__g{i}" for i in range(len(g))]
 
+    tolerance = SINGULAR_TOLERANCE
+
+    # Self-contained so that it ships to Python workers by value.
     def solve(batches):
+        import numpy as np
+        import pandas as pd
+
+        def slopes(sxx, sxy, syy):
+            diag = np.diag(sxx)
+            if np.any(diag <= 0) or not np.all(np.isfinite(sxx)):
+                return None
+            scale = 1.0 / np.sqrt(diag)
+            corr = sxx * np.outer(scale, scale)
+            eig = np.linalg.eigvalsh(corr)
+            if eig.min() <= tolerance * max(eig.max(), 1.0):
+                return None
+            beta = scale * np.linalg.solve(corr, sxy * scale)
+            return beta, max(float(syy - beta @ sxy), 0.0)
+
         for pdf in batches:
             out = []
             for _, r in pdf.iterrows():
@@ -108,7 +109,7 @@ def ols_fit(
                         sxx[i, j] = sxx[j, i] = r[f"__s{i}_{j}"]
                 sxy = np.array([r[f"__s{i}_{p}"] for i in range(p)])
                 syy = float(r[f"__s{p}_{p}"])
-                solved = _solve(sxx, sxy, syy)
+                solved = slopes(sxx, sxy, syy)
                 if solved is None:
                     continue
                 beta, ssr = solved

@@ -9,6 +9,7 @@ names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The reliable checkpoint folder of the session, or None when unset."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured
     try:
@@ -29,6 +31,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a fresh scratch folder for local sessions without one.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir`` on
+    shared storage): a machine-local folder would not survive executor loss.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cropflow-"))
+    return sc.getCheckpointDir()
+
+
 def workspace(spark: SparkSession) -> str:
     """Shared folder under which table jobs keep their layers and reports."""
     base = None
@@ -36,12 +54,7 @@ def workspace(spark: SparkSession) -> str:
         base = spark.conf.get("cropflow.workspace", None)
     except Exception:
         base = None
-    base = base or checkpoint_dir(spark)
-    if not base:
-        raise ValueError(
-            "No output location: set cropflow.workspace or spark.checkpoint.dir "
-            "to a folder every executor can reach"
-        )
+    base = base or ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/cropflow"
 
 
@@ -57,20 +70,18 @@ def run_root(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the reliable checkpoint folder.
-
-    Without a checkpoint folder the plan is returned unchanged, so small
-    helper tables are then recomputed where they are used.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Cut lineage by writing ``df`` to the reliable checkpoint folder."""
+    folder = ensure_checkpoint_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The table is materialised once (checkpointed when possible) and counted;
+    The table is materialised once (checkpointed) and counted;
     above ``max_rows`` it is returned unmarked and the join shuffles instead.
     """
     small = materialize(df)
