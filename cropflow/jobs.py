@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cropflow import operators
 from cropflow.plans import audits, layers, models, observations, pipeline, reports
-from cropflow.schema import MEASUREMENT_COLUMNS
+from cropflow.schema import MEASUREMENT_COLUMNS, OBSERVATION_SCHEMA_DDL
 from cropflow.session import job_root, run_root
 from cropflow.sources import parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
 
@@ -414,3 +414,54 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     parquet_sink_compact(headers.where(~F.col("accepted")).select("file_id", "file_name", "missing_columns"), f"{root}/rejected", 1)
     parquet_sink_compact(parse_upload_lines(lines, headers), f"{root}/bronze")
     return parquet_scan(spark, f"{root}/bronze")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_RAW_COLUMNS = [part.strip().split(" ", 1)[0] for part in OBSERVATION_SCHEMA_DDL.split(",")]
+_RAW_TYPES = dict(part.strip().split(" ", 1) for part in OBSERVATION_SCHEMA_DDL.split(","))
+
+
+def _sql_value(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if _RAW_TYPES[c] == "double" else c
+
+
+# Row count, column count and names of the raw table.
+TABLE_PROFILE_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST({len(_RAW_COLUMNS)} AS INTEGER) AS column_count, "
+    "[" + ", ".join(f"'{c}'" for c in _RAW_COLUMNS) + "] AS column_names FROM crop_observations"
+)
+
+# NULL count per raw column.
+NULL_COUNTS_SQL = (
+    "SELECT "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in _RAW_COLUMNS)
+    + " FROM crop_observations"
+)
+
+# Mean and value count of each measurement column.
+NUMERIC_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(avg({_sql_value(c)}) AS DOUBLE) AS mean, "
+    f"CAST(count({_sql_value(c)}) AS BIGINT) AS non_null FROM crop_observations"
+    for c in MEASUREMENT_COLUMNS
+)
+
+# The raw table with measurement gaps filled by column means.
+IMPUTE_MEAN_SQL = (
+    "WITH fill AS (SELECT "
+    + ", ".join(
+        (f"avg({_sql_value(c)}) AS {c}" if _RAW_TYPES[c] == "double" else f"CAST(trunc(avg({c})) AS INTEGER) AS {c}")
+        for c in MEASUREMENT_COLUMNS
+    )
+    + " FROM crop_observations) SELECT o.* REPLACE ("
+    + ", ".join(
+        (
+            f"CASE WHEN o.{c} IS NULL OR isnan(o.{c}) THEN fill.{c} ELSE o.{c} END AS {c}"
+            if _RAW_TYPES[c] == "double"
+            else f"coalesce(o.{c}, fill.{c}) AS {c}"
+        )
+        for c in MEASUREMENT_COLUMNS
+    )
+    + ") FROM crop_observations o CROSS JOIN fill"
+)

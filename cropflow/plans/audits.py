@@ -125,3 +125,63 @@ def approx_distinct_fields_by_region(raw: DataFrame, rsd: float = 0.02, exact_be
     joined = sketch.join(exact, F.col("Region").eqNullSafe(F.col("__er")), "left")
     approx = F.when(F.col("__approx") < exact_below, F.coalesce(F.col("__exact"), F.lit(0))).otherwise(F.col("__approx"))
     return joined.select("Region", "rows", approx.cast("bigint").alias("approx_fields"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Missing readings per exact region.
+REGION_NULL_AUDIT_SQL = """
+SELECT Region, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE Rainfall_mm IS NULL OR isnan(Rainfall_mm)) AS BIGINT) AS missing_rainfall,
+  CAST(count(*) FILTER (WHERE Temperature_Celsius IS NULL) AS BIGINT) AS missing_temperature,
+  CAST(count(*) FILTER (WHERE Yield_tons_per_hectare IS NULL) AS BIGINT) AS missing_yield,
+  CAST(count(*) FILTER (WHERE N IS NULL OR P IS NULL OR K IS NULL) AS BIGINT) AS missing_npk
+FROM crop_observations GROUP BY Region
+"""
+
+# Distinct irrigation texts with counts and parsed values.
+IRRIGATION_FLAG_AUDIT_SQL = """
+SELECT Irrigation_Used, CAST(count(*) AS BIGINT) AS rows,
+  CASE WHEN lower(trim(Irrigation_Used)) IN ('t', 'true', 'y', 'yes', '1') THEN 1
+       WHEN lower(trim(Irrigation_Used)) IN ('f', 'false', 'n', 'no', '0') THEN 0 END AS parsed
+FROM crop_observations GROUP BY Irrigation_Used
+"""
+
+# Ids delivered more than once and whether all copies agree.
+RESENT_OBSERVATION_AUDIT_SQL = """
+WITH copies AS (
+  SELECT obs_id, CAST(count(*) AS BIGINT) AS copies FROM crop_observations GROUP BY obs_id HAVING count(*) > 1
+),
+versions AS (
+  SELECT obs_id, count(*) AS versions FROM (SELECT DISTINCT * FROM crop_observations) GROUP BY obs_id
+)
+SELECT c.obs_id, c.copies, v.versions = 1 AS identical_copies
+FROM copies c JOIN versions v ON c.obs_id = v.obs_id
+"""
+
+# Late arrivals per observed month.
+LATE_ARRIVAL_AUDIT_SQL = """
+WITH d AS (
+  SELECT observed_on, epoch(received_at) - epoch(CAST(observed_on AS TIMESTAMP)) AS delay FROM crop_observations
+)
+SELECT CAST(date_trunc('month', observed_on) AS DATE) AS observed_month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE delay > 31 * 86400) AS BIGINT) AS late_rows,
+  CAST(max(floor(delay / 86400)) AS INTEGER) AS max_delay_days
+FROM d GROUP BY 1
+"""
+
+# Cited field ids missing from the registry.
+UNREGISTERED_FIELD_OBSERVATIONS_SQL = """
+SELECT o.field_id, CAST(count(*) AS BIGINT) AS rows, min(observed_on) AS first_observed,
+  max(observed_on) AS last_observed
+FROM crop_observations o
+WHERE o.field_id IS NOT NULL AND o.field_id NOT IN (SELECT field_id FROM field_registry WHERE field_id IS NOT NULL)
+GROUP BY o.field_id
+"""
+
+# Rows, distinct observations and arrival window per landing batch.
+OBSERVATIONS_PER_SOURCE_FILE_SQL = """
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT obs_id) AS BIGINT) AS distinct_obs,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM crop_observations GROUP BY source_file
+"""

@@ -230,3 +230,107 @@ def read_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
         text = F.nullif(F.trim(col_of(name)), F.lit(""))
         out.append((text if types[name] == "string" else text.try_cast(types[name])).alias(name))
     return raw.select(*out)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same layers stated in DuckDB SQL over a ``crop_observations`` view, used
+# to check the Spark jobs. Rounding goes through the shortest decimal text of
+# the double, which is what Spark's ``round`` rounds.
+
+
+def sql_round2(expr: str) -> str:
+    """DuckDB text rounding ``expr`` half away from zero on its shortest decimal form."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
+
+
+def sql_flag(expr: str) -> str:
+    """DuckDB text parsing a boolean-like flag to 1, 0 or NULL."""
+    word = f"lower(trim(CAST({expr} AS VARCHAR)))"
+    return (
+        f"CASE WHEN {word} IN ('t', 'true', 'y', 'yes', '1') THEN 1 "
+        f"WHEN {word} IN ('f', 'false', 'n', 'no', '0') THEN 0 END"
+    )
+
+
+def _sql_fill(col: str, floating: bool) -> str:
+    gap = f"o.{col} IS NULL OR isnan(o.{col})" if floating else f"o.{col} IS NULL"
+    return f"CASE WHEN {gap} THEN fill.{col} ELSE o.{col} END AS {col}"
+
+
+def _sql_mean(col: str, floating: bool) -> str:
+    if floating:
+        return f"avg(CASE WHEN NOT isnan({col}) THEN {col} END) AS {col}"
+    return f"CAST(trunc(avg({col})) AS INTEGER) AS {col}"
+
+
+_FLOATING = {"Rainfall_mm": True, "Temperature_Celsius": True, "Yield_tons_per_hectare": True}
+_R = sql_round2
+
+SILVER_GOLD_ROWS_CTE = f"""
+WITH fill AS (
+  SELECT {", ".join(_sql_mean(c, _FLOATING.get(c, False)) for c in SILVER_FILL_COLUMNS)}
+  FROM crop_observations
+),
+filled AS (
+  SELECT o.* REPLACE ({", ".join(_sql_fill(c, _FLOATING.get(c, False)) for c in SILVER_FILL_COLUMNS)})
+  FROM crop_observations o CROSS JOIN fill
+),
+s1 AS (
+  SELECT *,
+    {_R("Rainfall_mm")} AS rain_mm,
+    {_R("Temperature_Celsius")} AS Temperature_C,
+    CAST(Fertilizer_Used AS INTEGER) AS fert,
+    {sql_flag("Irrigation_Used")} AS irr
+  FROM filled
+),
+s2 AS (SELECT *, {_R("rain_mm / 10.0")} AS Rainfall_cm FROM s1),
+region_mean AS (SELECT Region AS region_key, {_R("avg(Rainfall_cm)")} AS Avg_Rainfall FROM s2 GROUP BY Region),
+s3 AS (
+  SELECT s2.*, region_mean.Avg_Rainfall, {_R("Rainfall_cm - region_mean.Avg_Rainfall")} AS Rainfall_Deviation
+  FROM s2 LEFT JOIN region_mean ON s2.Region IS NOT DISTINCT FROM region_mean.region_key
+),
+silver AS (
+  SELECT obs_id, field_id, season_year, observed_on, received_at, source_file, Region, Crop, Soil_Type,
+    rain_mm AS Rainfall_mm, fert AS Fertilizer_Used, irr AS Irrigation_Used, Weather_Condition,
+    Days_to_Harvest, N, P, K,
+    {_R("(CAST(N AS DOUBLE) + CAST(P AS DOUBLE) + CAST(K AS DOUBLE)) / 3")} AS Soil_Fertility_Index,
+    Yield_tons_per_hectare, notes, Temperature_C, Rainfall_cm, Avg_Rainfall, Rainfall_Deviation,
+    {_R("CAST(N AS DOUBLE) / NULLIF(P, 0)")} AS N_to_P,
+    {_R("CAST(P AS DOUBLE) / NULLIF(K, 0)")} AS P_to_K,
+    {_R("CAST(N AS DOUBLE) / NULLIF(K, 0)")} AS N_to_K,
+    fert + irr AS Support_Level,
+    CASE WHEN Weather_Condition = 'Sunny' THEN 1 ELSE 0 END AS Weather_Sunny,
+    CASE WHEN Weather_Condition = 'Rainy' THEN 1 ELSE 0 END AS Weather_Rainy,
+    CASE WHEN Weather_Condition = 'Cloudy' THEN 1 ELSE 0 END AS Weather_Cloudy,
+    {_R("Rainfall_Deviation * Temperature_C / NULLIF(Days_to_Harvest, 0)")} AS Climate_Stress_Index
+  FROM s3
+),
+gold AS (
+  SELECT NULLIF(Region, '') AS Region, NULLIF(Crop, '') AS Crop, Soil_Type, Days_to_Harvest, Rainfall_cm,
+    Temperature_C, Yield_tons_per_hectare, Rainfall_Deviation, Soil_Fertility_Index, N_to_P, P_to_K, N_to_K,
+    Support_Level, Weather_Sunny, Weather_Rainy, Weather_Cloudy, Climate_Stress_Index
+  FROM silver
+)
+"""
+
+# Raw rows as landed in bronze.
+BRONZE_ROWS_SQL = "SELECT * FROM crop_observations"
+
+# Silver rows: filled, normalised and enriched.
+SILVER_ROWS_SQL = SILVER_GOLD_ROWS_CTE + "SELECT * FROM silver"
+
+# Silver rows after the partitioned store: empty-string keys come back NULL.
+STORED_SILVER_ROWS_SQL = (
+    SILVER_GOLD_ROWS_CTE + "SELECT * REPLACE (NULLIF(Region, '') AS Region, NULLIF(Crop, '') AS Crop) FROM silver"
+)
+
+# Gold rows: the 17 curated columns.
+GOLD_ROWS_SQL = SILVER_GOLD_ROWS_CTE + "SELECT * FROM gold"
+
+# Gold rows after a CSV round trip: text trimmed, empty text NULL.
+GOLD_CSV_ROWS_SQL = (
+    SILVER_GOLD_ROWS_CTE
+    + "SELECT * REPLACE (NULLIF(trim(Region), '') AS Region, NULLIF(trim(Crop), '') AS Crop, "
+    "NULLIF(trim(Soil_Type), '') AS Soil_Type) FROM gold"
+)

@@ -20,6 +20,8 @@ from cropflow.operators import (
     partition_deviation,
     row_mean,
 )
+from cropflow.plans.layers import sql_flag
+from cropflow.plans.layers import sql_round2 as _R
 from cropflow.schema import FLAG_COLUMNS, WEATHER_VOCABULARY
 
 
@@ -97,3 +99,88 @@ def region_rainfall_deviation_with(raw: DataFrame) -> DataFrame:
     """``raw`` with ``Rainfall_cm``, ``Avg_Rainfall`` and ``Rainfall_Deviation`` added."""
     with_cm = _rainfall_cm(raw)
     return partition_deviation(with_cm, ["Region"], "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+
+_CM = f"CASE WHEN Rainfall_mm IS NULL OR isnan(Rainfall_mm) THEN NULL ELSE {_R(_R('Rainfall_mm') + ' / 10.0')} END"
+
+# Rounded rainfall in mm and cm per row; NaN stays NaN.
+RAINFALL_UNIT_CONVERSION_SQL = f"""
+SELECT obs_id,
+  CASE WHEN isnan(Rainfall_mm) THEN Rainfall_mm ELSE {_R('Rainfall_mm')} END AS Rainfall_mm,
+  CASE WHEN isnan(Rainfall_mm) THEN Rainfall_mm ELSE {_R(_R('Rainfall_mm') + ' / 10.0')} END AS Rainfall_cm
+FROM crop_observations
+"""
+
+# Rounded temperature per row.
+TEMPERATURE_ROUNDING_SQL = f"""
+SELECT obs_id, CASE WHEN isnan(Temperature_Celsius) THEN Temperature_Celsius
+  ELSE {_R('Temperature_Celsius')} END AS Temperature_C
+FROM crop_observations
+"""
+
+# Both flags as 1, 0 or NULL per row.
+FLAG_VALUES_SQL = f"""
+SELECT obs_id, CAST(Fertilizer_Used AS INTEGER) AS Fertilizer_Used, {sql_flag('Irrigation_Used')} AS Irrigation_Used
+FROM crop_observations
+"""
+
+# Rounded mean rainfall in cm per exact region.
+REGION_RAINFALL_MEAN_SQL = f"""
+WITH cm AS (SELECT Region, {_CM} AS Rainfall_cm FROM crop_observations)
+SELECT Region, CAST(count(Rainfall_cm) AS BIGINT) AS rainfall_rows, {_R('avg(Rainfall_cm)')} AS Avg_Rainfall
+FROM cm GROUP BY Region
+"""
+
+_DEVIATION_CTE = f"""
+WITH cm AS (SELECT *, {_CM} AS Rainfall_cm FROM crop_observations),
+region_mean AS (SELECT Region AS region_key, {_R('avg(Rainfall_cm)')} AS Avg_Rainfall FROM cm GROUP BY Region),
+dev AS (
+  SELECT cm.*, region_mean.Avg_Rainfall, {_R('Rainfall_cm - region_mean.Avg_Rainfall')} AS Rainfall_Deviation
+  FROM cm LEFT JOIN region_mean ON cm.Region IS NOT DISTINCT FROM region_mean.region_key
+)
+"""
+
+# Each row's rainfall against its region's mean.
+REGION_RAINFALL_DEVIATION_SQL = _DEVIATION_CTE + "SELECT obs_id, Region, Rainfall_cm, Avg_Rainfall, Rainfall_Deviation FROM dev"
+
+# Recomputed fertility index per row.
+SOIL_FERTILITY_INDEX_SQL = f"""
+SELECT obs_id, {_R('(CAST(N AS DOUBLE) + CAST(P AS DOUBLE) + CAST(K AS DOUBLE)) / 3')} AS Soil_Fertility_Index
+FROM crop_observations
+"""
+
+# Guarded nutrient ratios per row.
+NUTRIENT_RATIOS_SQL = f"""
+SELECT obs_id,
+  {_R('CAST(N AS DOUBLE) / NULLIF(P, 0)')} AS N_to_P,
+  {_R('CAST(P AS DOUBLE) / NULLIF(K, 0)')} AS P_to_K,
+  {_R('CAST(N AS DOUBLE) / NULLIF(K, 0)')} AS N_to_K
+FROM crop_observations
+"""
+
+# Support level per row from the raw flags.
+SUPPORT_LEVEL_SQL = f"""
+SELECT obs_id, CAST(Fertilizer_Used AS INTEGER) + {sql_flag('Irrigation_Used')} AS Support_Level
+FROM crop_observations
+"""
+
+# Weather indicators per row.
+WEATHER_ONE_HOT_SQL = """
+SELECT obs_id,
+  CASE WHEN Weather_Condition = 'Sunny' THEN 1 ELSE 0 END AS Weather_Sunny,
+  CASE WHEN Weather_Condition = 'Rainy' THEN 1 ELSE 0 END AS Weather_Rainy,
+  CASE WHEN Weather_Condition = 'Cloudy' THEN 1 ELSE 0 END AS Weather_Cloudy
+FROM crop_observations
+"""
+
+# Climate stress per row over the unfilled rows.
+CLIMATE_STRESS_INDEX_SQL = (
+    _DEVIATION_CTE
+    + f"""SELECT obs_id, {_R(
+        "Rainfall_Deviation * (CASE WHEN isnan(Temperature_Celsius) THEN NULL ELSE "
+        + _R('Temperature_Celsius') + " END) / NULLIF(Days_to_Harvest, 0)"
+    )} AS Climate_Stress_Index FROM dev"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, is_present
+from cropflow.plans.layers import SILVER_GOLD_ROWS_CTE
 from cropflow.operators import (
     approx_quantiles,
     capped_rows,
@@ -327,3 +328,190 @@ def yield_rainfall_correlation_by_crop(gold: DataFrame) -> DataFrame:
 def yield_stress_correlation_by_crop(gold: DataFrame) -> DataFrame:
     """How strongly yield moves with the climate stress index, per crop."""
     return pair_correlation_by_crop(gold, "Climate_Stress_Index")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_G = SILVER_GOLD_ROWS_CTE
+_Y = "Yield_tons_per_hectare"
+
+
+def _present(c: str) -> str:
+    return f"{c} IS NOT NULL AND NOT isnan({c})"
+
+
+# Mean yield per support level, level as text, NULL first.
+MEAN_YIELD_BY_SUPPORT_SQL = _G + f"""
+SELECT CAST(Support_Level AS VARCHAR) AS Support_Level, avg({_Y}) AS avg_yield
+FROM gold GROUP BY Support_Level ORDER BY gold.Support_Level NULLS FIRST
+"""
+
+# Yield extent over complete rainfall pairs.
+RAINFALL_SERIES_YIELD_EXTENT_SQL = _G + f"""
+SELECT coalesce(min({_Y}), 0.0) AS yield_min, coalesce(max({_Y}), 1.0) AS yield_max
+FROM gold WHERE {_present('Rainfall_Deviation')} AND {_present(_Y)}
+"""
+
+# Yield with both supports against neither, per crop.
+SUPPORT_UPLIFT_BY_CROP_SQL = _G + f"""
+SELECT Crop,
+  CAST(count(*) FILTER (WHERE Support_Level = 0) AS BIGINT) AS rows_none,
+  CAST(count(*) FILTER (WHERE Support_Level = 2) AS BIGINT) AS rows_both,
+  avg({_Y}) FILTER (WHERE Support_Level = 0) AS yield_none,
+  avg({_Y}) FILTER (WHERE Support_Level = 2) AS yield_both,
+  avg({_Y}) FILTER (WHERE Support_Level = 2) - avg({_Y}) FILTER (WHERE Support_Level = 0) AS uplift
+FROM gold GROUP BY Crop
+"""
+
+# Mean yield per crop and support level.
+YIELD_BY_CROP_SUPPORT_SQL = _G + f"""
+SELECT Crop, Support_Level, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+FROM gold GROUP BY Crop, Support_Level
+"""
+
+# Mean yield and rainfall deviation per crop and region.
+YIELD_BY_CROP_REGION_SQL = _G + f"""
+SELECT Crop, Region, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield,
+  avg(Rainfall_Deviation) AS avg_rainfall_deviation
+FROM gold GROUP BY Crop, Region
+"""
+
+# Mean yield per raw weather text.
+YIELD_BY_WEATHER_CONDITION_SQL = _G + f"""
+SELECT Weather_Condition, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+FROM silver GROUP BY Weather_Condition
+"""
+
+# Weather indicator shares per region.
+WEATHER_MIX_BY_REGION_SQL = _G + """
+SELECT Region, CAST(count(*) AS BIGINT) AS rows,
+  avg(Weather_Sunny) AS share_sunny, avg(Weather_Rainy) AS share_rainy, avg(Weather_Cloudy) AS share_cloudy,
+  avg(CASE WHEN Weather_Sunny = 0 AND Weather_Rainy = 0 AND Weather_Cloudy = 0 THEN 1.0 ELSE 0.0 END) AS share_other
+FROM silver GROUP BY Region
+"""
+
+# Share of each support level within each region.
+SUPPORT_LEVEL_SHARE_BY_REGION_SQL = _G + """
+SELECT Region, Support_Level, CAST(count(*) AS BIGINT) AS rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY Region) AS share
+FROM gold GROUP BY Region, Support_Level
+"""
+
+# Mean fertility index and nutrient ratios per crop.
+NUTRIENT_RATIO_SUMMARY_BY_CROP_SQL = _G + """
+SELECT Crop, CAST(count(*) AS BIGINT) AS rows, avg(Soil_Fertility_Index) AS avg_fertility,
+  avg(N_to_P) AS avg_n_to_p, avg(P_to_K) AS avg_p_to_k, avg(N_to_K) AS avg_n_to_k
+FROM gold GROUP BY Crop
+"""
+
+# Mean yield per 30-day band of days to harvest.
+YIELD_BY_HARVEST_DURATION_BAND_SQL = _G + f"""
+SELECT CAST(floor(Days_to_Harvest / 30) * 30 AS INTEGER) AS band_start, CAST(count(*) AS BIGINT) AS obs_count,
+  avg({_Y}) AS avg_yield, CAST(count(Climate_Stress_Index) AS BIGINT) AS stress_rows
+FROM gold GROUP BY 1
+"""
+
+# Mean yield and fertility index per soil type.
+YIELD_BY_SOIL_TYPE_SQL = _G + f"""
+SELECT Soil_Type, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield,
+  avg(Soil_Fertility_Index) AS avg_soil_fertility
+FROM gold GROUP BY Soil_Type
+"""
+
+# Mean yield per ten-point band of the fertility index.
+YIELD_BY_FERTILITY_BAND_SQL = _G + f"""
+SELECT CAST(floor(Soil_Fertility_Index / 10.0) * 10 AS INTEGER) AS band_start,
+  CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+FROM gold GROUP BY 1
+"""
+
+# Mean yield per 5 cm bin of rainfall deviation.
+YIELD_BY_RAINFALL_DEVIATION_BIN_SQL = _G + f"""
+SELECT floor(Rainfall_Deviation / 5.0) * 5.0 AS bin_start, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+FROM gold WHERE {_present('Rainfall_Deviation')} GROUP BY 1
+"""
+
+# Mean yield per unit bin of the climate stress index.
+YIELD_BY_CLIMATE_STRESS_BIN_SQL = _G + f"""
+SELECT floor(Climate_Stress_Index / 1.0) * 1.0 AS bin_start, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+FROM gold WHERE {_present('Climate_Stress_Index')} GROUP BY 1
+"""
+
+# Stress index range and mean per region, with mean yield.
+CLIMATE_STRESS_SUMMARY_BY_REGION_SQL = _G + f"""
+SELECT Region, CAST(count(*) AS BIGINT) AS stress_rows, min(Climate_Stress_Index) AS min_stress,
+  max(Climate_Stress_Index) AS max_stress, avg(Climate_Stress_Index) AS avg_stress, avg({_Y}) AS avg_yield
+FROM gold WHERE Climate_Stress_Index IS NOT NULL GROUP BY Region
+"""
+
+# Mean yield per crop and season with the change from the season before.
+YIELD_BY_SEASON_YEAR_SQL = _G + f""",
+per_season AS (
+  SELECT Crop, season_year, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+  FROM silver GROUP BY Crop, season_year
+)
+SELECT a.Crop, a.season_year, a.obs_count, a.avg_yield, b.avg_yield AS prev_avg_yield,
+  a.avg_yield - b.avg_yield AS yield_change
+FROM per_season a LEFT JOIN per_season b
+  ON a.Crop IS NOT DISTINCT FROM b.Crop AND b.season_year = a.season_year - 1
+"""
+
+# Count and yield statistics per field.
+YIELD_BY_FIELD_SQL = _G + f"""
+SELECT field_id, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield, min({_Y}) AS min_yield,
+  max({_Y}) AS max_yield, min(observed_on) AS first_observed, max(observed_on) AS last_observed
+FROM silver GROUP BY field_id
+"""
+
+# Mean yield per farm through the registry.
+YIELD_BY_FARM_SQL = _G + f""",
+per_field AS (
+  SELECT field_id, count(*) AS n, sum({_Y}) AS ysum, count({_Y}) AS yn
+  FROM silver WHERE field_id IS NOT NULL GROUP BY field_id
+)
+SELECT r.farm_code, CAST(count(*) AS BIGINT) AS fields_observed, CAST(sum(p.n) AS BIGINT) AS obs_count,
+  sum(p.ysum) / sum(p.yn) AS avg_yield, sum(coalesce(r.area_ha, 0.0)) AS registered_area_ha
+FROM per_field p JOIN field_registry r ON p.field_id = r.field_id
+GROUP BY r.farm_code
+"""
+
+# Ten best fields by mean yield per crop among fields with at least 20 rows.
+TOP_FIELDS_BY_MEAN_YIELD_SQL = _G + f""",
+per_field AS (
+  SELECT Crop, field_id, CAST(count(*) AS BIGINT) AS obs_count, avg({_Y}) AS avg_yield
+  FROM silver WHERE field_id IS NOT NULL GROUP BY Crop, field_id HAVING count(*) >= 20
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY Crop ORDER BY avg_yield DESC NULLS LAST, field_id) AS INTEGER) AS rank
+  FROM per_field
+)
+SELECT Crop, rank, field_id, obs_count, avg_yield FROM ranked WHERE rank <= 10
+"""
+
+# Exact yield quartiles per crop.
+MEDIAN_YIELD_BY_CROP_SQL = _G + f"""
+SELECT Crop, CAST(count(*) AS BIGINT) AS obs_count, quantile_cont({_Y}, 0.25) AS p25,
+  quantile_cont({_Y}, 0.5) AS median, quantile_cont({_Y}, 0.75) AS p75
+FROM gold WHERE {_present(_Y)} GROUP BY Crop
+"""
+
+
+def _correlation_sql(x: str) -> str:
+    return _G + f""",
+pairs AS (SELECT Crop, {x} AS x, {_Y} AS y FROM gold WHERE {_present(x)} AND {_present(_Y)}),
+moments AS (
+  SELECT Crop, CAST(count(*) AS BIGINT) AS pair_count, covar_pop(y, x) AS cov, var_pop(x) AS vx, var_pop(y) AS vy
+  FROM pairs GROUP BY Crop
+)
+SELECT Crop, pair_count,
+  CASE WHEN pair_count >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx * vy) END AS correlation,
+  CASE WHEN pair_count >= 2 AND vx > 0 THEN cov / vx END AS slope
+FROM moments
+"""
+
+
+# Correlation and slope of yield on rainfall deviation per crop.
+YIELD_RAINFALL_CORRELATION_BY_CROP_SQL = _correlation_sql("Rainfall_Deviation")
+
+# Correlation and slope of yield on the stress index per crop.
+YIELD_STRESS_CORRELATION_BY_CROP_SQL = _correlation_sql("Climate_Stress_Index")

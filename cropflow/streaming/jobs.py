@@ -199,3 +199,25 @@ def read_daily_observations(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_late_counts(spark: SparkSession, late_dir: str) -> DataFrame:
     """Late rows per region, summed over all batches."""
     return spark.read.parquet(late_dir).groupBy("Region").agg(F.sum("late_rows").alias("late_rows"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Final state of the running support report: every arrival counted once.
+RUNNING_YIELD_BY_SUPPORT_SQL = """
+SELECT CAST(Fertilizer_Used AS INTEGER)
+    + CASE WHEN lower(trim(Irrigation_Used)) IN ('t', 'true', 'y', 'yes', '1') THEN 1
+           WHEN lower(trim(Irrigation_Used)) IN ('f', 'false', 'n', 'no', '0') THEN 0 END AS Support_Level,
+  CAST(count(*) AS BIGINT) AS obs_count, CAST(count(Yield_tons_per_hectare) AS BIGINT) AS yield_rows,
+  avg(Yield_tons_per_hectare) AS avg_yield
+FROM crop_observations GROUP BY 1
+"""
+
+# Final daily table: on-time rows per observed day and region.
+DAILY_OBSERVATIONS_BY_REGION_SQL = """
+SELECT observed_on, Region, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(Yield_tons_per_hectare) AS BIGINT) AS yield_rows, avg(Yield_tons_per_hectare) AS avg_yield
+FROM crop_observations
+WHERE epoch(received_at) <= epoch(CAST(observed_on AS TIMESTAMP)) + 31 * 86400
+GROUP BY observed_on, Region
+"""
