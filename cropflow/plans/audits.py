@@ -34,18 +34,34 @@ def irrigation_flag_audit(raw: DataFrame) -> DataFrame:
 def resent_observation_audit(raw: DataFrame) -> DataFrame:
     """Observation ids delivered more than once: copy count and whether all copies agree.
 
-    Rows are first reduced to distinct versions with their multiplicity
-    (Spark's grouping equality: NULL equals NULL, NaN equals NaN), then the
-    narrow ``(obs_id, multiplicity)`` rows are grouped by id. An id is
-    consistent when it has a single version.
+    Most ids occur once, so the full rows are never shuffled for them. A
+    first aggregate per id carries only the copy count and the least and
+    greatest of two row hashes; copies whose hashes differ cannot agree.
+    Ids whose copies all hash alike are checked exactly: only their rows are
+    selected (through a size-checked broadcast of the ids) and reduced to
+    distinct versions under Spark's grouping equality, where NULL equals
+    NULL and NaN equals NaN.
     """
-    versions = raw.groupBy(*[col_of(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    per_id = versions.groupBy("obs_id").agg(
-        F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("__versions")
+    cols = [col_of(c) for c in raw.columns]
+    h1 = F.xxhash64(*cols)
+    h2 = F.hash(*cols)
+    per_id = raw.groupBy("obs_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        (F.min(h1) == F.max(h1)).alias("__h1"),
+        (F.min(h2) == F.max(h2)).alias("__h2"),
     )
-    return per_id.where(F.col("copies") > 1).select(
-        "obs_id", F.col("copies").cast("bigint"), (F.col("__versions") == 1).alias("identical_copies")
+    repeated = per_id.where(F.col("copies") > 1)
+    alike = bounded_broadcast(repeated.where(F.col("__h1") & F.col("__h2")).select(F.col("obs_id").alias("__cid")))
+    candidates = raw.join(alike, F.col("obs_id") == F.col("__cid"), "left_semi")
+    versions = (
+        candidates.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(F.col("obs_id").alias("__vid"))
+        .agg(F.count(F.lit(1)).alias("__versions"))
     )
+    joined = repeated.join(versions, F.col("obs_id") == F.col("__vid"), "left")
+    identical = F.coalesce(F.col("__versions") == 1, F.lit(False))
+    return joined.select("obs_id", F.col("copies").cast("bigint"), identical.alias("identical_copies"))
 
 
 def late_arrival_audit(raw: DataFrame) -> DataFrame:
