@@ -189,7 +189,8 @@ def full_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per support level, stored as a report table and read back."""
     out = run_root(spark, "yield_by_support")
-    parquet_sink_compact(reports.yield_by_support(gold_rows(spark, data_dir)), out, 1)
+    # At most four rows; one file keeps the level order on disk.
+    reports.yield_by_support(gold_rows(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(out)
     return parquet_scan(spark, out).orderBy(F.asc_nulls_first(F.col("Support_Level").cast("int")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, is_present
-from cropflow.session import bounded_broadcast, materialize
+from cropflow.session import DEFAULT_BROADCAST_ROW_LIMIT, materialize
 
 
 def sigma_clip(
@@ -17,6 +17,7 @@ def sigma_clip(
     value: str,
     sigmas: float = 3.0,
     max_rounds: int = 1000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per group, repeatedly drop values more than ``sigmas`` population
     standard deviations from the mean, until a round drops nothing.
@@ -26,7 +27,8 @@ def sigma_clip(
     so far. The loop therefore carries only a small per-group state (the
     interval intersection and the last mean and deviation); each round is
     one partial + final aggregate of the values against that state, joined
-    in by a size-checked broadcast. The state is checkpointed every round,
+    in by a broadcast when the number of groups allows it. The state is
+    checkpointed every round,
     so lineage stays short, and the driver only learns whether any group
     is still changing.
 
@@ -57,9 +59,12 @@ def sigma_clip(
         F.lit(False).alias("done"),
     )
     state = materialize(state)
+    # The set of groups never changes, so their count decides the join strategy once.
+    broadcastable = state.count() <= max_broadcast_rows
 
     for _ in range(max_rounds):
-        small = bounded_broadcast(state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "lo", "hi"))
+        small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "lo", "hi")
+        small = F.broadcast(small) if broadcastable else small
         on = F.lit(True)
         for c in keys:
             on = on & F.col(c).eqNullSafe(F.col(f"__s{c}"))

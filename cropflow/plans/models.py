@@ -57,8 +57,8 @@ def yield_boosted_tree_model(
     by a hash of ``key_cols`` (or of the row), so the split is repeatable
     under any partitioning. Spark ML grows the trees from distributed
     histograms of binned features. Output: one row per metric -- train and
-    test row counts, test RMSE, MAE and R squared, and the RMSE of the
-    train-mean baseline for comparison.
+    test row counts, test RMSE, MAE and R squared, the RMSE of the
+    train-mean baseline for comparison, and each feature's importance.
     """
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import VectorAssembler
@@ -96,4 +96,5 @@ def yield_boosted_tree_model(
         ("test_r2", float(metrics["r2"])),
         ("baseline_rmse", None if baseline is None else float(baseline)),
     ]
+    data += [(f"importance_{name}", float(w)) for name, w in zip(feats, model.featureImportances.toArray())]
     return spark.createDataFrame(data, "metric string, value double")

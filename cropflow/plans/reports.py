@@ -19,6 +19,7 @@ from cropflow.operators import (
     complete_pairs,
     exact_quantiles,
     hashed_sample,
+    ordered_series,
     top_n_per_group,
     value_extent,
 )
@@ -34,9 +35,7 @@ def _mean_yield():
 def yield_by_support(gold: DataFrame) -> DataFrame:
     """Mean yield per support level, the level as text, ordered by level (NULL first)."""
     agg = gold.groupBy("Support_Level").agg(_mean_yield().alias("avg_yield"))
-    return agg.orderBy(F.asc_nulls_first("Support_Level")).select(
-        F.col("Support_Level").cast("string").alias("Support_Level"), F.col("avg_yield").cast("double")
-    )
+    return ordered_series(agg, "Support_Level", "avg_yield")
 
 
 def scatter_series(gold: DataFrame, x: str, cap: int = SCATTER_CAP) -> DataFrame:
