@@ -14,9 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A broadcast side must hold at most this many rows; beyond it the join shuffles.
 DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
+# ... and at most this many bytes by the schema's size estimate.
+DEFAULT_BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -78,11 +81,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def _type_bytes(dtype: T.DataType) -> int:
+    if isinstance(dtype, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 48
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        return 128
+    return 8
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough in-memory size of one row: 8 bytes per fixed-width value, more for text and collections."""
+    return 8 + _type_bytes(df.schema)
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT, max_bytes: int = DEFAULT_BROADCAST_BYTE_LIMIT
+) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The table is materialised once (checkpointed) and counted;
-    above ``max_rows`` it is returned unmarked and the join shuffles instead.
+    The table is materialised once (checkpointed) and counted; above
+    ``max_rows`` rows, or above ``max_bytes`` by the schema's size estimate,
+    it is returned unmarked and the join shuffles instead.
     """
     small = materialize(df)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    rows = small.count()
+    fits = rows <= max_rows and rows * estimated_row_bytes(small) <= max_bytes
+    return F.broadcast(small) if fits else small

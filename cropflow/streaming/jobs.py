@@ -166,10 +166,10 @@ def daily_observations_by_region(
     y = col_of("Yield_tons_per_hectare")
     agg = (
         events.where(F.col("__on_time"))
-        .groupBy("__event", "Region")
+        .groupBy("__event", "observed_on", "Region")
         .agg(F.count(F.lit(1)).alias("rows"), F.count(y).alias("yield_rows"), F.avg(y).alias("avg_yield"))
     )
-    out = agg.select(F.to_date(F.col("__event")).alias("observed_on"), "Region", "rows", "yield_rows", "avg_yield")
+    out = agg.select("observed_on", "Region", "rows", "yield_rows", "avg_yield")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("__batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")

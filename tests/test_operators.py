@@ -188,3 +188,24 @@ def test_top_n_per_group_breaks_ties_by_key(spark):
     got = operators.top_n_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 5).orderBy("rank").collect()
     assert [r["id"] for r in got] == [3, 7, 11, 15, 19]
     assert [r["rank"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_approx_quantiles_exact_rank_on_small_groups(spark):
+    rows = [("seven", float(v)) for v in (5, 1, 7, 3, 2, 6, 4)] + [("one", 9.0)]
+    rows += [("ten", float(v)) for v in range(10, 0, -1)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["p10"], r["p50"], r["p90"]) for r in
+           operators.approx_quantiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, "n").collect()}
+    for g, qs in got.items():
+        vals = sorted(v for gg, v in rows if gg == g)
+        expected = tuple(vals[math.ceil(q * len(vals)) - 1] for q in (0.1, 0.5, 0.9))
+        assert qs == expected, g
+
+
+def test_partition_mean_falls_back_to_shuffle_join_above_limit(spark):
+    rows = [(i, ["a", "b", "c", None][i % 4], float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, k string, v double")
+    small = operators.partition_mean(df, ["k"], "v", "m", digits=None)
+    large = operators.partition_mean(df, ["k"], "v", "m", digits=None, max_broadcast_rows=1)
+    assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
