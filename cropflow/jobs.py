@@ -361,6 +361,16 @@ def observations_per_source_file(spark: SparkSession, data_dir: str) -> DataFram
     return audits.observations_per_source_file(observations_table(spark, data_dir))
 
 
+def field_registry_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations disagreeing with their field's registered region or soil class."""
+    return audits.field_registry_consistency(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
+
+
+def observations_after_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of fields after they left the registry, per farm."""
+    return audits.observations_after_retirement(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
+
+
 def approx_distinct_fields_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct fields per region."""
     return audits.approx_distinct_fields_by_region(observations_table(spark, data_dir))

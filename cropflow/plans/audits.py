@@ -143,6 +143,59 @@ def approx_distinct_fields_by_region(raw: DataFrame, rsd: float = 0.02, exact_be
     return joined.select("Region", "rows", approx.cast("bigint").alias("approx_fields"))
 
 
+def field_registry_consistency(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registry region: observations of registered fields whose own Region or
+    Soil_Type disagrees with the registry.
+
+    Regions are compared trimmed and case-folded (``north `` agrees with
+    ``North``); an empty or NULL observed region counts as disagreeing. Soil
+    classes are compared exactly where both sides have one. Observations are
+    first reduced to one row per (field, observed region, observed soil), so
+    the registry join sees a row count bounded by the fields, not the
+    observations; a heavily observed field collapses map-side.
+    """
+    keys = raw.where(F.col("field_id").isNotNull()).groupBy("field_id", "Region", "Soil_Type").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    fields = registry.select(
+        F.col("field_id").alias("__fid"), F.col("Region").alias("__reg_region"), F.col("Soil_Type").alias("__reg_soil")
+    )
+    joined = keys.join(fields, F.col("field_id") == F.col("__fid"), "inner")
+    observed = F.lower(F.trim(F.col("Region")))
+    region_differs = F.coalesce(observed != F.lower(F.trim(F.col("__reg_region"))), F.lit(True)) | (observed == "")
+    compared = F.col("Soil_Type").isNotNull() & F.col("__reg_soil").isNotNull()
+    soil_differs = compared & (F.col("Soil_Type") != F.col("__reg_soil"))
+    n = F.col("__n")
+    return joined.groupBy(F.col("__reg_region").alias("Region")).agg(
+        F.sum(n).alias("registered_rows"),
+        F.sum(F.when(region_differs, n).otherwise(0)).alias("region_mismatch_rows"),
+        F.sum(F.when(compared, n).otherwise(0)).alias("soil_compared_rows"),
+        F.sum(F.when(soil_differs, n).otherwise(0)).alias("soil_mismatch_rows"),
+    )
+
+
+def observations_after_retirement(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per farm: observations dated after their field left the registry.
+
+    Observations are reduced to (field, day) counts before the join, so the
+    join size is bounded by fields times days of the observation span.
+    """
+    days = raw.where(F.col("field_id").isNotNull()).groupBy("field_id", "observed_on").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    retired = registry.where(F.col("retired_on").isNotNull()).select(
+        F.col("field_id").alias("__fid"), "farm_code", "retired_on"
+    )
+    late = days.join(retired, F.col("field_id") == F.col("__fid"), "inner").where(
+        F.col("observed_on") > F.col("retired_on")
+    )
+    return late.groupBy("farm_code").agg(
+        F.countDistinct("field_id").alias("retired_fields_observed"),
+        F.sum("__n").alias("rows_after_retirement"),
+        F.min("observed_on").alias("first_observed_after"),
+        F.max("observed_on").alias("last_observed_after"),
+    )
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 # Missing readings per exact region.
@@ -201,3 +254,26 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT obs_id
   min(received_at) AS first_received, max(received_at) AS last_received
 FROM crop_observations GROUP BY source_file
 """
+
+
+# Observations of registered fields disagreeing with the registry, per registry region.
+FIELD_REGISTRY_CONSISTENCY_SQL = """
+SELECT r.Region,
+  CAST(count(*) AS BIGINT) AS registered_rows,
+  CAST(count(*) FILTER (WHERE o.Region IS NULL OR trim(o.Region) = ''
+    OR lower(trim(o.Region)) <> lower(trim(r.Region))) AS BIGINT) AS region_mismatch_rows,
+  CAST(count(*) FILTER (WHERE o.Soil_Type IS NOT NULL AND r.Soil_Type IS NOT NULL) AS BIGINT) AS soil_compared_rows,
+  CAST(count(*) FILTER (WHERE o.Soil_Type <> r.Soil_Type) AS BIGINT) AS soil_mismatch_rows
+FROM crop_observations o JOIN field_registry r ON o.field_id = r.field_id
+GROUP BY r.Region
+"""
+
+# Observations dated after their field's retirement, per farm.
+OBSERVATIONS_AFTER_RETIREMENT_SQL = """
+SELECT r.farm_code, CAST(count(DISTINCT o.field_id) AS BIGINT) AS retired_fields_observed,
+  CAST(count(*) AS BIGINT) AS rows_after_retirement,
+  min(o.observed_on) AS first_observed_after, max(o.observed_on) AS last_observed_after
+FROM crop_observations o JOIN field_registry r ON o.field_id = r.field_id
+WHERE r.retired_on IS NOT NULL AND o.observed_on > r.retired_on
+GROUP BY r.farm_code
+"""
