@@ -19,7 +19,7 @@ from cropflow.operators.features import (
     convert_unit,
     flag_sum,
     flags_to_int,
-    group_means,
+    group_mean,
     interaction_index,
     one_hot,
     pairwise_ratios,
@@ -47,7 +47,7 @@ __all__ = [
     "exact_quantiles",
     "flag_sum",
     "flags_to_int",
-    "group_means",
+    "group_mean",
     "hashed_sample",
     "impute_mean",
     "interaction_index",

@@ -64,12 +64,12 @@ def interaction_index(df: DataFrame, a: str, b: str, per: str, out: str, digits:
     return df.withColumn(out, interaction(col_of(a), col_of(b), col_of(per), digits))
 
 
-def group_means(
+def group_mean(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     out: str,
-    digits: int | None = 2,
+    digits: int | None = None,
     count_out: str | None = None,
 ) -> DataFrame:
     """Mean of ``value`` per exact key (NULL keys form one group), optionally rounded.
@@ -104,7 +104,7 @@ def partition_mean(
     broadcast when small; only a very large key set falls back to a
     shuffled join. NULL keys match each other.
     """
-    means = group_means(df, keys, value, out, digits)
+    means = group_mean(df, keys, value, out, digits)
     renamed = [f"__key{i}" for i in range(len(keys))]
     means = means.toDF(*renamed, out)
     means = bounded_broadcast(means, max_broadcast_rows)

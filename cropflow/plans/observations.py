@@ -14,7 +14,7 @@ from cropflow.functions import col_of, interaction, nan_to_null, round2
 from cropflow.operators import (
     flag_sum,
     flags_to_int,
-    group_means,
+    group_mean,
     one_hot,
     pairwise_ratios,
     partition_deviation,
@@ -50,7 +50,7 @@ def _rainfall_cm(raw: DataFrame) -> DataFrame:
 def region_rainfall_mean(raw: DataFrame) -> DataFrame:
     """Per exact Region (NULL one group): rows with rainfall and their rounded mean in cm."""
     with_cm = _rainfall_cm(raw.select("Region", "Rainfall_mm"))
-    return group_means(with_cm, ["Region"], "Rainfall_cm", "Avg_Rainfall", 2, count_out="rainfall_rows").select(
+    return group_mean(with_cm, ["Region"], "Rainfall_cm", "Avg_Rainfall", 2, count_out="rainfall_rows").select(
         "Region", "rainfall_rows", "Avg_Rainfall"
     )
 

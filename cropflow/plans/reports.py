@@ -8,6 +8,8 @@ share of the rows is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from cropflow.operators import (
     value_extent,
 )
 
+log = logging.getLogger(__name__)
+
 YIELD = "Yield_tons_per_hectare"
 SCATTER_CAP = 50_000
 
@@ -32,14 +36,29 @@ def _mean_yield():
     return F.avg(col_of(YIELD))
 
 
+def _unavailable(gold: DataFrame, needed: list[str], schema: str, report: str) -> DataFrame | None:
+    """An empty, typed table (with a warning) when ``gold`` lacks a needed column."""
+    missing = [c for c in needed if c not in gold.columns]
+    if not missing:
+        return None
+    log.warning("%s skipped: gold lacks %s", report, ", ".join(missing))
+    return gold.sparkSession.createDataFrame([], schema)
+
+
 def yield_by_support(gold: DataFrame) -> DataFrame:
     """Mean yield per support level, the level as text, ordered by level (NULL first)."""
+    empty = _unavailable(gold, ["Support_Level", YIELD], "Support_Level string, avg_yield double", "yield_by_support")
+    if empty is not None:
+        return empty
     agg = gold.groupBy("Support_Level").agg(_mean_yield().alias("avg_yield"))
     return ordered_series(agg, "Support_Level", "avg_yield")
 
 
 def scatter_series(gold: DataFrame, x: str, cap: int = SCATTER_CAP) -> DataFrame:
     """Complete ``(x, yield)`` pairs, at most ``cap`` of them, the same ones every run."""
+    empty = _unavailable(gold, [x, YIELD], f"{x} double, {YIELD} double", f"{x} series")
+    if empty is not None:
+        return empty
     return capped_rows(complete_pairs(gold, x, YIELD), cap)
 
 
@@ -55,6 +74,8 @@ def yield_vs_climate_stress(gold: DataFrame, cap: int = SCATTER_CAP) -> DataFram
 
 def rainfall_series_yield_extent(gold: DataFrame) -> DataFrame:
     """Least and greatest yield over all complete rainfall pairs; (0.0, 1.0) when none."""
+    if _unavailable(gold, ["Rainfall_Deviation", YIELD], "yield_min double", "yield extent") is not None:
+        return gold.sparkSession.createDataFrame([(0.0, 1.0)], "yield_min double, yield_max double")
     pairs = complete_pairs(gold, "Rainfall_Deviation", YIELD)
     return value_extent(pairs, YIELD).toDF("yield_min", "yield_max")
 

@@ -22,12 +22,21 @@ DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 DEFAULT_BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The reliable checkpoint folder of the session, or None when unset."""
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        return configured
+    sc = _context(spark)
+    if sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        if configured:
+            return configured
     try:
         return spark.conf.get("spark.checkpoint.dir", None) or None
     except Exception:
@@ -43,8 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     found = checkpoint_dir(spark)
     if found:
         return found
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
+    sc = _context(spark)
+    if sc is None or not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder on storage every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cropflow-"))
     return sc.getCheckpointDir()
@@ -75,8 +84,8 @@ def run_root(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the reliable checkpoint folder."""
     folder = ensure_checkpoint_dir(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    sc = _context(df.sparkSession)
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 

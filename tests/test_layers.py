@@ -90,6 +90,22 @@ def test_missing_rainfall_skips_dependent_features(spark):
 def test_missing_irrigation_drops_support_level(spark):
     gold = gold_curate(silver_transform(edge_frame(spark).drop("Irrigation_Used")))
     assert "Support_Level" not in gold.columns and len(gold.columns) == 16
+    report = reports.yield_by_support(gold)
+    assert report.columns == ["Support_Level", "avg_yield"] and report.count() == 0
+
+
+def test_missing_rainfall_leaves_scatter_reports_empty(spark):
+    gold = gold_curate(silver_transform(edge_frame(spark).drop("Rainfall_mm")))
+    assert reports.yield_vs_rainfall(gold).count() == 0
+    assert reports.yield_vs_climate_stress(gold).count() == 0
+    assert tuple(reports.rainfall_series_yield_extent(gold).first()) == (0.0, 1.0)
+
+
+def test_capped_series_is_the_same_under_repartitioning(spark):
+    gold = gold_curate(silver_transform(edge_frame(spark)))
+    a = sorted(tuple(r) for r in reports.yield_vs_rainfall(gold, cap=3).collect())
+    b = sorted(tuple(r) for r in reports.yield_vs_rainfall(gold.repartition(5), cap=3).collect())
+    assert len(a) == 3 and a == b
 
 
 def test_supplied_centimetres_feed_deviation(spark):
