@@ -1,11 +1,10 @@
 """Ordinary least squares from distributed sufficient statistics.
 
-A fit needs only the feature means and the centred cross-product matrix,
-which are sums: each task adds up its rows and Spark merges the partial
-sums, so the data never leaves the executors and a hot group costs no more
-than any other. Two passes (means, then centred products) keep the sums
-well conditioned. The p x p systems are solved with numpy in a pandas
-function applied to the tiny per-group statistics table.
+A fit needs only the feature means and the centred cross-product matrix.
+Both come from one partial + final aggregate: each task summarises its rows
+and Spark merges the summaries, so the data never leaves the executors and
+a hot group costs no more than any other. The p x p systems are solved with
+numpy in a pandas function applied to the tiny per-group statistics table.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import types as T
 
 from cropflow.functions import col_of
 from cropflow.operators.columns import drop_incomplete
-from cropflow.session import bounded_broadcast
 
 # Relative eigenvalue floor of the feature correlation matrix below which the
 # least-squares minimiser is treated as not unique.
@@ -26,9 +24,13 @@ SINGULAR_TOLERANCE = 1e-10
 
 
 def ols_statistics(df: DataFrame, features: Sequence[str], target: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per group: row count, means and centred sums of products.
+    """Per group: row count, means and centred sums of products, in one pass.
 
     Only rows whose target and features are all neither NULL nor NaN count.
+    Spark's ``covar_pop`` keeps a running mean and co-moment per pair and
+    merges partial states pairwise, so the centred sums come out of a single
+    partial + final aggregate -- one scan, no join -- without the
+    cancellation that raw sums of squares suffer.
     """
     g = list(group_cols)
     names = list(features) + [target]
@@ -37,28 +39,13 @@ def ols_statistics(df: DataFrame, features: Sequence[str], target: str, group_co
         df.select(*[col_of(c).alias(k) for c, k in zip(g, keys)], *[col_of(c).cast("double").alias(c) for c in names]),
         names,
     )
-    means = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.avg(col_of(c)).alias(f"__m{i}") for i, c in enumerate(names)]
-    )
-    if g:
-        means = bounded_broadcast(means.select(*[F.col(k).alias(f"__j{k}") for k in keys], *means.columns[len(keys):]))
-        on = F.lit(True)
-        for k in keys:
-            on = on & F.col(k).eqNullSafe(F.col(f"__j{k}"))
-        centred = rows.join(means, on, "inner")
-    else:
-        mrow = means.first()
-        if mrow is None or mrow["__n"] == 0:
-            return means.select(F.col("__n")).where(F.lit(False))
-        centred = rows.select("*", *[F.lit(mrow[c]).alias(c) for c in means.columns])
-    dev = [col_of(c) - F.col(f"__m{i}") for i, c in enumerate(names)]
-    sums = []
+    n = F.count(F.lit(1))
+    aggs = [n.alias("__n")]
+    aggs += [F.avg(col_of(c)).alias(f"__m{i}") for i, c in enumerate(names)]
     for i in range(len(names)):
         for j in range(i, len(names)):
-            sums.append(F.sum(dev[i] * dev[j]).alias(f"__s{i}_{j}"))
-    return centred.groupBy(*keys).agg(
-        F.max("__n").alias("__n"), *[F.max(f"__m{i}").alias(f"__m{i}") for i in range(len(names))], *sums
-    )
+            aggs.append((F.covar_pop(col_of(names[i]), col_of(names[j])) * n).alias(f"__s{i}_{j}"))
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def ols_fit(
