@@ -45,3 +45,12 @@ def test_schema_operators(spark):
     assert [r["id"] for r in drop_incomplete(df, ["d"]).collect()] == [2]
     assert derive_if_present(df, ["nope"], {"z": F.lit(1)}).columns == df.columns
     assert derive_if_present(df, ["d"], {"z": F.lit(1)}).columns == df.columns + ["z"]
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch_dir):
+    from cropflow.__main__ import job_names, main
+
+    assert "yield_by_support" in job_names() and "observations_table" not in job_names()
+    out = f"{scratch_dir}/report"
+    assert main(["run", "yield_by_crop_support", "--data", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["Crop", "Support_Level", "obs_count", "avg_yield"]
