@@ -410,7 +410,7 @@ def yield_boosted_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header, missing soil columns and verdict per uploaded CSV file."""
+    """Header, missing soil columns and acceptance per uploaded CSV file."""
     return upload_headers(upload_lines_table(spark, data_dir))
 
 
@@ -427,7 +427,7 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_scan(spark, f"{root}/bronze")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 
 _RAW_COLUMNS = [part.strip().split(" ", 1)[0] for part in OBSERVATION_SCHEMA_DDL.split(",")]
 _RAW_TYPES = dict(part.strip().split(" ", 1) for part in OBSERVATION_SCHEMA_DDL.split(","))

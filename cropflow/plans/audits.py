@@ -196,7 +196,7 @@ def observations_after_retirement(raw: DataFrame, registry: DataFrame) -> DataFr
         F.max("observed_on").alias("last_observed_after"),
     )
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 
 # Missing readings per exact region.
 REGION_NULL_AUDIT_SQL = """

@@ -232,7 +232,7 @@ def read_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(*out)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 #
 # The same layers stated in DuckDB SQL over a ``crop_observations`` view, used
 # to check the Spark jobs. Rounding goes through the shortest decimal text of

@@ -101,7 +101,7 @@ def region_rainfall_deviation_with(raw: DataFrame) -> DataFrame:
     return partition_deviation(with_cm, ["Region"], "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 
 
 _CM = f"CASE WHEN Rainfall_mm IS NULL OR isnan(Rainfall_mm) THEN NULL ELSE {_R(_R('Rainfall_mm') + ' / 10.0')} END"

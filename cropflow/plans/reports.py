@@ -350,7 +350,7 @@ def yield_stress_correlation_by_crop(gold: DataFrame) -> DataFrame:
     return pair_correlation_by_crop(gold, "Climate_Stress_Index")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 
 _G = SILVER_GOLD_ROWS_CTE
 _Y = "Yield_tons_per_hectare"

@@ -201,7 +201,7 @@ def read_late_counts(spark: SparkSession, late_dir: str) -> DataFrame:
     return spark.read.parquet(late_dir).groupBy("Region").agg(F.sum("late_rows").alias("late_rows"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same results in DuckDB SQL
 
 # Final state of the running support report: every arrival counted once.
 RUNNING_YIELD_BY_SUPPORT_SQL = """
