@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, is_present
 from cropflow.operators.columns import drop_incomplete
+from cropflow.session import materialize
 
 # Bits of a 64-bit hash used as a uniform draw in [0, 2**BITS).
 _DRAW_BITS = 52
@@ -65,7 +66,9 @@ def capped_rows(df: DataFrame, n: int, seed: int = 17, slack: float = 0.05) -> D
     drawn = df.withColumn("__u", uniform_draw(cols, seed))
     threshold = min(1.0, (n * (1.0 + slack) + 64.0 * (n**0.5) + 64.0) / total)
     while True:
-        band = drawn.where(F.col("__u") < F.lit(threshold))
+        # The band is about n rows: materialised once, it is counted and sorted
+        # without recomputing the input.
+        band = materialize(drawn.where(F.col("__u") < F.lit(threshold)))
         if threshold >= 1.0 or band.count() >= n:
             break
         threshold = min(1.0, threshold * 2.0)
