@@ -5,6 +5,7 @@ it stays inside whole-stage code generation.
 """
 
 from cropflow.functions.expressions import (
+    as_double,
     col_of,
     guarded_ratio,
     interaction,
@@ -17,6 +18,7 @@ from cropflow.functions.expressions import (
 )
 
 __all__ = [
+    "as_double",
     "col_of",
     "guarded_ratio",
     "interaction",

@@ -46,19 +46,24 @@ def text_flag_true_false(c: Column) -> Column:
     return F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False))
 
 
+def as_double(c: Column) -> Column:
+    """The value as a double; text that is not a number (such as ``NA``) becomes NULL."""
+    return c.try_cast("double")
+
+
 def guarded_ratio(numerator: Column, divisor: Column, digits: int = 2) -> Column:
     """``round(numerator / divisor)`` as a double; NULL for a zero divisor or NULL input."""
-    return round2(F.try_divide(numerator.cast("double"), divisor.cast("double")), digits)
+    return round2(F.try_divide(as_double(numerator), as_double(divisor)), digits)
 
 
 def row_average(cols: list[Column], digits: int = 2) -> Column:
     """Rounded mean of several columns in double arithmetic; NULL if any input is."""
-    total = cols[0].cast("double")
+    total = as_double(cols[0])
     for c in cols[1:]:
-        total = total + c.cast("double")
+        total = total + as_double(c)
     return round2(total / F.lit(float(len(cols))), digits)
 
 
 def interaction(a: Column, b: Column, per: Column, digits: int = 2) -> Column:
     """``round((a * b) / per)``; NULL when any input is NULL or ``per`` is 0."""
-    return round2(F.try_divide(a.cast("double") * b.cast("double"), per.cast("double")), digits)
+    return round2(F.try_divide(as_double(a) * as_double(b), as_double(per)), digits)

@@ -149,3 +149,34 @@ def test_same_result_with_ansi_off(spark):
         assert _by_id(silver, FEATURES) == EXPECTED_FEATURES
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_text_nitrogen_with_na_is_not_imputed(spark):
+    rows = [list(r) for r in EDGE_ROWS]
+    rows = [tuple(r[:10] + [None if r[10] is None else str(r[10])] + r[11:]) for r in rows]
+    rows[2] = rows[2][:10] + ("NA",) + rows[2][11:]
+    schema = EDGE_SCHEMA.replace("N int", "N string")
+    silver = silver_transform(spark.createDataFrame(rows, schema))
+    r3 = silver.where("obs_id = 3").first()
+    assert r3["N"] == "NA"
+    assert r3["Soil_Fertility_Index"] is None and r3["N_to_P"] is None and r3["N_to_K"] is None
+    assert silver.where("obs_id = 1").first()["Soil_Fertility_Index"] == 36.67
+
+
+def test_layers_keep_rows_and_indicators_are_exclusive(spark):
+    silver = silver_transform(edge_frame(spark))
+    gold = gold_curate(silver)
+    assert silver.count() == gold.count() == len(EDGE_ROWS)
+    total = gold.select((F.col("Weather_Sunny") + F.col("Weather_Rainy") + F.col("Weather_Cloudy")).alias("t"))
+    assert {r["t"] for r in total.collect()} <= {0, 1}
+
+
+def test_imputation_keeps_present_values(spark):
+    raw = edge_frame(spark)
+    filled = silver_transform(raw)
+    before = {r["obs_id"]: r for r in raw.collect()}
+    after = {r["obs_id"]: r for r in filled.collect()}
+    for i, r in before.items():
+        for c in ("Days_to_Harvest", "P", "Yield_tons_per_hectare"):
+            if r[c] is not None:
+                assert after[i][c] == r[c]

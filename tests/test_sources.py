@@ -96,3 +96,14 @@ def test_upload_parser_types_and_nulls(spark):
     assert second["Region"] is None and second["N"] is None and second["Soil_Fertility_Index"] is None
     assert second["Fertilizer_Used"] is None and second["Yield_tons_per_hectare"] is None
     assert rows[(4, 2)]["obs_id"] == 11
+
+
+def test_csv_sinks_replace_earlier_output(spark, scratch_dir):
+    from cropflow.sources import csv_sink, csv_sink_compact
+
+    path = os.path.join(scratch_dir, "c")
+    csv_sink(spark.range(5).toDF("x"), path)
+    csv_sink_compact(spark.range(7, 9).toDF("x"), path, 1)
+    back = csv_dir_scan(spark, path, "x long")
+    assert sorted(r[0] for r in back.collect()) == [7, 8]
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
