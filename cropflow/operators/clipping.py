@@ -23,9 +23,9 @@ def sigma_clip(
     standard deviations from the mean, until a round drops nothing.
 
     Because each round only removes values, the values still kept after a
-    round are exactly those inside every interval ``[m - k*s, m + k*s]`` seen
-    so far. The loop therefore carries only a small per-group state (the
-    interval intersection and the last mean and deviation); each round is
+    round are exactly those with ``|x - m| <= k*s`` for the mean and
+    deviation of every round so far. The loop therefore carries only a small
+    per-group state (the list of past means and deviations); each round is
     one partial + final aggregate of the values against that state, joined
     in by a broadcast when the number of groups allows it. The state is
     checkpointed every round,
@@ -40,21 +40,23 @@ def sigma_clip(
     values = df.select(*[col_of(c).alias(k) for c, k in zip(g, keys)], col_of(value).cast("double").alias("__x")).where(
         is_present(F.col("__x"))
     )
+    k = F.lit(float(sigmas))
 
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),
         F.avg("__x").alias("m"),
         F.stddev_pop("__x").alias("s"),
     )
-    k = F.lit(float(sigmas))
+    # ms / ss hold the mean and deviation of every round so far; a value is
+    # still kept when it lies within k deviations of every one of them.
     state = stats.select(
         *keys,
         "total",
         F.col("total").alias("kept"),
         "m",
         "s",
-        (F.col("m") - k * F.col("s")).alias("lo"),
-        (F.col("m") + k * F.col("s")).alias("hi"),
+        F.array("m").alias("ms"),
+        F.array("s").alias("ss"),
         F.lit(1).alias("rounds"),
         F.lit(False).alias("done"),
     )
@@ -62,13 +64,22 @@ def sigma_clip(
     # The set of groups never changes, so their count decides the join strategy once.
     broadcastable = state.count() <= max_broadcast_rows
 
+    def step(acc, r):
+        within = F.abs(acc["x"] - r["ms"]) <= k * r["ss"]
+        return F.struct(acc["x"].alias("x"), (acc["ok"] & within).alias("ok"))
+
+    def kept_by_all_rounds(x):
+        # The value rides in the fold's start state, so the lambda needs no outer column.
+        start = F.struct(x.alias("x"), F.lit(True).alias("ok"))
+        return F.aggregate(F.arrays_zip("ms", "ss"), start, step)["ok"]
+
     for _ in range(max_rounds):
-        small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "lo", "hi")
+        small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "ms", "ss")
         small = F.broadcast(small) if broadcastable else small
         on = F.lit(True)
         for c in keys:
             on = on & F.col(c).eqNullSafe(F.col(f"__s{c}"))
-        inside = values.join(small, on, "inner").where((F.col("__x") >= F.col("lo")) & (F.col("__x") <= F.col("hi")))
+        inside = values.join(small, on, "inner").where(kept_by_all_rounds(F.col("__x")))
         fresh = inside.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n_new"),
             F.avg("__x").alias("m_new"),
@@ -80,16 +91,14 @@ def sigma_clip(
             on_f = on_f & F.col(c).eqNullSafe(F.col(f"__f{c}"))
         merged = state.join(fresh, on_f, "left").withColumn("n_new", F.coalesce(F.col("n_new"), F.lit(0)))
         changed = (~F.col("done")) & (F.col("n_new") < F.col("kept"))
-        new_lo = F.greatest(F.col("lo"), F.col("m_new") - k * F.col("s_new"))
-        new_hi = F.least(F.col("hi"), F.col("m_new") + k * F.col("s_new"))
         state = merged.select(
             *keys,
             "total",
             F.when(changed, F.col("n_new")).otherwise(F.col("kept")).alias("kept"),
             F.when(changed, F.col("m_new")).otherwise(F.col("m")).alias("m"),
             F.when(changed, F.col("s_new")).otherwise(F.col("s")).alias("s"),
-            F.when(changed, new_lo).otherwise(F.col("lo")).alias("lo"),
-            F.when(changed, new_hi).otherwise(F.col("hi")).alias("hi"),
+            F.when(changed, F.concat(F.col("ms"), F.array("m_new"))).otherwise(F.col("ms")).alias("ms"),
+            F.when(changed, F.concat(F.col("ss"), F.array("s_new"))).otherwise(F.col("ss")).alias("ss"),
             F.when(changed, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
             (F.col("done") | ~changed).alias("done"),
         )
