@@ -42,3 +42,9 @@ def test_resent_audit_does_not_shuffle_whole_rows_for_unique_ids(spark, sf0001):
     assert "LeftSemi" in plan
     # The per-id pass over all rows reads and shuffles only the id.
     assert "ReadSchema: struct<obs_id:bigint>" in plan
+
+
+def test_field_filter_reaches_the_scan(spark, sf0001):
+    plan = _plan(jobs.unregistered_field_observations(spark, sf0001))
+    assert "PushedFilters: [IsNotNull(field_id)]" in plan
+    assert "ReadSchema: struct<field_id:bigint,observed_on:date>" in plan

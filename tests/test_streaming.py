@@ -101,3 +101,33 @@ def test_upload_stream_matches_batch_parser(spark, scratch_dir):
     assert_same_rows(got.collect(), parse_upload_lines(lines).collect())
     rejected = [tuple(r) for r in streaming.read_batches(spark, rejects).collect()]
     assert rejected == [(2, "up/b.CSV", ["K"])]
+
+
+def _forget_last_commit(ckpt):
+    """Drop the newest batch commit, as if the query stopped after writing but before committing."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_do_not_repeat_rows(spark, scratch_dir):
+    landing, bronze, uploads, rejects = (os.path.join(scratch_dir, p) for p in ("landing", "bronze", "uploads", "rejects"))
+    schema = spark.createDataFrame([], OBSERVATION_SCHEMA_DDL).schema
+    _land(spark, landing, 0, ARRIVALS[0] + ARRIVALS[1])
+    ckpt = os.path.join(scratch_dir, "ckpt-bronze")
+    streaming.bronze_stream(spark, landing, bronze, ckpt, schema=schema).awaitTermination()
+    _forget_last_commit(ckpt)
+    streaming.bronze_stream(spark, landing, bronze, ckpt, schema=schema).awaitTermination()
+    assert spark.read.schema(schema).parquet(bronze).count() == 4
+
+    lines = spark.createDataFrame(UPLOAD_LINES, UPLOAD_SCHEMA)
+    up_landing = os.path.join(scratch_dir, "up-landing")
+    lines.repartition("file_id").write.parquet(f"{up_landing}/slice=0")
+    ckpt = os.path.join(scratch_dir, "ckpt-uploads")
+    streaming.upload_stream(spark, up_landing, uploads, rejects, ckpt).awaitTermination()
+    _forget_last_commit(ckpt)
+    streaming.upload_stream(spark, up_landing, uploads, rejects, ckpt).awaitTermination()
+    assert_same_rows(streaming.read_batches(spark, uploads).collect(), parse_upload_lines(lines).collect())
