@@ -22,15 +22,16 @@ def sigma_clip(
     """Per group, repeatedly drop values more than ``sigmas`` population
     standard deviations from the mean, until a round drops nothing.
 
-    Because each round only removes values, the values still kept after a
-    round are exactly those with ``|x - m| <= k*s`` for the mean and
-    deviation of every round so far. The loop therefore carries only a small
-    per-group state (the list of past means and deviations); each round is
-    one partial + final aggregate of the values against that state, joined
-    in by a broadcast when the number of groups allows it. The state is
-    checkpointed every round,
-    so lineage stays short, and the driver only learns whether any group
-    is still changing.
+    Each round keeps the values with ``|x - m| <= k*s``. Evaluated in double
+    arithmetic that test is monotone on either side of ``m``, so the kept
+    values always form one contiguous run of the sorted values: the values
+    still current are exactly those between the least and greatest value
+    kept by the last round. The loop therefore carries only a small
+    per-group state (that range, the count, and the last mean and
+    deviation); each round is one partial + final aggregate of the values
+    against that state, joined in by a broadcast when the number of groups
+    allows it. The state is checkpointed every round, so lineage stays
+    short, and the driver only learns whether any group is still changing.
 
     Output per group with values: ``kept_rows``, ``removed_rows``,
     ``clipped_mean``, ``clipped_std`` (of the last round) and ``rounds``.
@@ -41,22 +42,26 @@ def sigma_clip(
         is_present(F.col("__x"))
     )
     k = F.lit(float(sigmas))
+    x = F.col("__x")
 
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.avg("__x").alias("m"),
-        F.stddev_pop("__x").alias("s"),
-    )
-    # ms / ss hold the mean and deviation of every round so far; a value is
-    # still kept when it lies within k deviations of every one of them.
-    state = stats.select(
+    def summary(prefix: str):
+        return [
+            F.count(F.lit(1)).alias(f"{prefix}n"),
+            F.min(x).alias(f"{prefix}lo"),
+            F.max(x).alias(f"{prefix}hi"),
+            F.avg(x).alias(f"{prefix}m"),
+            F.stddev_pop(x).alias(f"{prefix}s"),
+        ]
+
+    first = values.groupBy(*keys).agg(*summary(""))
+    state = first.select(
         *keys,
-        "total",
-        F.col("total").alias("kept"),
+        F.col("n").alias("total"),
+        F.col("n").alias("kept"),
+        "lo",
+        "hi",
         "m",
         "s",
-        F.array("m").alias("ms"),
-        F.array("s").alias("ss"),
         F.lit(1).alias("rounds"),
         F.lit(False).alias("done"),
     )
@@ -64,41 +69,33 @@ def sigma_clip(
     # The set of groups never changes, so their count decides the join strategy once.
     broadcastable = state.count() <= max_broadcast_rows
 
-    def step(acc, r):
-        within = F.abs(acc["x"] - r["ms"]) <= k * r["ss"]
-        return F.struct(acc["x"].alias("x"), (acc["ok"] & within).alias("ok"))
-
-    def kept_by_all_rounds(x):
-        # The value rides in the fold's start state, so the lambda needs no outer column.
-        start = F.struct(x.alias("x"), F.lit(True).alias("ok"))
-        return F.aggregate(F.arrays_zip("ms", "ss"), start, step)["ok"]
-
     for _ in range(max_rounds):
-        small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "ms", "ss")
+        small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "lo", "hi", "m", "s")
         small = F.broadcast(small) if broadcastable else small
         on = F.lit(True)
         for c in keys:
             on = on & F.col(c).eqNullSafe(F.col(f"__s{c}"))
-        inside = values.join(small, on, "inner").where(kept_by_all_rounds(F.col("__x")))
-        fresh = inside.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_new"),
-            F.avg("__x").alias("m_new"),
-            F.stddev_pop("__x").alias("s_new"),
-        )
-        fresh = fresh.select(*[F.col(c).alias(f"__f{c}") for c in keys], "m_new", "s_new", "n_new")
+        current = (x >= F.col("lo")) & (x <= F.col("hi"))
+        survives = F.abs(x - F.col("m")) <= k * F.col("s")
+        fresh = values.join(small, on, "inner").where(current & survives).groupBy(*keys).agg(*summary("new_"))
+        fresh = fresh.select(*[F.col(c).alias(f"__f{c}") for c in keys], *[c for c in fresh.columns if c not in keys])
         on_f = F.lit(True)
         for c in keys:
             on_f = on_f & F.col(c).eqNullSafe(F.col(f"__f{c}"))
-        merged = state.join(fresh, on_f, "left").withColumn("n_new", F.coalesce(F.col("n_new"), F.lit(0)))
-        changed = (~F.col("done")) & (F.col("n_new") < F.col("kept"))
+        merged = state.join(fresh, on_f, "left").withColumn("new_n", F.coalesce(F.col("new_n"), F.lit(0)))
+        changed = (~F.col("done")) & (F.col("new_n") < F.col("kept"))
+
+        def pick(name):
+            return F.when(changed, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name)
+
         state = merged.select(
             *keys,
             "total",
-            F.when(changed, F.col("n_new")).otherwise(F.col("kept")).alias("kept"),
-            F.when(changed, F.col("m_new")).otherwise(F.col("m")).alias("m"),
-            F.when(changed, F.col("s_new")).otherwise(F.col("s")).alias("s"),
-            F.when(changed, F.concat(F.col("ms"), F.array("m_new"))).otherwise(F.col("ms")).alias("ms"),
-            F.when(changed, F.concat(F.col("ss"), F.array("s_new"))).otherwise(F.col("ss")).alias("ss"),
+            F.when(changed, F.col("new_n")).otherwise(F.col("kept")).alias("kept"),
+            pick("lo"),
+            pick("hi"),
+            pick("m"),
+            pick("s"),
             F.when(changed, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
             (F.col("done") | ~changed).alias("done"),
         )
