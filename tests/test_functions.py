@@ -54,3 +54,16 @@ def test_command_line_runs_a_job(spark, sf0001, scratch_dir):
     out = f"{scratch_dir}/report"
     assert main(["run", "yield_by_crop_support", "--data", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["Crop", "Support_Level", "obs_count", "avg_yield"]
+
+
+def test_command_line_refresh_writes_every_layer(spark, sf0001, scratch_dir):
+    import os
+
+    from cropflow.__main__ import main
+
+    root = f"{scratch_dir}/layers"
+    assert main(["refresh", "--data", sf0001, "--root", root]) == 0
+    for sub in ("bronze/parquet", "bronze/csv", "silver/parquet", "silver/csv", "gold/parquet", "gold/csv",
+                "reports/yield_by_support", "reports/yield_vs_rainfall", "reports/yield_vs_climate_stress"):
+        assert os.path.isdir(os.path.join(root, sub)), sub
+    assert spark.read.parquet(f"{root}/gold/parquet").count() == spark.read.parquet(f"{sf0001}/crop_observations.parquet").count()
