@@ -1,8 +1,8 @@
 """Command line: run one job, or the full layer refresh, under spark-submit.
 
-    spark-submit --py-files cropflow.zip -m cropflow list
-    spark-submit ... -m cropflow run yield_by_crop_region --data /data/crops --out /reports/crop_region
-    spark-submit ... -m cropflow refresh --data /data/crops --root /layers \\
+    spark-submit --py-files cropflow.zip cropflow/__main__.py list
+    spark-submit ... cropflow/__main__.py run yield_by_crop_region --data /data/crops --out /reports/crop_region
+    spark-submit ... cropflow/__main__.py refresh --data /data/crops --root /layers \\
         --jdbc-url jdbc:postgresql://db/crops --jdbc-table gold --jdbc-user etl --jdbc-password-env GOLD_DB_PASSWORD
 
 The session comes from spark-submit (master, memory, checkpoint folder);
