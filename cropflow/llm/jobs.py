@@ -6,13 +6,21 @@ long texts, spans and ids. The operators behind them return those themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropflow.llm import language, pii, quality, sharding, simhash, toxicity
+from cropflow.llm import language, packing, pieces, pii, quality, sharding, simhash, toxicity
 from cropflow.session import materialize
 
 SHARDS = 8
+SEQUENCE_TOKENS = 2048
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names; every machine has the folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +58,9 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
-    statistics = materialize(quality.with_statistics(documents_table(spark, data_dir), keep=["doc_id"]))
-    rules = quality.fit_quality_rules(statistics, labels_table(spark, data_dir))
-    return statistics.select(
+    docs = documents_table(spark, data_dir)
+    rules = quality.fit_quality_rules(docs, labels_table(spark, data_dir))
+    return quality.with_statistics(docs, keep=["doc_id"]).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -109,3 +117,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_span_list(base).cast("binary"), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
     )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text decoded from them."""
+    encoded = pieces.with_pieces(documents_table(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+    return encoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("piece_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies among training sequences of 2048 tokens."""
+    docs = documents_table(spark, data_dir)
+    cut = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+    checked = materialize(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(checked, SEQUENCE_TOKENS, "doc_id")

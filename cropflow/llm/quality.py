@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropflow.llm.tables import bounded_sample, with_text_columns
+from cropflow.llm.tables import bounded_sample, rows_where, with_text_columns
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -184,13 +184,27 @@ def learn_decision_list(
 
 
 def fit_quality_rules(
-    statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", most_rows: int = 50_000
+    df: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    most_texts: int = 20_000,
 ) -> DecisionList:
-    """Learn the list from statistics of labelled texts (label 0: bad), on about ``most_rows`` of them."""
-    known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("__label"))
-    joined = statistics.join(known, id_col)
-    picked = bounded_sample(joined, F.col(id_col), most_rows)
+    """Learn the list from about ``most_texts`` labelled texts (0: bad, 1: good)."""
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("__label"))
+    sample = bounded_sample(known, F.col(id_col), most_texts)
+    texts = df.select(id_col, text_col).join(F.broadcast(sample), id_col)
     columns = [F.expr(sql).alias(name) for name, sql in FEATURES.items()]
-    rows = picked.orderBy(F.xxhash64(id_col)).select("__label", *columns).toPandas()
-    values = {name: rows[name].to_numpy(float) for name in FEATURES}
-    return learn_decision_list(values, rows["__label"].to_numpy(int) == 0)
+    measured = with_statistics(texts, text_col, keep=[id_col, "__label"])
+    rows = measured.orderBy(F.xxhash64(id_col)).select("__label", *columns).toArrow()
+    values = {name: rows[name].to_numpy() for name in FEATURES}
+    return learn_decision_list(values, rows["__label"].to_numpy() == 0)
+
+
+def keep_good(df: DataFrame, rules: DecisionList, text_col: str = "text") -> DataFrame:
+    """The rows whose text passes the base checks and that no rule rejects."""
+    names = [part.split()[0] for part in STATISTICS.split(", ")]
+    return rows_where(
+        df, names, lambda d: with_statistics(d, text_col).where(~base_failed() & (rules.rule_number() == 0))
+    )

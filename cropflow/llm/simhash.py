@@ -179,3 +179,10 @@ def near_copy_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
     return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 3) -> DataFrame:
+    """Of each group of near copies, the document with the smallest id; rows with a null id stay."""
+    groups = near_copy_groups(df, id_col, text_col, words, radius)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    return df.join(copies, id_col, "left_anti").select(df.columns)

@@ -34,6 +34,10 @@ def _slices(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBat
         start = stop
 
 
+def _column(values: object, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind, from_pandas=False)
+
+
 def with_text_columns(
     df: DataFrame,
     text_col: str,
@@ -44,13 +48,13 @@ def with_text_columns(
     """Add columns computed from whole texts, in one pass without a shuffle.
 
     ``start`` runs once per task and returns the function that turns a list of
-    texts (None for null) into one list or array per field of the DDL string
+    texts (None for null) into one list, numpy or Arrow array per field of the DDL string
     ``fields``. ``keep`` names the input columns to return (all by default);
     a kept column whose name is also in ``fields`` gives way to the new one.
     """
     added = T._parse_datatype_string(fields)
-    names = [f.name for f in added.fields]
-    kept = [c for c in (df.columns if keep is None else keep) if c not in names]
+    names = {f.name.lower() for f in added.fields}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
     read = df.select(*dict.fromkeys([*kept, text_col]))
     schema = T.StructType([*(read.schema[c] for c in kept), *added.fields])
     arrow = to_arrow_schema(T.StructType(added.fields))
@@ -62,12 +66,23 @@ def with_text_columns(
             for part, texts in _slices(batch, text_col):
                 made = compute(texts)
                 columns = [part.column(c) for c in kept]
-                columns += [pa.array(made[f.name], type=f.type, from_pandas=False) for f in arrow]
+                columns += [_column(made[f.name], f.type) for f in arrow]
                 yield pa.RecordBatch.from_arrays(columns, names=out_names)
 
     return read.mapInArrow(run, schema)
 
 
+def rows_where(df: DataFrame, added: list[str], mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and columns of ``df`` that are left by ``mark``, which may add the columns ``added``.
+
+    Columns of ``df`` with one of these names keep their values.
+    """
+    taken = {name.lower() for name in added}
+    aside = {c: f"__aside_{i}" for i, c in enumerate(df.columns) if c.lower() in taken}
+    marked = mark(df.withColumnsRenamed(aside))
+    return marked.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in df.columns))
+
+
 def hash_share(key: Column) -> Column:
     """A number in [0, 1) fixed by the key."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit("share")), 11) / F.lit(float(1 << 53))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.llm.language import LanguageModel, entropies
-from cropflow.llm.tables import bounded_sample, with_text_columns
+from cropflow.llm.tables import bounded_sample, rows_where, with_text_columns
 from cropflow.llm.words import WordTable, letter_words
 
 BUCKETS = 1 << 18
@@ -225,3 +225,8 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text", k
         return compute
 
     return with_text_columns(df, text_col, start, "toxicity double", keep)
+
+
+def keep_clean(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below 0.5."""
+    return rows_where(df, ["toxicity"], lambda d: with_toxicity(d, model, text_col).where("toxicity < 0.5"))
