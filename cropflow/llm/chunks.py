@@ -8,6 +8,8 @@ once and the ids of a text are joined from the table by position.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -15,12 +17,12 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-MOST_CHUNKS = 500_000
+MOST_CHUNKS = 700_000
 # The white space of the tokenizers' patterns; Python's own class holds four characters more.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LEADING_SPACE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # A word of plain Latin letters and the punctuation behind it.
-PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]{0,3})")
 MARKER = "\u2581"
 
 
@@ -39,18 +41,19 @@ class ChunkTable:
         if not text:
             return b""
         chunks = self.split(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            if len(self.known) > self.most:
-                self.known.clear()
-            new = [c for c in set(chunks) if c not in self.known]
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = list(set(chunks).difference(self.known))
+        if new:
             self.known.update(zip(new, self.encode(new)))
-            return b"".join(map(self.known.__getitem__, chunks))
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 def _byte_letters() -> dict[int, str]:
@@ -74,16 +77,26 @@ def tokenizer_chunks(path: str) -> ChunkTable:
     drops_space = not tokenizer.encode(" ", add_special_tokens=False).ids
     lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
 
-    def part(piece: str) -> list[int]:
-        return [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))] if piece else []
+    space = letters[ord(" ")]
+
+    def part(piece: str) -> bytes:
+        if piece.isascii():
+            shown = piece.replace(" ", space)
+        else:
+            shown = piece.encode().decode("latin-1").translate(letters)
+        return _packed([t.id for t in merge(shown)])
+
+    marks = {"": b""}
 
     def encode(chunks: list[str]) -> list[bytes]:
         made: list[bytes | None] = []
         for chunk in chunks:
             plain = PLAIN.fullmatch(chunk)
             if plain:
-                word = plain[1].lower() if lowers else plain[1]
-                made.append(_packed(part(word) + part(plain[2])))
+                word, mark = plain.groups()
+                if mark not in marks:
+                    marks[mark] = part(mark)
+                made.append(part(word.lower() if lowers else word) + marks[mark])
             else:
                 made.append(None)
         rest = [i for i, ids in enumerate(made) if ids is None]

@@ -7,12 +7,24 @@ long texts, spans and ids. The operators behind them return those themselves.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropflow.llm import language, packing, pieces, pii, quality, sharding, simhash, toxicity
-from cropflow.session import materialize
+from cropflow.llm import (
+    language,
+    neighbours,
+    packing,
+    pieces,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
+from cropflow.session import materialize, workspace
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
@@ -136,3 +148,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
     checked = materialize(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack_pieces(checked, SEQUENCE_TOKENS, "doc_id")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and give each document's place and checksum."""
+    path = f"{workspace(spark)}/token_files/{uuid.uuid4().hex}"
+    token_files.write_token_files(documents_table(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)

@@ -24,7 +24,7 @@ def word_buckets(words: list[str]) -> np.ndarray:
     """Three buckets per word: the word and its first four and five letters. Bucket 0 stays free."""
     keys = [k for w in words for k in (w, "4" + w[:4], "5" + w[:5])]
     hashed = np.fromiter((zlib.crc32(k.encode("utf-8", "surrogatepass")) for k in keys), np.int64, len(keys))
-    return (1 + hashed % (BUCKETS - 1)).reshape(-1, 3)
+    return (1 + hashed % (BUCKETS - 1)).astype(np.int32).reshape(-1, 3)
 
 
 @dataclass
@@ -109,7 +109,7 @@ def train(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, roun
         past[key] = past[key] + np.square(gradient)
         return rate * gradient / np.sqrt(past[key])
 
-    gap = np.zeros((max(WIDTHS) - 1, 3), np.int64)
+    gap = np.zeros((max(WIDTHS) - 1, 3), np.int32)
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
     for _ in range(rounds):
         order = random.permutation(len(texts))
@@ -182,7 +182,7 @@ def fit_toxicity_model(
 
     split = with_text_columns(texts, text_col, start, "words array<string>", keep=[id_col, "__toxic"])
     rows = split.dropDuplicates(["words"]).where(F.size("words") > 0).orderBy(F.xxhash64(id_col)).toArrow()
-    words, toxic = rows["words"].to_pylist(), rows["__toxic"].to_numpy().astype(float)
+    words, toxic = rows["words"], rows["__toxic"].to_numpy().astype(float)
     model = ToxicityModel(languages)
     if len(np.unique(toxic)) < 2:
         for w in WIDTHS:
@@ -191,11 +191,13 @@ def fit_toxicity_model(
         model.bias = -5.0
         return model
     aside = np.arange(len(words)) % 4 == 3
-    train(model, [word_buckets(words[i]) for i in np.flatnonzero(~aside)], toxic[~aside])
-    held = [words[i] for i in np.flatnonzero(aside)]
-    margins = model.margins(model.word_table(), held)
-    cost, _ = entropies(languages.word_table(), held)
-    spoken = np.array(languages.languages, dtype=object)[cost.argmin(axis=1)] if len(held) else np.empty(0, object)
+    train(model, [word_buckets(words[int(i)].as_py()) for i in np.flatnonzero(~aside)], toxic[~aside])
+    held, table, speech = np.flatnonzero(aside), model.word_table(), languages.word_table()
+    margins, best = np.zeros(len(held)), np.zeros(len(held), int)
+    for at, i in enumerate(held):
+        own = [words[int(i)].as_py()]
+        margins[at], best[at] = model.margins(table, own)[0], entropies(speech, own)[0][0].argmin()
+    spoken = np.array(languages.languages, dtype=object)[best]
     model.threshold = _best_threshold(margins, toxic[aside], 0.0)
     for lang in languages.languages:
         own = spoken == lang
