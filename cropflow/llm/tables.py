@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cropflow.session import workspace
 
 # Texts handled at once inside a task; bounds the worker's memory, not the result.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 TextFunction = Callable[[list[str | None]], dict[str, object]]
 

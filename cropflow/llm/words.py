@@ -35,7 +35,7 @@ class WordTable:
     than ``most`` words, which bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, most: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, most: int = 200_000):
         self.compute, self.width, self.most = compute, width, most
         self._clear()
 
