@@ -86,6 +86,10 @@ class LanguageModel:
         sums = np.add.reduceat(self.log_probabilities(keys), np.cumsum(sizes) - sizes, axis=0)
         return np.column_stack([sums, sizes])
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.languages or (UNDETERMINED,)
+
     def word_table(self) -> WordTable:
         return WordTable(self.word_rows, len(self.languages) + 1)
 
@@ -100,6 +104,11 @@ def entropies(table: WordTable, words: list[list[str]]) -> tuple[np.ndarray, np.
     return -sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
 
 
+def cheapest(costs: np.ndarray) -> np.ndarray:
+    """The position of each text's lowest cross-entropy; 0 if no language is known."""
+    return costs.argmin(axis=1) if costs.shape[1] else np.zeros(len(costs), int)
+
+
 def _posterior(costs: np.ndarray, chars: np.ndarray, spread: float) -> np.ndarray:
     scaled = -costs * np.sqrt(np.maximum(chars, 1))[:, None] / spread
     likely = np.exp(scaled - scaled.max(axis=1, keepdims=True))
@@ -158,8 +167,8 @@ def fit_language_model(
     """Learn from about ``most_texts`` rows whose language is known.
 
     A twentieth of them calibrates the certainty of predictions and, per
-    language, the cross-entropy above which a text is rejected. Fails if no
-    row has both a language and a letter.
+    language, the cross-entropy above which a text is rejected. If no row has
+    both a language and a letter, the model knows none and calls every text ``und``.
     """
     known = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sample = bounded_sample(known.select(id_col, text_col, lang_col), F.col(id_col), most_texts)
@@ -168,7 +177,7 @@ def fit_language_model(
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     names = np.array(grams["lang"].to_pylist(), dtype=object)
     if not len(names):
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel((), (), 0.0)
     keys, counts = grams["gram"].to_numpy().view(np.uint64), grams["n"].to_numpy()
     languages = tuple(sorted(set(names)))
     tables = []
@@ -213,6 +222,9 @@ def with_language(df: DataFrame, model: LanguageModel, text_col: str = "text", k
     texts of that language have is marked as rejected. A null text and one
     without letters is ``und`` with score 0, and rejected.
     """
+    if not model.languages:
+        none = F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("language_score"), F.lit(True).alias("language_rejected")
+        return df.select(*(c for c in (keep or df.columns) if not c.lower().startswith("language")), *none)
 
     def start():
         table = model.word_table()
@@ -220,7 +232,7 @@ def with_language(df: DataFrame, model: LanguageModel, text_col: str = "text", k
 
         def compute(texts):
             cost, chars = entropies(table, [letter_words(t) for t in texts])
-            best, some = cost.argmin(axis=1), chars > 0
+            best, some = cheapest(cost), chars > 0
             rows = np.arange(len(texts))
             score = _posterior(cost, chars, model.spread)[rows, best]
             return {

@@ -38,9 +38,11 @@ def _exact_fill(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
         return (int(first[best]), int(total - first[best])) if len(both) and both[best] else None
 
     found = pair(gap, counts)
-    if found:
+    if found or gap < 3:
         return found
-    for first in np.flatnonzero(counts[: gap - 1])[::-1]:
+    some = (counts[:gap] > 0).astype(float)
+    sums = np.convolve(some, some)[:gap] > 0.5  # totals that two lengths can reach
+    for first in np.flatnonzero((counts[1:gap] > 0) & sums[gap - 1 : 0 : -1])[::-1] + 1:
         counts[first] -= 1
         rest = pair(gap - int(first), counts)
         counts[first] += 1
@@ -49,47 +51,35 @@ def _exact_fill(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
     return None
 
 
-def _best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
-    """Longest pieces first, each into the open sequence with the least room for it."""
-    sequences: dict[int, list[Pattern]] = {}  # by room left
-    for length in np.flatnonzero(counts)[::-1]:
-        length, left = int(length), int(counts[length])
-        while left:
-            room = min((r for r in sequences if r >= length and sequences[r]), default=None)
-            pattern = sequences[room].pop() if room is not None else Pattern((), left)
-            room = capacity if room is None else room
-            each = min(room // length, left)
-            times = min(pattern.times, left // each)
-            if times < pattern.times and pattern.lengths:
-                sequences.setdefault(room, []).append(Pattern(pattern.lengths, pattern.times - times))
-            filled = Pattern((*pattern.lengths, *[length] * each), times)
-            sequences.setdefault(room - each * length, []).append(filled)
-            left -= times * each
-    return [p for group in sequences.values() for p in group]
-
-
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[Pattern]:
     """Patterns that use up ``counts[length]`` pieces of each length up to ``capacity``.
 
     From the longest piece down, the room it leaves is looked up among the sums
     of one, two and three available lengths, and a combination that fills it
-    exactly is used as often as its pieces last. What has no exact partner is
-    packed by best fit at the end.
+    exactly is used as often as its pieces last. Where there is none, the
+    longest piece that fits goes in, and the search goes on with the room left.
     """
-    counts, rest, done = counts.astype(np.int64).copy(), np.zeros(capacity + 1, np.int64), []
+    counts, done = counts.astype(np.int64).copy(), []
     for length in range(capacity, 0, -1):
         while counts[length]:
-            counts[length] -= 1
-            partners = _exact_fill(counts, capacity - length) if length < capacity else ()
-            counts[length] += 1
-            if partners is None:
-                rest[length], counts[length] = counts[length], 0
-                break
-            lengths, need = np.unique((length, *partners), return_counts=True)
-            times = int((counts[lengths] // need).min())
-            counts[lengths] -= need * times
-            done.append(Pattern((length, *partners), times))
-    return done + _best_fit(rest, capacity)
+            free, lengths, room = counts.copy(), [length], capacity - length
+            free[length] -= 1
+            while room:
+                exact = _exact_fill(free, room)
+                if exact:
+                    lengths += exact
+                    break
+                fitting = np.flatnonzero(free[1 : room + 1])
+                if not len(fitting):
+                    break
+                lengths.append(int(fitting[-1]) + 1)
+                free[lengths[-1]] -= 1
+                room -= lengths[-1]
+            used, need = np.unique(lengths, return_counts=True)
+            times = int((counts[used] // need).min())
+            counts[used] -= need * times
+            done.append(Pattern(tuple(lengths), times))
+    return done
 
 
 def _places(plan: list[Pattern]) -> list[tuple[int, int, int, int, int]]:

@@ -228,10 +228,10 @@ def fit_personal_data_model(
     fields = "kinds array<string>, values array<array<double>>, labels array<int>"
     rows = with_text_columns(sample, text_col, start, fields, keep=[id_col]).orderBy(id_col).collect()
     kinds = np.array([k for r in rows for k in r["kinds"]], dtype=object)
+    if not len(kinds):
+        return PersonalDataModel(BoostedTrees(), dict.fromkeys(KINDS, 2.0))
     x = np.array([v for r in rows for v in r["values"]], float).reshape(len(kinds), -1)
     y = np.array([v for r in rows for v in r["labels"]], float)
-    if not len(y):
-        return PersonalDataModel(BoostedTrees(), dict.fromkeys(KINDS, 2.0))
     aside = np.arange(len(y)) % 3 == 2
     trees = BoostedTrees().fit(x[~aside], y[~aside])
     scores = trees.score(x[aside])

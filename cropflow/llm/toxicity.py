@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropflow.llm.language import LanguageModel, entropies
+from cropflow.llm.language import LanguageModel, cheapest, entropies
 from cropflow.llm.tables import bounded_sample, rows_where, with_text_columns
 from cropflow.llm.words import WordTable, letter_words
 
@@ -196,8 +196,8 @@ def fit_toxicity_model(
     margins, best = np.zeros(len(held)), np.zeros(len(held), int)
     for at, i in enumerate(held):
         own = [words[int(i)].as_py()]
-        margins[at], best[at] = model.margins(table, own)[0], entropies(speech, own)[0][0].argmin()
-    spoken = np.array(languages.languages, dtype=object)[best]
+        margins[at], best[at] = model.margins(table, own)[0], cheapest(entropies(speech, own)[0])[0]
+    spoken = np.array(languages.names, dtype=object)[best]
     model.threshold = _best_threshold(margins, toxic[aside], 0.0)
     for lang in languages.languages:
         own = spoken == lang
@@ -215,12 +215,12 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text", k
 
     def start():
         table, spoken = model.word_table(), model.languages.word_table()
-        names = model.languages.languages
+        names = model.languages.names
 
         def compute(texts):
             words = [letter_words(t) for t in texts]
             cost, chars = entropies(spoken, words)
-            limits = np.array([model.thresholds.get(names[i], model.threshold) for i in cost.argmin(axis=1)])
+            limits = np.array([model.thresholds.get(names[i], model.threshold) for i in cheapest(cost)])
             margins = model.margins(table, words) - np.where(chars > 0, limits, max(model.threshold, 0.0))
             return {"toxicity": 1 / (1 + np.exp(-np.clip(margins, -50, 50)))}
 
