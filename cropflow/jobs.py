@@ -13,15 +13,20 @@ current input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropflow import operators
-from cropflow.plans import audits, layers, models, observations, pipeline, reports
+from cropflow.functions import is_present
+from cropflow.plans import audits, fields, layers, models, observations, pipeline, reports
 from cropflow.schema import MEASUREMENT_COLUMNS, OBSERVATION_SCHEMA_DDL
-from cropflow.session import job_root, run_root
+from cropflow.session import job_root
 from cropflow.sources import parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
 
+log = logging.getLogger(__name__)
+
 # Hidden row key: source file and row position, which tell re-sent copies apart.
 ROW_KEY = ("__file", "__row")
 
@@ -47,15 +52,15 @@ def upload_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/upload_lines.parquet")
 
 
-def silver_rows(spark: SparkSession, data_dir: str, with_row_key: bool = False) -> DataFrame:
-    """Silver rows computed from the raw table."""
-    return layers.silver_transform(observations_table(spark, data_dir, with_row_key))
+def silver_rows(spark: SparkSession, data_dir: str, with_row_key: bool = False, columns=None) -> DataFrame:
+    """Silver rows (or just the named columns) computed from the raw table."""
+    return layers.silver_transform(observations_table(spark, data_dir, with_row_key), columns)
 
 
-def gold_rows(spark: SparkSession, data_dir: str, with_row_key: bool = False) -> DataFrame:
-    """Gold rows computed from the raw table."""
+def gold_rows(spark: SparkSession, data_dir: str, with_row_key: bool = False, columns=None) -> DataFrame:
+    """Gold rows (or just the named columns) computed from the raw table."""
     keep = ROW_KEY if with_row_key else ()
-    return layers.gold_curate(silver_rows(spark, data_dir, with_row_key), keep)
+    return layers.gold_curate(silver_rows(spark, data_dir, with_row_key, columns), keep)
 
 
 # ------------------------------------------------------------ profiles, fills
@@ -138,8 +143,17 @@ def climate_stress_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows: filled, normalised and enriched observations."""
-    return silver_rows(spark, data_dir)
+    """Audit the raw NULLs, store silver as Parquet and CSV, and return the silver rows.
+
+    The returned rows are not the stored ones: a partitioned store turns an
+    empty Crop or Region into NULL.
+    """
+    paths = layers.LayerPaths(job_root(spark, "silver_transform", data_dir))
+    raw = observations_table(spark, data_dir)
+    silver = layers.silver_transform(raw)
+    log.info("NULL counts before filling: %s", operators.null_counts(raw).first().asDict())
+    layers.store_silver(spark, silver, paths)
+    return silver
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,23 +202,23 @@ def full_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per support level, stored as a report table and read back."""
-    out = run_root(spark, "yield_by_support")
+    out = job_root(spark, "yield_by_support", data_dir)
     # At most four rows; one file keeps the level order on disk.
-    reports.yield_by_support(gold_rows(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(out)
+    reports.yield_by_support(gold_rows(spark, data_dir, columns=["Support_Level", "Yield_tons_per_hectare"])).coalesce(1).write.mode("overwrite").parquet(out)
     return parquet_scan(spark, out).orderBy(F.asc_nulls_first(F.col("Support_Level").cast("int")))
 
 
 def yield_vs_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped rainfall-deviation scatter series, stored and read back."""
-    out = run_root(spark, "yield_vs_rainfall")
-    parquet_sink_compact(reports.yield_vs_rainfall(gold_rows(spark, data_dir)), out)
+    out = job_root(spark, "yield_vs_rainfall", data_dir)
+    parquet_sink_compact(reports.yield_vs_rainfall(silver_rows(spark, data_dir), reports.SCATTER_CAP), out)
     return parquet_scan(spark, out)
 
 
 def yield_vs_climate_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped climate-stress scatter series, stored and read back."""
-    out = run_root(spark, "yield_vs_climate_stress")
-    parquet_sink_compact(reports.yield_vs_climate_stress(gold_rows(spark, data_dir)), out)
+    out = job_root(spark, "yield_vs_climate_stress", data_dir)
+    parquet_sink_compact(reports.yield_vs_climate_stress(silver_rows(spark, data_dir), reports.SCATTER_CAP), out)
     return parquet_scan(spark, out)
 
 
@@ -220,12 +234,12 @@ def sampled_rainfall_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_uplift_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop, yield with both supports against neither."""
-    return reports.support_uplift_by_crop(gold_rows(spark, data_dir))
+    return reports.support_uplift_by_crop(gold_rows(spark, data_dir, columns=["Crop", "Support_Level", "Yield_tons_per_hectare"]))
 
 
 def yield_by_crop_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per crop and support level."""
-    return reports.yield_by_crop_support(gold_rows(spark, data_dir))
+    return reports.yield_by_crop_support(gold_rows(spark, data_dir, columns=["Crop", "Support_Level", "Yield_tons_per_hectare"]))
 
 
 def yield_by_crop_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,37 +249,37 @@ def yield_by_crop_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per raw weather text."""
-    return reports.yield_by_weather_condition(silver_rows(spark, data_dir))
+    return reports.yield_by_weather_condition(silver_rows(spark, data_dir, columns=["Weather_Condition", "Yield_tons_per_hectare"]))
 
 
 def weather_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather indicator shares per region."""
-    return reports.weather_mix_by_region(silver_rows(spark, data_dir))
+    return reports.weather_mix_by_region(silver_rows(spark, data_dir, columns=["Region", "Weather_Sunny", "Weather_Rainy", "Weather_Cloudy"]))
 
 
 def support_level_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each support level within each region."""
-    return reports.support_level_share_by_region(gold_rows(spark, data_dir))
+    return reports.support_level_share_by_region(gold_rows(spark, data_dir, columns=["Region", "Support_Level"]))
 
 
 def nutrient_ratio_summary_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fertility index and nutrient ratios per crop."""
-    return reports.nutrient_ratio_summary_by_crop(gold_rows(spark, data_dir))
+    return reports.nutrient_ratio_summary_by_crop(gold_rows(spark, data_dir, columns=["Crop", "Soil_Fertility_Index", "N_to_P", "P_to_K", "N_to_K"]))
 
 
 def yield_by_harvest_duration_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per 30-day band of days to harvest."""
-    return reports.yield_by_harvest_duration_band(gold_rows(spark, data_dir))
+    return reports.yield_by_harvest_duration_band(gold_rows(spark, data_dir, columns=["Days_to_Harvest", "Yield_tons_per_hectare"]))
 
 
 def yield_by_soil_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield and fertility index per soil type."""
-    return reports.yield_by_soil_type(gold_rows(spark, data_dir))
+    return reports.yield_by_soil_type(gold_rows(spark, data_dir, columns=["Soil_Type", "Soil_Fertility_Index", "Yield_tons_per_hectare"]))
 
 
 def yield_by_fertility_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per ten-point band of the fertility index."""
-    return reports.yield_by_fertility_band(gold_rows(spark, data_dir))
+    return reports.yield_by_fertility_band(gold_rows(spark, data_dir, columns=["Soil_Fertility_Index", "Yield_tons_per_hectare"]))
 
 
 def yield_by_rainfall_deviation_bin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +299,7 @@ def climate_stress_summary_by_region(spark: SparkSession, data_dir: str) -> Data
 
 def yield_by_season_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per crop and season, with the change from the season before."""
-    return reports.yield_by_season_year(silver_rows(spark, data_dir))
+    return reports.yield_by_season_year(silver_rows(spark, data_dir, columns=["Crop", "season_year", "Yield_tons_per_hectare"]))
 
 
 def yield_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,22 +309,22 @@ def yield_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_farm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per farm through the field registry."""
-    return reports.yield_by_farm(silver_rows(spark, data_dir), field_registry_table(spark, data_dir))
+    return reports.yield_by_farm(silver_rows(spark, data_dir, columns=["field_id", "Yield_tons_per_hectare"]), field_registry_table(spark, data_dir))
 
 
 def top_fields_by_mean_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best fields by mean yield per crop, among well-observed fields."""
-    return reports.top_fields_by_mean_yield(silver_rows(spark, data_dir))
+    return reports.top_fields_by_mean_yield(silver_rows(spark, data_dir, columns=["Crop", "field_id", "Yield_tons_per_hectare"]))
 
 
 def median_yield_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact yield quartiles per crop."""
-    return reports.median_yield_by_crop(gold_rows(spark, data_dir))
+    return reports.median_yield_by_crop(gold_rows(spark, data_dir, columns=["Crop", "Yield_tons_per_hectare"]))
 
 
 def approx_yield_quantiles_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based yield percentiles per crop."""
-    return reports.approx_yield_quantiles_by_crop(gold_rows(spark, data_dir))
+    return reports.approx_yield_quantiles_by_crop(gold_rows(spark, data_dir, columns=["Crop", "Yield_tons_per_hectare"]))
 
 
 def approx_rainfall_deviation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +416,13 @@ def yield_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_boosted_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of a gradient-boosted tree yield model."""
-    return models.yield_boosted_tree_model(gold_rows(spark, data_dir, with_row_key=True), key_cols=ROW_KEY)
+    """Held-out error of a gradient-boosted tree yield model, over rows with a measured yield.
+
+    Copies of an observation share its id, which keeps them on one side of the split.
+    """
+    measured = observations_table(spark, data_dir).withColumn("__measured", is_present(F.col("Yield_tons_per_hectare")))
+    gold = layers.gold_curate(layers.silver_transform(measured), keep=("obs_id", "__measured"))
+    return models.yield_boosted_tree_model(gold.where("__measured"), key_cols=["obs_id"])
 
 
 # ----------------------------------------------------------------- uploads
@@ -422,11 +441,42 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_root(spark, "csv_upload_ingest", data_dir)
     lines = upload_lines_table(spark, data_dir)
     headers = upload_headers(lines)
-    parquet_sink_compact(headers.where(~F.col("accepted")).select("file_id", "file_name", "missing_columns"), f"{root}/rejected", 1)
+    parquet_sink_compact(headers.where(~F.col("accepted")).select("file_id", "file_name", "missing_columns"), f"{root}/rejected")
     parquet_sink_compact(parse_upload_lines(lines, headers), f"{root}/bronze")
     return parquet_scan(spark, f"{root}/bronze")
 
 
+def merged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed and uploaded observations in one stored table, each observation once.
+
+    Uploaded rows without an observation id are stored apart.
+    """
+    root = job_root(spark, "merged_observations", data_dir)
+    lines = upload_lines_table(spark, data_dir)
+    uploaded = parse_upload_lines(lines, keep=["file_name"])
+    parquet_sink_compact(uploaded.where("obs_id IS NULL"), f"{root}/without_id")
+    parquet_sink_compact(fields.merge_feeds(observations_table(spark, data_dir), uploaded), f"{root}/merged")
+    return parquet_scan(spark, f"{root}/merged")
+
+
+# ------------------------------------------------------------------ fields
+
+
+def crop_rotation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yield per crop and the crop grown there the season before."""
+    return fields.crop_rotation_yield(observations_table(spark, data_dir))
+
+
+def crop_production_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated harvest per region, season and crop."""
+    return fields.crop_production_by_region(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
+
+
+def yield_anomaly_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field seasons whose yield is far from that of their crop and region."""
+    return fields.yield_anomaly_by_field(observations_table(spark, data_dir))
+
+
 # ------------------------------------------------- the same results in DuckDB SQL
 
 _RAW_COLUMNS = [part.strip().split(" ", 1)[0] for part in OBSERVATION_SCHEMA_DDL.split(",")]

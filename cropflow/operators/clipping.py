@@ -16,7 +16,6 @@ def sigma_clip(
     group_cols: Sequence[str],
     value: str,
     sigmas: float = 3.0,
-    max_rounds: int = 1000,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per group, repeatedly drop values more than ``sigmas`` population
@@ -32,6 +31,7 @@ def sigma_clip(
     against that state, joined in by a broadcast when the number of groups
     allows it. The state is checkpointed every round, so lineage stays
     short, and the driver only learns whether any group is still changing.
+    Every round drops at least one value of some group, so the rounds end.
 
     Output per group with values: ``kept_rows``, ``removed_rows``,
     ``clipped_mean``, ``clipped_std`` (of the last round) and ``rounds``.
@@ -41,6 +41,7 @@ def sigma_clip(
     values = df.select(*[col_of(c).alias(k) for c, k in zip(g, keys)], col_of(value).cast("double").alias("__x")).where(
         is_present(F.col("__x"))
     )
+    values = materialize(values)  # every round reads these narrow rows, not the source
     k = F.lit(float(sigmas))
     x = F.col("__x")
 
@@ -69,14 +70,15 @@ def sigma_clip(
     # The set of groups never changes, so their count decides the join strategy once.
     broadcastable = state.count() <= max_broadcast_rows
 
-    for _ in range(max_rounds):
+    while True:
         small = state.where(~F.col("done")).select(*[F.col(c).alias(f"__s{c}") for c in keys], "lo", "hi", "m", "s")
         small = F.broadcast(small) if broadcastable else small
         on = F.lit(True)
         for c in keys:
             on = on & F.col(c).eqNullSafe(F.col(f"__s{c}"))
         current = (x >= F.col("lo")) & (x <= F.col("hi"))
-        survives = F.abs(x - F.col("m")) <= k * F.col("s")
+        # The mean of equal values need not equal them in double arithmetic, so they are kept by their range.
+        survives = (F.col("lo") == F.col("hi")) | (F.abs(x - F.col("m")) <= k * F.col("s"))
         fresh = values.join(small, on, "inner").where(current & survives).groupBy(*keys).agg(*summary("new_"))
         fresh = fresh.select(*[F.col(c).alias(f"__f{c}") for c in keys], *[c for c in fresh.columns if c not in keys])
         on_f = F.lit(True)

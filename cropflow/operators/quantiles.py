@@ -59,16 +59,23 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     count_out: str = "obs_count",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Per group: ``count_out`` = number of values, and each named quantile.
 
     Values that are NULL or NaN are left out; repeats count. The q-quantile
     is the value at 0-based position ``q * (n - 1)`` of the sorted values,
     interpolated linearly between neighbours when the position is fractional.
+    With ``keep_empty``, groups without a value have count 0 and NULL quantiles.
     """
     g = list(group_cols)
-    vals = df.select(*[col_of(c) for c in g], col_of(value).cast("double").alias("__v")).where(is_present(F.col("__v")))
-    counts = vals.groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    v = col_of(value).cast("double")
+    all_counts = (
+        df.select(*[col_of(c) for c in g], F.when(is_present(v), v).alias("__v"))
+        .groupBy(*g, "__v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    counts = all_counts.where(F.col("__v").isNotNull())
     ranked = _ranked_values(counts, g)
 
     targets = {}
@@ -95,7 +102,11 @@ def exact_quantiles(
     for name, (i, _) in targets.items():
         a, b, frac = F.col(f"__a{i}"), F.col(f"__b{i}"), F.col(f"__f{i}")
         out.append(F.when(frac == 0, a).otherwise(a + frac * (b - a)).alias(name))
-    return agg.select(*out)
+    found = agg.select(*out)
+    if not keep_empty:
+        return found
+    empty = all_counts.groupBy(*g).agg(F.count("__v").alias(count_out)).where(F.col(count_out) == 0)
+    return found.unionByName(empty, allowMissingColumns=True)
 
 
 def approx_quantiles(
@@ -105,18 +116,22 @@ def approx_quantiles(
     quantiles: Mapping[str, float],
     count_out: str,
     accuracy: int = 10_000,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Per group: exact value count and approximate quantiles from a mergeable sketch.
 
     ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per group and
     merges partial summaries after the shuffle, so memory does not grow with
-    the group. Its rank error is at most ``n / accuracy``.
+    the group. Its rank error is at most ``n / accuracy``. With ``keep_empty``,
+    groups without a value have count 0 and NULL quantiles.
     """
     v = col_of(value).cast("double")
-    vals = df.select(*[col_of(c) for c in group_cols], v.alias("__v")).where(is_present(F.col("__v")))
+    vals = df.select(*[col_of(c) for c in group_cols], F.when(is_present(v), v).alias("__v"))
+    if not keep_empty:
+        vals = vals.where(F.col("__v").isNotNull())
     qs = list(quantiles.items())
     agg = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias(count_out),
+        F.count("__v").alias(count_out),
         F.percentile_approx("__v", [q for _, q in qs], accuracy).alias("__q"),
     )
     return agg.select(

@@ -32,9 +32,12 @@ def value_extent(df: DataFrame, col: str, empty: tuple[float, float] = (0.0, 1.0
     )
 
 
-def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
-    """``(x, y)`` of the rows where both are neither NULL nor NaN, as doubles."""
-    pairs = df.select(col_of(x).cast("double").alias(x), col_of(y).cast("double").alias(y))
+def complete_pairs(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(x, y)`` of the rows where both are neither NULL nor NaN, as doubles; text that is no number is NULL.
+
+    ``keep`` names further columns to carry along.
+    """
+    pairs = df.select(col_of(x).try_cast("double").alias(x), col_of(y).try_cast("double").alias(y), *keep)
     return drop_incomplete(pairs, [x, y])
 
 
@@ -44,12 +47,15 @@ def uniform_draw(cols: Sequence[str], seed: int) -> "F.Column":
     return F.shiftrightunsigned(h, 64 - _DRAW_BITS).cast("double") / F.lit(_DRAW_SPAN)
 
 
-def capped_rows(df: DataFrame, n: int, seed: int = 17, slack: float = 0.05) -> DataFrame:
+def capped_rows(
+    df: DataFrame, n: int, seed: int = 17, slack: float = 0.05, key_cols: Sequence[str] | None = None
+) -> DataFrame:
     """At most ``n`` rows, the same multiset on every run however ``df`` is laid out.
 
-    Every row gets a hash-derived draw ``u`` in [0, 1) from its values; the
-    result is the ``n`` rows with the smallest ``(u, values...)``. Identical
-    rows are interchangeable, so the kept multiset is fixed by the input.
+    Every row gets a hash-derived draw ``u`` in [0, 1) from ``key_cols`` (all
+    columns by default); the result is the ``n`` rows with the smallest
+    ``(u, values...)``. Name a row id where values are derived: a mean that was
+    filled in can differ in its last bit between runs, an id cannot.
 
     A single global sort would pull ``n`` rows from every partition into one
     task. Instead the total is counted first; when it exceeds ``n``, rows
@@ -59,11 +65,11 @@ def capped_rows(df: DataFrame, n: int, seed: int = 17, slack: float = 0.05) -> D
     the threshold is raised and the band recomputed, so the result stays
     exact.
     """
-    cols = list(df.columns)
+    cols = list(dict.fromkeys([*(key_cols or ()), *df.columns]))
     total = df.count()
     if total <= n:
         return df
-    drawn = df.withColumn("__u", uniform_draw(cols, seed))
+    drawn = df.withColumn("__u", uniform_draw(key_cols or cols, seed))
     threshold = min(1.0, (n * (1.0 + slack) + 64.0 * (n**0.5) + 64.0) / total)
     while True:
         # The band is about n rows: materialised once, it is counted and sorted

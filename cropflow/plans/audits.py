@@ -10,7 +10,7 @@ from cropflow.session import bounded_broadcast
 
 # Whole days from 00:00 UTC on the observed day after which an arrival is late.
 LATE_AFTER_DAYS = 31
-SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = 86_400_000_000
 
 
 def region_null_audit(raw: DataFrame) -> DataFrame:
@@ -68,17 +68,17 @@ def late_arrival_audit(raw: DataFrame) -> DataFrame:
     """Per observed month: rows, late rows and the largest whole-day delay.
 
     A row is late when it arrived after 00:00 UTC on observed day + 31 days.
-    Day arithmetic is done on epoch seconds, independent of the session
+    Day arithmetic is done on epoch microseconds, independent of the session
     time zone.
     """
-    day_start = F.unix_date("observed_on").cast("bigint") * SECONDS_PER_DAY
-    arrival = F.unix_seconds("received_at")
+    day_start = F.unix_date("observed_on").cast("bigint") * MICROS_PER_DAY
+    arrival = F.unix_micros("received_at")
     delay = arrival - day_start
-    late = delay > F.lit(LATE_AFTER_DAYS * SECONDS_PER_DAY)
+    late = delay > F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY)
     return raw.groupBy(F.trunc("observed_on", "month").alias("observed_month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).cast("bigint").alias("late_rows"),
-        F.max(F.floor(delay / F.lit(SECONDS_PER_DAY))).cast("int").alias("max_delay_days"),
+        F.max(F.floor(delay / F.lit(MICROS_PER_DAY))).cast("int").alias("max_delay_days"),
     )
 
 
@@ -116,31 +116,17 @@ def observations_per_source_file(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_fields_by_region(raw: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
+def approx_distinct_fields_by_region(raw: DataFrame, log_size: int = 12) -> DataFrame:
     """Per exact Region: exact row count and an estimate of distinct field ids.
 
-    The estimate is a HyperLogLog++ sketch per region, merged across tasks.
-    Regions whose estimate is below ``exact_below`` get an exact count
-    instead, from the distinct ``(Region, field_id)`` pairs of those regions
-    only, so small counts are never off.
+    One HyperLogLog sketch per region, merged across tasks in a single pass.
+    A sketch of this kind counts small sets exactly; 2**``log_size`` registers
+    keep the error of large ones near two percent.
     """
-    sketch = raw.groupBy("Region").agg(
+    return raw.groupBy("Region").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("field_id", rsd).alias("__approx"),
-    )
-    sketch = bounded_broadcast(sketch)
-    # A subset of the size-checked sketch table, so it is small too.
-    small = F.broadcast(sketch.where(F.col("__approx") < exact_below).select(F.col("Region").alias("__r")))
-    pairs = raw.select("Region", "field_id").where(F.col("field_id").isNotNull())
-    exact = (
-        pairs.join(small, F.col("Region").eqNullSafe(F.col("__r")), "left_semi")
-        .dropDuplicates(["Region", "field_id"])
-        .groupBy(F.col("Region").alias("__er"))
-        .agg(F.count(F.lit(1)).alias("__exact"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("field_id", log_size)), F.lit(0)).alias("approx_fields"),
     )
-    joined = sketch.join(exact, F.col("Region").eqNullSafe(F.col("__er")), "left")
-    approx = F.when(F.col("__approx") < exact_below, F.coalesce(F.col("__exact"), F.lit(0))).otherwise(F.col("__approx"))
-    return joined.select("Region", "rows", approx.cast("bigint").alias("approx_fields"))
 
 
 def field_registry_consistency(raw: DataFrame, registry: DataFrame) -> DataFrame:

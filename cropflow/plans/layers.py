@@ -9,6 +9,7 @@ complete set of outputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 import logging
 from dataclasses import dataclass
 
@@ -94,7 +95,22 @@ class LayerPaths:
 # ---------------------------------------------------------------- transforms
 
 
-def silver_transform(bronze: DataFrame) -> DataFrame:
+# Raw measurements behind each derived column.
+MEASURED_FROM = {
+    "Rainfall_cm": ("Rainfall_mm",),
+    "Avg_Rainfall": ("Rainfall_mm",),
+    "Rainfall_Deviation": ("Rainfall_mm",),
+    "Temperature_C": ("Temperature_Celsius",),
+    "Soil_Fertility_Index": ("N", "P", "K"),
+    "N_to_P": ("N", "P"),
+    "P_to_K": ("P", "K"),
+    "N_to_K": ("N", "K"),
+    "Climate_Stress_Index": ("Rainfall_mm", "Temperature_Celsius", "Days_to_Harvest"),
+}
+REGIONAL_COLUMNS = ("Avg_Rainfall", "Rainfall_Deviation", "Climate_Stress_Index")
+
+
+def silver_transform(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean and enrich bronze observations; one row per input row.
 
     1. Fill NULL/NaN in the measurement columns with global means (integer
@@ -112,9 +128,14 @@ def silver_transform(bronze: DataFrame) -> DataFrame:
     Every value is rounded to two places at each step, later steps using the
     rounded values. A step whose inputs are absent is skipped, and so are the
     steps that depend on it. N, P, K, Crop and Region are required up front.
+
+    With ``columns`` only those silver columns are returned, and only what
+    they need is computed: fill means cover their measurements, and the
+    regional rainfall pass runs only for columns that depend on it.
     """
     require_columns(bronze, SILVER_REQUIRED_COLUMNS, "silver input")
-    df = impute_mean(bronze, [c for c in SILVER_FILL_COLUMNS if c in bronze.columns])
+    measured = None if columns is None else {m for c in columns for m in (c, *MEASURED_FROM.get(c, ()))}
+    df = impute_mean(bronze, [c for c in SILVER_FILL_COLUMNS if c in bronze.columns and (measured is None or c in measured)])
     if "Temperature_Celsius" in df.columns:
         if "Temperature_C" in df.columns:
             df = df.drop("Temperature_C")
@@ -122,7 +143,8 @@ def silver_transform(bronze: DataFrame) -> DataFrame:
     if "Rainfall_mm" in df.columns:
         df = convert_unit(df, "Rainfall_mm", "Rainfall_cm", 10.0)
     df = flags_to_int(df, FLAG_COLUMNS)
-    if not missing_columns(df, ["Rainfall_cm", "Region"]):
+    regional = columns is None or any(c in REGIONAL_COLUMNS for c in columns)
+    if regional and not missing_columns(df, ["Rainfall_cm", "Region"]):
         df = partition_deviation(df, ["Region"], "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
     df = row_mean(df, ["N", "P", "K"], "Soil_Fertility_Index")
     df = pairwise_ratios(df, [("N", "P", "N_to_P"), ("P", "K", "P_to_K"), ("N", "K", "N_to_K")])
@@ -132,7 +154,7 @@ def silver_transform(bronze: DataFrame) -> DataFrame:
         df = one_hot(df, "Weather_Condition", WEATHER_VOCABULARY, "Weather_")
     if not missing_columns(df, ["Rainfall_Deviation", "Temperature_C", "Days_to_Harvest"]):
         df = interaction_index(df, "Rainfall_Deviation", "Temperature_C", "Days_to_Harvest", "Climate_Stress_Index")
-    return df
+    return df if columns is None else select_present(df, list(columns))
 
 
 def gold_curate(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ from cropflow.operators import (
 log = logging.getLogger(__name__)
 
 YIELD = "Yield_tons_per_hectare"
-SCATTER_CAP = 50_000
+SCATTER_CAP = 50_000  # points that a scatter view is given
 
 
 def _mean_yield():
@@ -54,20 +54,26 @@ def yield_by_support(gold: DataFrame) -> DataFrame:
     return ordered_series(agg, "Support_Level", "avg_yield")
 
 
-def scatter_series(gold: DataFrame, x: str, cap: int = SCATTER_CAP) -> DataFrame:
-    """Complete ``(x, yield)`` pairs, at most ``cap`` of them, the same ones every run."""
+def scatter_series(gold: DataFrame, x: str, cap: int | None = None) -> DataFrame:
+    """Complete ``(x, yield)`` pairs; with a ``cap`` at most that many, the same ones every run.
+
+    Which rows are kept depends on ``obs_id`` where ``gold`` has it, else on the values.
+    """
     empty = _unavailable(gold, [x, YIELD], f"{x} double, {YIELD} double", f"{x} series")
     if empty is not None:
         return empty
-    return capped_rows(complete_pairs(gold, x, YIELD), cap)
+    if cap is None:
+        return complete_pairs(gold, x, YIELD)
+    ids = [c for c in ("obs_id",) if c in gold.columns]
+    return capped_rows(complete_pairs(gold, x, YIELD, ids), cap, key_cols=ids or None).select(x, YIELD)
 
 
-def yield_vs_rainfall(gold: DataFrame, cap: int = SCATTER_CAP) -> DataFrame:
+def yield_vs_rainfall(gold: DataFrame, cap: int | None = None) -> DataFrame:
     """Complete (Rainfall_Deviation, yield) pairs for the rainfall scatter view."""
     return scatter_series(gold, "Rainfall_Deviation", cap)
 
 
-def yield_vs_climate_stress(gold: DataFrame, cap: int = SCATTER_CAP) -> DataFrame:
+def yield_vs_climate_stress(gold: DataFrame, cap: int | None = None) -> DataFrame:
     """Complete (Climate_Stress_Index, yield) pairs for the stress scatter view."""
     return scatter_series(gold, "Climate_Stress_Index", cap)
 
@@ -299,12 +305,12 @@ def top_fields_by_mean_yield(silver: DataFrame, n: int = 10, min_obs: int = 20)
 
 def median_yield_by_crop(gold: DataFrame) -> DataFrame:
     """Exact quartiles and median of yield per crop, with the value count."""
-    return exact_quantiles(gold, ["Crop"], YIELD, {"p25": 0.25, "median": 0.5, "p75": 0.75}, "obs_count")
+    return exact_quantiles(gold, ["Crop"], YIELD, {"p25": 0.25, "median": 0.5, "p75": 0.75}, "obs_count", keep_empty=True)
 
 
 def approx_yield_quantiles_by_crop(gold: DataFrame) -> DataFrame:
     """Approximate 10th, 50th and 90th yield percentiles per crop, from sketches."""
-    return approx_quantiles(gold, ["Crop"], YIELD, {"p10": 0.1, "p50": 0.5, "p90": 0.9}, "obs_count")
+    return approx_quantiles(gold, ["Crop"], YIELD, {"p10": 0.1, "p50": 0.5, "p90": 0.9}, "obs_count", keep_empty=True)
 
 
 def approx_rainfall_deviation_percentiles(gold: DataFrame) -> DataFrame:

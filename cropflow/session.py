@@ -8,7 +8,7 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import re
+import hashlib
 import tempfile
 import uuid
 
@@ -72,8 +72,8 @@ def workspace(spark: SparkSession) -> str:
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for one job over one data folder; a rerun replaces it."""
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/"))[-80:] or "data"
-    return f"{workspace(spark)}/{job}/{slug}"
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
+    return f"{workspace(spark)}/{job}/{name}"
 
 
 def run_root(spark: SparkSession, job: str) -> str:

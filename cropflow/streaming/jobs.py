@@ -26,6 +26,7 @@ from cropflow.sources import parse_upload_lines, upload_headers
 # Whole days after 00:00 UTC of the observed day within which a row is on time.
 ON_TIME_DAYS = 31
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = 1_000_000 * SECONDS_PER_DAY
 
 
 def _source(spark: SparkSession, path: str, schema, fmt: str, max_files: int | None) -> DataFrame:
@@ -135,8 +136,8 @@ def running_yield_by_support(
 
 def on_time(observed_on, received_at):
     """True when ``received_at`` is at most 31 days after 00:00 UTC on the observed day."""
-    day_start = F.unix_date(observed_on).cast("bigint") * SECONDS_PER_DAY
-    return F.unix_seconds(received_at) <= day_start + F.lit(ON_TIME_DAYS * SECONDS_PER_DAY)
+    day_start = F.unix_date(observed_on).cast("bigint") * MICROS_PER_DAY
+    return F.unix_micros(received_at) <= day_start + F.lit(ON_TIME_DAYS * MICROS_PER_DAY)
 
 
 def daily_observations_by_region(
