@@ -17,36 +17,48 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-MOST_CHUNKS = 350_000
+MOST_CHUNKS = 600_000
 # The white space of the tokenizers' patterns; Python's own class holds four characters more.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LEADING_SPACE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-# A word of plain Latin letters and the punctuation behind it.
-PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]{0,3})")
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# Words of plain Latin letters stand apart from a final stop or comma, so that both are found again.
+LEADING_SPACE = re.compile(
+    f" ?[{LETTERS}]+(?=[.,]?(?:[{WHITE}]|\\Z))|[.,](?=[{WHITE}]|\\Z)"
+    f"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+)
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+PLAIN_WITH_MARK = re.compile(f"([{LETTERS}]+)([.,;:!?]{{1,3}})")
 MARKER = "\u2581"
 
 
+class _Known(dict):
+    """Encodes a chunk when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = ids = self.encode(chunk)
+        return ids
+
+
 class ChunkTable:
     """Ids of chunks as little-endian 32-bit numbers.
 
     The table starts afresh beyond ``most`` chunks, which bounds its memory and changes no result.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]], most: int = MOST_CHUNKS):
-        self.split, self.encode, self.most = split, encode, most
-        self.known: dict[str, bytes] = {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[str], bytes], most: int = MOST_CHUNKS):
+        self.split, self.known, self.most = split, _Known(encode), most
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null and empty texts."""
         if not text:
             return b""
-        chunks = self.split(text)
         if len(self.known) > self.most:
             self.known.clear()
-        new = list(set(chunks).difference(self.known))
-        if new:
-            self.known.update(zip(new, self.encode(new)))
-        return b"".join(map(self.known.__getitem__, chunks))
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -78,31 +90,24 @@ def tokenizer_chunks(path: str) -> ChunkTable:
     lowers = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
 
     space = letters[ord(" ")]
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def part(piece: str) -> bytes:
+        if lowers:
+            piece = piece.lower()
         if piece.isascii():
             shown = piece.replace(" ", space)
         else:
             shown = piece.encode().decode("latin-1").translate(letters)
-        return _packed([t.id for t in merge(shown)])
-
-    marks = {"": b""}
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        made: list[bytes | None] = []
-        for chunk in chunks:
-            plain = PLAIN.fullmatch(chunk)
-            if plain:
-                word, mark = plain.groups()
-                if mark not in marks:
-                    marks[mark] = part(mark)
-                made.append(part(word.lower() if lowers else word) + marks[mark])
-            else:
-                made.append(None)
-        rest = [i for i, ids in enumerate(made) if ids is None]
-        for i, e in zip(rest, tokenizer.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False)):
-            made[i] = _packed(e.ids)
-        return made
+        return b"".join([packed[t.id] for t in merge(shown)])
+
+    def encode(chunk: str) -> bytes:
+        if PLAIN.fullmatch(chunk):
+            return part(chunk)
+        marked = PLAIN_WITH_MARK.fullmatch(chunk)
+        if marked:
+            return part(marked[1]) + part(marked[2])
+        return _packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
 
     split = (lambda text: text.replace("\n", " ").split(" ")) if drops_space else LEADING_SPACE.findall
     return ChunkTable(split, encode)
@@ -124,15 +129,11 @@ class PieceCodec:
         cut = re.compile(f"{MARKER}+[^{MARKER}\n]*|\n[^{MARKER}\n]*")
         self.table = ChunkTable(lambda text: cut.findall(MARKER + text.replace(" ", MARKER)), self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
+    def _encode(self, chunk: str) -> bytes:
         # The library puts a marker before each text: it is the chunk's own, or stands alone before a line break.
-        plain = [c if c[0] == "\n" else c[1:] for c in chunks]
-        found = self.library.encode(plain, num_threads=1)
-        made = [_packed(ids[1:] if c[0] == "\n" else ids) for c, ids in zip(chunks, found)]
-        for i, chunk in enumerate(chunks):
-            if chunk == MARKER:
-                made[i] = _packed([self.library.piece_to_id(MARKER)])
-        return made
+        if chunk == MARKER:
+            return _packed([self.library.piece_to_id(MARKER)])
+        return _packed(self.library.encode(chunk)[1:] if chunk[0] == "\n" else self.library.encode(chunk[1:]))
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self.table.ids(text), "<u4")
