@@ -17,7 +17,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-MOST_CHUNKS = 600_000
+MOST_CHUNKS = 450_000
 # The white space of the tokenizers' patterns; Python's own class holds four characters more.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
