@@ -39,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result (replaced)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     refresh = sub.add_parser("refresh", help="bronze, silver, gold, reports and the optional export")
-    refresh.add_argument("--data", required=True)
+    feed = refresh.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--data", help="folder holding the observation tables")
+    feed.add_argument("--csv", help="headered CSV observation files to read instead")
     refresh.add_argument("--root", required=True, help="folder for the layers and reports")
     refresh.add_argument("--jdbc-url")
     refresh.add_argument("--jdbc-table")
@@ -62,12 +64,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from cropflow.plans.layers import LayerPaths
     from cropflow.plans.pipeline import JdbcTarget, full_layer_refresh
+    from cropflow.schema import OBSERVATION_SCHEMA_DDL
+    from cropflow.sources import csv_scan
 
     target = None
     if args.jdbc_url:
         password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
         target = JdbcTarget(args.jdbc_url, args.jdbc_table or "gold", args.jdbc_user, password)
-    full_layer_refresh(spark, jobs.observations_table(spark, args.data), LayerPaths(args.root), target)
+    raw = csv_scan(spark, args.csv, OBSERVATION_SCHEMA_DDL) if args.csv else jobs.observations_table(spark, args.data)
+    full_layer_refresh(spark, raw, LayerPaths(args.root), target)
     return 0
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, parse_flag
-from cropflow.session import bounded_broadcast
+from cropflow.session import bounded_broadcast, materialize
 
 # Whole days from 00:00 UTC on the observed day after which an arrival is late.
 LATE_AFTER_DAYS = 31
@@ -50,7 +50,7 @@ def resent_observation_audit(raw: DataFrame) -> DataFrame:
         (F.min(h1) == F.max(h1)).alias("__h1"),
         (F.min(h2) == F.max(h2)).alias("__h2"),
     )
-    repeated = per_id.where(F.col("copies") > 1)
+    repeated = materialize(per_id.where(F.col("copies") > 1))
     alike = bounded_broadcast(repeated.where(F.col("__h1") & F.col("__h2")).select(F.col("obs_id").alias("__cid")))
     candidates = raw.join(alike, F.col("obs_id") == F.col("__cid"), "left_semi")
     versions = (

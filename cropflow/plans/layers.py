@@ -39,6 +39,7 @@ from cropflow.schema import (
     FLAG_COLUMNS,
     GOLD_COLUMNS,
     GOLD_SCHEMA_DDL,
+    OBSERVATION_SCHEMA_DDL,
     REQUIRED_SOIL_COLUMNS,
     SILVER_FILL_COLUMNS,
     SILVER_PARTITION_COLUMNS,
@@ -46,6 +47,7 @@ from cropflow.schema import (
     WEATHER_VOCABULARY,
 )
 from cropflow.sources import (
+    csv_scan,
     csv_dir_scan,
     csv_sink,
     csv_sink_compact,
@@ -188,6 +190,12 @@ def bronze_layer(spark: SparkSession, raw: DataFrame, paths: LayerPaths, num_fil
     return {"row_count": profile["row_count"], "column_count": profile["column_count"]}
 
 
+def csv_bronze_layer(spark: SparkSession, feed_path: str, paths: LayerPaths) -> DataFrame:
+    """Land a feed of headered CSV files as the bronze layer and return the landed rows."""
+    bronze_layer(spark, csv_scan(spark, feed_path, OBSERVATION_SCHEMA_DDL), paths)
+    return parquet_scan(spark, paths.bronze_parquet)
+
+
 def silver_layer(spark: SparkSession, paths: LayerPaths) -> tuple[dict, StructType]:
     """Transform bronze into silver and store it partitioned by Crop, then Region.
 
@@ -339,6 +347,14 @@ gold AS (
 # Raw rows as landed in bronze.
 BRONZE_ROWS_SQL = "SELECT * FROM crop_observations"
 
+# The same rows read from a CSV feed, where empty text and NULL look alike.
+CSV_BRONZE_ROWS_SQL = """
+SELECT * REPLACE (nullif(source_file, '') AS source_file, nullif(Region, '') AS Region, nullif(Crop, '') AS Crop,
+  nullif(Soil_Type, '') AS Soil_Type, nullif(Irrigation_Used, '') AS Irrigation_Used,
+  nullif(Weather_Condition, '') AS Weather_Condition, nullif(notes, '') AS notes)
+FROM crop_observations
+"""
+
 # Silver rows: filled, normalised and enriched.
 SILVER_ROWS_SQL = SILVER_GOLD_ROWS_CTE + "SELECT * FROM silver"
 

@@ -235,27 +235,15 @@ def climate_stress_summary_by_region(gold: DataFrame) -> DataFrame:
 def yield_by_season_year(silver: DataFrame) -> DataFrame:
     """Per (Crop, season_year): rows, mean yield and change from the previous season.
 
-    The previous season comes from a self-join of the small aggregate on
-    ``season_year - 1``, so a missing season gives NULL rather than the
-    season before it.
+    A missing season gives NULL rather than the season before it.
     """
-    agg = silver.groupBy("Crop", "season_year").agg(
+    by_season = Window.partitionBy("Crop").orderBy("season_year")
+    follows = F.lag("season_year").over(by_season) == F.col("season_year") - 1
+    seasons = silver.groupBy("Crop", "season_year").agg(
         F.count(F.lit(1)).alias("obs_count"), _mean_yield().alias("avg_yield")
     )
-    prev = agg.select(
-        F.col("Crop").alias("__crop"), (F.col("season_year") + 1).alias("__next"), F.col("avg_yield").alias("prev_avg_yield")
-    )
-    joined = agg.join(
-        prev, F.col("Crop").eqNullSafe(F.col("__crop")) & (F.col("season_year") == F.col("__next")), "left"
-    )
-    return joined.select(
-        "Crop",
-        "season_year",
-        "obs_count",
-        "avg_yield",
-        "prev_avg_yield",
-        (F.col("avg_yield") - F.col("prev_avg_yield")).alias("yield_change"),
-    )
+    compared = seasons.withColumn("prev_avg_yield", F.when(follows, F.lag("avg_yield").over(by_season)))
+    return compared.withColumn("yield_change", F.col("avg_yield") - F.col("prev_avg_yield"))
 
 
 def yield_by_field(silver: DataFrame) -> DataFrame:

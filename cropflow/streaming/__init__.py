@@ -7,7 +7,9 @@ from cropflow.streaming.jobs import (
     on_time,
     read_batches,
     read_daily_observations,
+    read_final_daily_observations,
     read_late_counts,
+    read_latest_batch,
     running_yield_by_support,
     upload_stream,
 )
@@ -19,7 +21,9 @@ __all__ = [
     "on_time",
     "read_batches",
     "read_daily_observations",
+    "read_final_daily_observations",
     "read_late_counts",
+    "read_latest_batch",
     "running_yield_by_support",
     "upload_stream",
 ]

@@ -14,7 +14,7 @@ continuously instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,8 +25,11 @@ from cropflow.sources import parse_upload_lines, upload_headers
 
 # Whole days after 00:00 UTC of the observed day within which a row is on time.
 ON_TIME_DAYS = 31
-SECONDS_PER_DAY = 86_400
-MICROS_PER_DAY = 1_000_000 * SECONDS_PER_DAY
+MICROS_PER_DAY = 1_000_000 * 86_400
+DAILY_PARTS_DDL = (
+    "observed_on date, Region string, on_time boolean, rows bigint, yield_rows bigint, yield_sum double, "
+    "last_received timestamp, batch_id int"
+)
 
 
 def _source(spark: SparkSession, path: str, schema, fmt: str, max_files: int | None) -> DataFrame:
@@ -115,10 +118,10 @@ def running_yield_by_support(
     """Keep mean yield per support level up to date as observations arrive.
 
     Nothing is filled, since later rows would change any mean. Support levels
-    are at most four groups (0, 1, 2 and NULL), so the whole result is
-    re-emitted in complete mode and the table is replaced each batch; the
-    running sums live in the checkpointed state store, so a restart resumes
-    without counting a row twice.
+    are at most four groups (0, 1, 2 and NULL), so every batch writes the whole
+    table as a new version beside the earlier ones; ``read_latest_batch`` gives
+    the newest. The running sums live in the checkpointed state store, so a
+    restart resumes without counting a row twice.
     """
     obs = _source(spark, source_dir, OBSERVATION_SCHEMA_DDL, "parquet", max_files_per_trigger)
     level = (parse_flag(col_of("Fertilizer_Used")) + parse_flag(col_of("Irrigation_Used"))).alias("Support_Level")
@@ -128,78 +131,98 @@ def running_yield_by_support(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        # One file for the four rows at most, so that a version appears whole.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)
 
 
-def on_time(observed_on, received_at):
+def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of a table that a stream writes anew with each batch."""
+    versions = spark.read.parquet(folder)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def _closes_at(observed_on: Column) -> Column:
+    """Last instant, in epoch microseconds, at which a row of this day is on time."""
+    return F.unix_date(observed_on).cast("bigint") * MICROS_PER_DAY + F.lit(ON_TIME_DAYS * MICROS_PER_DAY)
+
+
+def on_time(observed_on: Column, received_at: Column) -> Column:
     """True when ``received_at`` is at most 31 days after 00:00 UTC on the observed day."""
-    day_start = F.unix_date(observed_on).cast("bigint") * MICROS_PER_DAY
-    return F.unix_micros(received_at) <= day_start + F.lit(ON_TIME_DAYS * MICROS_PER_DAY)
+    return F.unix_micros(received_at) <= _closes_at(observed_on)
 
 
 def daily_observations_by_region(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    late_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Per observed day and region, counts and mean yield of on-time arrivals.
 
-    A row is late when it arrives after 00:00 UTC on observed day + 31 days;
-    late rows are left out of the aggregate and counted per region in a side
-    table. The event time is the observed day, with a 31-day watermark: once
-    the stream has seen observations 31 days past a day, no on-time row can
-    still arrive for it, Spark evicts its state, and its last emitted row is
-    final. Each batch's changed groups are written under the batch id; the
-    current table is the latest version of every group. Returns the main
-    query and the late-row side query.
+    A row is late when it arrives after 00:00 UTC on observed day + 31 days.
+    Every batch stores its own counts and sums under ``parts``, late rows apart
+    from the others; they add up to the current table and the late counts.
+
+    Arrival time alone closes a day: once a row has arrived after the day's
+    last on-time instant, the batch writes the day's rows to ``final``, once.
+    Rows dated in the future therefore close nothing. Files have to
+    land in arrival order; an on-time row that lands after its day was closed
+    still counts in the current table. Rows without either time are left out.
     """
     obs = _source(spark, source_dir, OBSERVATION_SCHEMA_DDL, "parquet", max_files_per_trigger)
-    timely = on_time(F.col("observed_on"), F.col("received_at"))
-    events = obs.withColumn("__event", F.timestamp_seconds(F.unix_date("observed_on").cast("bigint") * SECONDS_PER_DAY))
-    events = events.withColumn("__on_time", timely).withWatermark("__event", f"{ON_TIME_DAYS} days")
-    y = col_of("Yield_tons_per_hectare")
-    agg = (
-        events.where(F.col("__on_time"))
-        .groupBy("__event", "observed_on", "Region")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count(y).alias("yield_rows"), F.avg(y).alias("avg_yield"))
-    )
-    out = agg.select("observed_on", "Region", "rows", "yield_rows", "avg_yield")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("__batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    main = (
-        out.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint_dir}/daily")
+        y = col_of("Yield_tons_per_hectare")
+        timely = on_time(F.col("observed_on"), F.col("received_at")).alias("on_time")
+        parts = batch.groupBy("observed_on", "Region", timely).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(y).alias("yield_rows"),
+            F.sum(y).alias("yield_sum"),
+            F.max("received_at").alias("last_received"),
+        )
+        parts.write.mode("overwrite").parquet(f"{out_dir}/parts/batch_id={batch_id}")
+        seen = _daily_parts(batch.sparkSession, out_dir).where(F.col("batch_id") <= batch_id)
+        arrival = F.unix_micros("last_received")
+        now, before = seen.agg(F.max(arrival), F.max(F.when(F.col("batch_id") < batch_id, arrival))).first()
+        closed = _closes_at(F.col("observed_on")) < F.lit(now)
+        if before is not None:
+            closed = closed & (_closes_at(F.col("observed_on")) >= F.lit(before))
+        _daily_totals(seen.where(closed)).write.mode("overwrite").parquet(f"{out_dir}/final/batch_id={batch_id}")
+
+    return _start(obs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), trigger)
+
+
+def _daily_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(DAILY_PARTS_DDL).parquet(f"{out_dir}/parts")
+
+
+def _daily_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.where("on_time").groupBy("observed_on", "Region").agg(
+        F.sum("rows").alias("rows"), F.sum("yield_rows").alias("yield_rows"), F.sum("yield_sum").alias("__sum")
     )
-    late = obs.where(~timely).select("Region")
+    mean = F.when(F.col("yield_rows") > 0, F.col("__sum") / F.col("yield_rows"))
+    return totals.select("observed_on", "Region", "rows", "yield_rows", mean.alias("avg_yield"))
 
-    def late_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("Region").agg(F.count(F.lit(1)).alias("late_rows"))
-        counts.write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
 
-    side = late.writeStream.foreachBatch(late_batch).option("checkpointLocation", f"{checkpoint_dir}/late")
-    return _start(main, trigger), _start(side, trigger)
+def read_daily_observations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current daily table: every day and region with an on-time row so far."""
+    return _daily_totals(_daily_parts(spark, out_dir))
 
 
-def read_daily_observations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current daily table: the latest emitted version of every (day, region)."""
-    changes = spark.read.parquet(out_dir)
-    latest = changes.groupBy("observed_on", "Region").agg(
-        F.max_by(F.struct("rows", "yield_rows", "avg_yield"), F.col("__batch")).alias("v")
-    )
-    return latest.select("observed_on", "Region", "v.rows", "v.yield_rows", "v.avg_yield")
+def read_final_daily_observations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The days that no on-time row can reach any more."""
+    return read_batches(spark, f"{out_dir}/final")
 
 
-def read_late_counts(spark: SparkSession, late_dir: str) -> DataFrame:
-    """Late rows per region, summed over all batches."""
-    return spark.read.parquet(late_dir).groupBy("Region").agg(F.sum("late_rows").alias("late_rows"))
+def read_late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Late rows per region over all batches."""
+    return _daily_parts(spark, out_dir).where("not on_time").groupBy("Region").agg(F.sum("rows").alias("late_rows"))
 
 
 # ------------------------------------------------- the same results in DuckDB SQL

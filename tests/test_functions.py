@@ -67,3 +67,5 @@ def test_command_line_refresh_writes_every_layer(spark, sf0001, scratch_dir):
                 "reports/yield_by_support", "reports/yield_vs_rainfall", "reports/yield_vs_climate_stress"):
         assert os.path.isdir(os.path.join(root, sub)), sub
     assert spark.read.parquet(f"{root}/gold/parquet").count() == spark.read.parquet(f"{sf0001}/crop_observations.parquet").count()
+    assert main(["refresh", "--csv", f"{root}/bronze/csv", "--root", f"{scratch_dir}/again"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/again/gold/parquet").count() == spark.read.parquet(f"{root}/gold/parquet").count()

@@ -7,7 +7,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cropflow.plans.layers import LayerPaths, gold_curate, read_gold_csv, read_silver, silver_transform, store_silver
+from cropflow.operators import MissingColumnsError
+from cropflow.plans.layers import (
+    LayerPaths,
+    csv_bronze_layer,
+    gold_curate,
+    read_gold_csv,
+    read_silver,
+    silver_transform,
+    store_silver,
+)
 from cropflow.sources import csv_dir_scan, parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
 from tests.edge import EDGE_ROWS, EDGE_SCHEMA, edge_frame
 
@@ -62,6 +71,40 @@ def test_csv_scan_of_folder_without_csv_names_it(spark, scratch_dir):
         csv_dir_scan(spark, os.path.join(scratch_dir, "p"))
 
 
+# Made-up feed: columns out of order, one of them unknown, and text with quotes, commas, spaces and a line break.
+CSV_FEED = """K,P,N,Soil_Fertility_Index,obs_id,received_at,Region,notes,extra
+3,2,1,NaN,7,2021-03-01T08:00:00.000001Z," 01, ""a\\b""
+c ",,01
+,,,-1.0,8,,"",x,
+"""
+
+
+def _feed(scratch_dir, text):
+    folder = os.path.join(scratch_dir, "feed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    return folder
+
+
+def test_csv_feed_lands_exact_values(spark, scratch_dir):
+    paths = LayerPaths(os.path.join(scratch_dir, "layers"))
+    rows = {r["obs_id"]: r for r in csv_bronze_layer(spark, _feed(scratch_dir, CSV_FEED), paths).collect()}
+    assert rows[7]["Region"] == ' 01, "a\\b"\nc ' and rows[7]["extra"] == "01" and rows[7]["K"] == 3
+    assert rows[7]["received_at"].microsecond == 1 and str(rows[7]["Soil_Fertility_Index"]) == "nan"
+    assert (rows[8]["K"], rows[8]["Region"], rows[8]["notes"], rows[8]["extra"]) == (None, None, "x", None)
+
+
+def test_csv_feed_errors_come_before_any_write(spark, scratch_dir):
+    paths = LayerPaths(os.path.join(scratch_dir, "layers"))
+    with pytest.raises(FileNotFoundError, match="no-such-feed"):
+        csv_bronze_layer(spark, os.path.join(scratch_dir, "no-such-feed"), paths)
+    with pytest.raises(MissingColumnsError) as err:
+        csv_bronze_layer(spark, _feed(scratch_dir, "obs_id,n,P\n1,2,3\n"), paths)
+    assert err.value.missing == ["N", "K", "Soil_Fertility_Index"]
+    assert not os.path.exists(os.path.join(scratch_dir, "layers"))
+
+
 # Made-up uploaded files for the parser: a CRLF file with a quoted comma,
 # a reordered header lacking K, a text note and a re-upload.
 UPLOAD_LINES = [

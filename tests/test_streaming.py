@@ -68,17 +68,25 @@ def test_running_support_report_counts_each_row_once(spark, scratch_dir):
     for k, rows in enumerate(ARRIVALS):
         _land(spark, landing, k, rows)
         streaming.running_yield_by_support(spark, landing, out, ckpt).awaitTermination()
-    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    got = [tuple(r) for r in streaming.read_latest_batch(spark, out).collect()]
     # levels: ids 1,1,2,4 -> 2 (id 2 has no yield); id 3 -> NULL; id 5 -> 0
     assert_same_rows(got, [(2, 4, 3, 5.0), (None, 1, 1, 5.0), (0, 1, 1, 5.0)])
 
 
-def test_daily_report_drops_late_rows_and_keeps_final_state(spark, scratch_dir):
-    landing, out, late, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "late", "ckpt"))
-    for k, rows in enumerate(ARRIVALS):
+def _daily(spark, scratch_dir, arrivals):
+    """Run the daily report after each arrival; returns its output folder and what each run closed."""
+    landing, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ckpt"))
+    closed = []
+    for k, rows in enumerate(arrivals):
         _land(spark, landing, k, rows)
-        for q in streaming.daily_observations_by_region(spark, landing, out, late, ckpt):
-            q.awaitTermination()
+        streaming.daily_observations_by_region(spark, landing, out, ckpt).awaitTermination()
+        final = [tuple(r) for r in streaming.read_final_daily_observations(spark, out).collect()]
+        closed.append(sorted(r[0] for r in final))
+    return out, closed
+
+
+def test_daily_report_drops_late_rows_and_keeps_final_state(spark, scratch_dir):
+    out, closed = _daily(spark, scratch_dir, ARRIVALS)
     got = [tuple(r) for r in streaming.read_daily_observations(spark, out).collect()]
     expected = [
         (D, "North", 2, 2, 5.0),
@@ -87,7 +95,24 @@ def test_daily_report_drops_late_rows_and_keeps_final_state(spark, scratch_dir):
         (D + dt.timedelta(days=45), "North", 1, 1, 5.0),
     ]
     assert_same_rows(got, expected)
-    assert [tuple(r) for r in streaming.read_late_counts(spark, late).collect()] == [("North", 1)]
+    assert [tuple(r) for r in streaming.read_late_counts(spark, out).collect()] == [("North", 1)]
+    # The last arrival is 46 days after the first day: both early days are closed, each group once.
+    assert closed == [[], [], [D, D, D + dt.timedelta(days=1)]]
+
+
+def test_future_dated_row_closes_no_day(spark, scratch_dir):
+    far = dt.date(2099, 1, 1)
+    last_instant = dt.datetime(2021, 4, 1)
+    arrivals = [
+        [_obs(1, D, T), _obs(2, far, T)],
+        [_obs(3, D, last_instant)],
+        [_obs(4, D, last_instant + dt.timedelta(microseconds=1))],
+    ]
+    out, closed = _daily(spark, scratch_dir, arrivals)
+    got = [tuple(r) for r in streaming.read_daily_observations(spark, out).collect()]
+    assert_same_rows(got, [(D, "North", 2, 2, 5.0), (far, "North", 1, 1, 5.0)])
+    assert [tuple(r) for r in streaming.read_late_counts(spark, out).collect()] == [("North", 1)]
+    assert closed == [[], [], [D]]
 
 
 def test_upload_stream_matches_batch_parser(spark, scratch_dir):
