@@ -28,6 +28,8 @@ LEADING_SPACE = re.compile(
 )
 PLAIN = re.compile(f" ?[{LETTERS}]+")
 PLAIN_WITH_MARK = re.compile(f"([{LETTERS}]+)([.,;:!?]{{1,3}})")
+# Signs but for the apostrophe, which can start an ending such as 's.
+PLAIN_WITH_SIGNS = re.compile(f"( ?[{LETTERS}]+)([!-&(-/:-@\\[-`{{-~]+)")
 MARKER = "\u2581"
 
 
@@ -104,13 +106,15 @@ def tokenizer_chunks(path: str) -> ChunkTable:
     def encode(chunk: str) -> bytes:
         if PLAIN.fullmatch(chunk):
             return part(chunk)
-        marked = PLAIN_WITH_MARK.fullmatch(chunk)
+        marked = with_end.fullmatch(chunk)
         if marked:
-            return part(marked[1]) + part(marked[2])
+            return table.known[marked[1]] + part(marked[2])
         return _packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
 
+    with_end = PLAIN_WITH_MARK if drops_space else PLAIN_WITH_SIGNS
     split = (lambda text: text.replace("\n", " ").split(" ")) if drops_space else LEADING_SPACE.findall
-    return ChunkTable(split, encode)
+    table = ChunkTable(split, encode)
+    return table
 
 
 class PieceCodec:
