@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cropflow.llm import range_coder
 from cropflow.llm.chunks import tokenizer_chunks
+from cropflow.session import bounded_broadcast
 
 RUN_TOKENS = 2_000_000  # a run ends with the document that reaches this many
 FILE_COLUMNS = "part int, run int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, tokens binary"
@@ -63,17 +64,15 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             ids, ends = range_coder.decode(row["tokens"]).tobytes(), np.cumsum(row["lengths"])
-            begins, n = ends - row["lengths"], len(ends)
+            begins = ends - row["lengths"]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([row["part"]] * n, pa.int32()),
-                    pa.array([row["run"]] * n, pa.int32()),
                     pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(begins),
+                    pa.array(row["start"] + begins),
                     pa.array(row["lengths"], pa.int64()),
                     pa.array([ids[4 * a : 4 * b] for a, b in zip(begins, ends)], pa.binary()),
                 ],
-                names=["part", "run", "doc_id", "begin", "n_tokens", "ids"],
+                names=["doc_id", "start", "n_tokens", "ids"],
             )
 
 
@@ -88,8 +87,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before_part = parts.select("part", F.coalesce(F.sum("n").over(earlier.orderBy("part")), F.lit(0)).alias("__part"))
     in_part = F.coalesce(F.sum("n_tokens").over(earlier.partitionBy("part").orderBy("run")), F.lit(0))
     starts = files.select("part", "run", in_part.alias("__run")).join(before_part, "part")
-    docs = files.select("part", "run", "doc_ids", "lengths", "tokens").mapInArrow(
-        _decoded, "part int, run int, doc_id bigint, begin bigint, n_tokens bigint, ids binary"
-    )
-    start = F.col("__part") + F.col("__run") + F.col("begin")
-    return docs.join(starts, ["part", "run"]).select("doc_id", start.alias("start"), "n_tokens", "ids")
+    starts = starts.select("part", "run", (F.col("__part") + F.col("__run")).alias("start"))
+    # Each run learns its start while still coded, so that no decoded ids are shuffled.
+    placed = files.select("part", "run", "doc_ids", "lengths", "tokens").join(bounded_broadcast(starts), ["part", "run"])
+    return placed.drop("part", "run").mapInArrow(_decoded, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
