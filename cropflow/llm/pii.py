@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,15 +27,24 @@ DIGIT = re.compile(r"[0-9]")
 
 # Looser patterns that propose spans; each may propose what another kind owns.
 AT_SIGN = re.compile(r"@|\((?:at|AT)\)|\[(?:at|AT)\]")
+ONE_SIDED = re.compile(r"\s(?:@|[(\[]at[)\]])\S|\S(?:@|[(\[]at[)\]])\s", re.I)
 LOCAL_BEFORE = re.compile(r"[\w.%+-]+\s?\Z")
-DOMAIN_AFTER = re.compile(r"\s?[\w-]+(?:\s?(?:\.|\((?:dot|DOT)\)|\[(?:dot|DOT)\])\s?[\w-]+)+")
+DOMAIN_AFTER = re.compile(r"\s?[\w-]+(?:(?:\.|\s\.\s|\s?(?:\((?:dot|DOT)\)|\[(?:dot|DOT)\])\s?)[\w-]+)+")
 NUMBER_CANDIDATES = {
     "ip": re.compile(r"(?<![\w.])[0-9]{1,4}(?:\s?(?:\.|\[\.\]|\((?:dot|DOT)\))\s?[0-9]{1,4}){3}(?![\w])"),
     "card": re.compile(r"(?<!\w)[0-9](?:[ ./-]{0,2}[0-9]){11,20}(?!\w)"),
     "phone": re.compile(r"(?<!\w)(?:\+|\()?[0-9](?:[ ()./-]{0,3}[0-9]){6,15}(?!\w)"),
 }
+# What the number patterns also propose, though its form rules a phone number out.
+DAY, MONTH, YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[89]|20)[0-9]{2}"
+NOT_A_PHONE = re.compile(
+    rf"{YEAR}([./-]){MONTH}\1{DAY}(?: [0-9]{{1,2}})?|(?:{DAY}([./-]){MONTH}\2|{MONTH}([./-]){DAY}\3){YEAR}(?: [0-9]{{1,2}})?"
+    rf"|{YEAR} ?[/-] ?{YEAR}|[0-9]{{1,2}}\.[0-9]+"
+)
+VERSION_BEFORE = re.compile(r"\b(?:v|version|release)[. ]?\Z", re.I)
 LONGEST_LOCAL = 64  # characters before the sign that a mail address may have
 CONTEXT = 24
+VARIANTS_PER_SPAN = 4
 HINTS = {
     "email": re.compile(r"mail|contact|write", re.I),
     "ip": re.compile(r"\bip\b|host|server|addr", re.I),
@@ -119,6 +129,7 @@ def features(text: str, span: Span) -> list[float]:
         float("(" in inside),
         float(bool(re.search(r"[^\W\d_]", inside))),
         len(re.split(r"[.]|dot", inside)[-1].strip(" )]")),
+        float(bool(ONE_SIDED.search(inside))),
         float(before[-1:] in "+=:/\"'#"),
         float(text[end : end + 1] in "=:/\"'%"),
         float(bool(HINTS[kind].search(before))),
@@ -129,32 +140,72 @@ def variants(text: str, span: Span) -> list[tuple[str, Span, int]]:
     """Other ways to write a base span (label 1) and near misses (label 0), as invented training examples."""
     kind, start, end = span
     inside, head, tail = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 2]
+    digits = re.sub(r"[^0-9]", "", inside)
     if kind == "email":
-        made = [(inside.replace("@", " (at) "), 1), (inside.replace("@", "[at]").replace(".", "[dot]"), 1)]
+        same, other = [], ["12 @ 3.50"]
+        for address in (inside, re.sub(r"[0-9]", "", inside)):
+            local, _, domain = address.partition("@")
+            for dots in (domain, ".".join(domain.split(".")[-2:])):
+                same += [f"{local} (at) {dots}", f"{local}(at){dots}", f"{local} @ {dots}"]
+                same += [f"{local}[at]{dots.replace('.', '[dot]')}", f"{local} (at) {dots.replace('.', ' (dot) ')}"]
+                other += [f"{local} @{dots}", f"{local.split('.')[0]} @{dots}"]
     elif kind == "ip":
-        made = [(inside.replace(".", "[.]"), 1), (re.sub(r"^[0-9]+", "999", inside), 0), (inside + ".7", 0)]
+        same = [inside.replace(".", "[.]"), inside.replace(".", " (dot) ")]
+        other = [re.sub(r"^[0-9]+", "999", inside), inside + ".7"]
     elif kind == "card":
-        digits = re.sub(r"[^0-9]", "", inside)
         wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
-        made = [(".".join(re.findall(r"[0-9]{1,4}", digits)), 1), (wrong, 0), (" ".join(re.findall(r"[0-9]{1,4}", wrong)), 0)]
+        same = [".".join(re.findall(r"[0-9]{1,4}", digits))]
+        other = [wrong, " ".join(re.findall(r"[0-9]{1,4}", wrong))]
     else:
         local = re.sub(r"^\+[0-9]+[\x20.-]*", "", inside)
-        digits = re.sub(r"[^0-9]", "", inside)
-        made = [(local, 1), (digits, 0), ("20" + digits[-2:] + "-01-" + digits[:2], 0), (f"{digits[:4]}/{digits[4:]}", 0)]
-    return [(head + s + tail, (kind, len(head), len(head) + len(s)), label) for s, label in made]
+        groups = re.findall(r"[0-9]+", local)
+        same = [local, *(sign.join(groups) for sign in "- ./"), f"{groups[0]}/{''.join(groups[1:])}"]
+        day = f"1{digits[-3]}"
+        year = f"20{digits[-2:]}"
+        other = [f"{year}-01-{day}", f"{year}-01-{day} {day}", f"{day}/12/{year}", f"{day}.11.{year}", f"1999-{year}"]
+        other += [f"3.{digits}", f"{day} {digits[-3:]} 000", f"978-{digits[-1]}-{digits[-3:-1]}-{digits[-6:]}-{digits[-2]}"]
+    made = [(head, s, 1) for s in same] + [(head, s, 0) for s in other]
+    if kind == "phone":  # digits alone are a phone number only where the words before them say so
+        for bare in ("".join(groups), digits):
+            made += [("phone ", bare, 1), ("order ", bare, 0)]
+    return [(h + s + tail, (kind, len(h), len(h) + len(s)), label) for h, s, label in made]
+
+
+def something_else(text: str, span: Span, base: list[Span]) -> bool:
+    """Whether a candidate cannot be what its kind says, by its form or as part of another kind's base span."""
+    kind, start, end = span
+    inside = text[start:end]
+    digits = re.sub(r"[^0-9]", "", inside)
+    if any(k != kind and s <= start and end <= e for k, s, e in base):
+        return True
+    if kind == "email":
+        return not re.search(r"[^\W\d_]{2}\Z", inside.rstrip(" )]"))
+    if kind == "ip":
+        return any(int(n) > 255 for n in re.findall(r"[0-9]+", inside))
+    if kind == "card":
+        return not 13 <= len(digits) <= 19 or not luhn(digits)
+    before = text[max(0, start - CONTEXT) : start]
+    return len(digits) > 15 or bool(NOT_A_PHONE.fullmatch(inside) or VERSION_BEFORE.search(before))
 
 
 def training_examples(text: str) -> list[tuple[str, list[float], int]]:
-    """(kind, features, label) of the candidates in a text and of the variants of its base spans."""
+    """(kind, features, label) of the candidates whose label is certain, and of the variants of the base spans.
+
+    A well-formed candidate that no base pattern matches may be personal data
+    in another spelling, so it is no example of either label. Base spans take
+    turns with their variants, which keeps the table small.
+    """
     base = base_spans(text)
     known = set(base)
     rows = []
     for span in candidate_spans(text):
         overlaps = any(k == span[0] and s < span[2] and span[1] < e for k, s, e in base)
-        if span in known or not overlaps:
+        if span in known or (not overlaps and something_else(text, span, base)):
             rows.append((span[0], features(text, span), int(span in known)))
     for span in base:
-        for made, at, label in variants(text, span):
+        made_up = variants(text, span)
+        turn = crc32(text[span[1] : span[2]].encode()) % len(made_up)
+        for made, at, label in (made_up * 2)[turn : turn + VARIANTS_PER_SPAN]:
             if at in candidate_spans(made):
                 rows.append((span[0], features(made, at), label))
     return rows
@@ -210,7 +261,7 @@ def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> floa
 def fit_personal_data_model(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_texts: int = 20_000, precision: float = 0.98
 ) -> PersonalDataModel:
-    """Train on about ``most_texts`` texts that hold a digit or an at sign; thresholds use a third kept aside."""
+    """Train on about ``most_texts`` texts that may hold a candidate; thresholds use a third of them, kept aside."""
 
     def start():
         def examples(texts):
@@ -232,7 +283,7 @@ def fit_personal_data_model(
         return PersonalDataModel(BoostedTrees(), dict.fromkeys(KINDS, 2.0))
     x = np.array([v for r in rows for v in r["values"]], float).reshape(len(kinds), -1)
     y = np.array([v for r in rows for v in r["labels"]], float)
-    aside = np.arange(len(y)) % 3 == 2
+    aside = np.repeat(np.arange(len(rows)), [len(r["kinds"]) for r in rows]) % 3 == 2
     trees = BoostedTrees().fit(x[~aside], y[~aside])
     scores = trees.score(x[aside])
     return PersonalDataModel(

@@ -91,6 +91,17 @@ def test_personal_data_model_keeps_base_spans_and_clean_texts(spark):
     assert out[5] == "write to [EMAIL] or call [PHONE] from [IP] now"
 
 
+def test_other_spellings_are_found_however_common_they_are(spark):
+    # Invented contact data; most of it is spelled as no base pattern has it.
+    rows = [(i, f"write to user{i}@mail.example.com or ring +1 (212) 555-{1000 + i} today") for i in range(300)]
+    rows += [(1000 + i, f"ask ann{i} (at) host (dot) com or ring (313) 555-{1000 + i} by 2024-03-{10 + i % 20}") for i in range(900)]
+    model = pii.fit_personal_data_model(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert model.redacted(rows[700][1]) == "ask [EMAIL] or ring [PHONE] by 2024-03-10"
+    assert model.redacted("mail bob (at) host.org. The rest") == "mail [EMAIL]. The rest"
+    for text in ("order 31355512345 of 31.01.2024", "see @ann.lee at 3.1415926", "we met (at) noon. Then 12 500 000"):
+        assert model.redacted(text) == text
+
+
 def invented_texts(n, seed=5):
     """Two invented languages with letters of their own, and an invented insult in every fifth text."""
     random = np.random.default_rng(seed)
