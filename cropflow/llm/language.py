@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropflow.llm.tables import bounded_sample, with_text_columns
+from cropflow.llm.tables import hash_share, text_slices, with_text_columns
 from cropflow.llm.words import WordTable, letter_words
 
 ORDER = 4
 UNDETERMINED = "und"
+WORDS_AT_ONCE = 200_000  # distinct words that a task counts before it passes them on
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,46 +148,56 @@ def build_model(languages: tuple[str, ...], grams: list[tuple[np.ndarray, np.nda
     return LanguageModel(languages, tuple(levels), unseen)
 
 
+def _gram_counts(lang: str, words: Counter[str]) -> pa.RecordBatch:
+    keys, sizes = word_grams(list(words))
+    times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes)
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    columns = [pa.array([lang] * len(first)), pa.array(keys[first].view(np.int64)), pa.array(np.add.reduceat(times, first))]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
+
+
 def _count_grams(text_col: str, lang_col: str):
+    """Counts each task's words first, as most of them repeat; many distinct words are passed on in parts."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, Counter[str]] = defaultdict(Counter)
         for batch in batches:
-            langs, texts = batch.column(lang_col).to_pylist(), batch.column(text_col).to_pylist()
-            for lang in set(langs):
-                words = [w for own, t in zip(langs, texts) if own == lang for w in letter_words(t)]
-                if words:
-                    keys, counts = np.unique(word_grams(words)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(keys)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                        names=["lang", "gram", "n"],
-                    )
+            for part, texts in text_slices(batch, text_col):
+                for lang, text in zip(part.column(lang_col).to_pylist(), texts):
+                    held[lang].update(letter_words(text))
+                if sum(map(len, held.values())) > WORDS_AT_ONCE:
+                    yield from (_gram_counts(lang, words) for lang, words in held.items() if words)
+                    held.clear()
+        yield from (_gram_counts(lang, words) for lang, words in held.items() if words)
 
     return run
 
 
 def fit_language_model(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_texts: int = 20_000
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_aside: int = 1_000
 ) -> LanguageModel:
-    """Learn from about ``most_texts`` rows whose language is known.
+    """Learn from all rows whose language is known, however rare it is.
 
-    A twentieth of them calibrates the certainty of predictions and, per
-    language, the cross-entropy above which a text is rejected. If no row has
-    both a language and a letter, the model knows none and calls every text ``und``.
+    A twentieth of them, up to about ``most_aside`` of each language, is kept
+    aside. It calibrates the certainty of predictions and, per language, the
+    cross-entropy above which a text is rejected. If no row has both a language
+    and a letter, the model knows none and calls every text ``und``.
     """
-    known = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(known.select(id_col, text_col, lang_col), F.col(id_col), most_texts)
-    aside = F.pmod(F.xxhash64(id_col, F.lit("aside")), F.lit(20)) == 0
-    counted = sample.where(~aside).mapInArrow(_count_grams(text_col, lang_col), "lang string, gram bigint, n bigint")
+    known = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col, lang_col)
+    kept_aside = F.coalesce(F.pmod(F.xxhash64(id_col, F.lit("aside")), F.lit(20)) == 0, F.lit(False))
+    counted = known.where(~kept_aside).mapInArrow(_count_grams(text_col, lang_col), "lang string, gram bigint, n bigint")
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    names = np.array(grams["lang"].to_pylist(), dtype=object)
-    if not len(names):
+    if not grams.num_rows:
         return LanguageModel((), (), 0.0)
-    keys, counts = grams["gram"].to_numpy().view(np.uint64), grams["n"].to_numpy()
-    languages = tuple(sorted(set(names)))
+    languages = tuple(sorted(pc.unique(grams["lang"]).to_pylist()))
     tables = []
     for lang in languages:
-        own = np.flatnonzero(names == lang)
-        own = own[np.argsort(keys[own])]
-        tables.append((keys[own], counts[own]))
+        own = grams.filter(pc.equal(grams["lang"], lang))
+        keys, counts = own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()
+        order = np.argsort(keys)
+        tables.append((keys[order], counts[order]))
     model = build_model(languages, tables)
 
     def start():
@@ -196,15 +209,23 @@ def fit_language_model(
 
         return costs
 
-    scored = with_text_columns(sample.where(aside), text_col, start, "cost array<double>, chars double", [lang_col])
-    rows = scored.where("chars > 0").where(F.col(lang_col).isin(*languages)).collect()
+    held = known.where(kept_aside).where(F.col(lang_col).isin(*languages))
+    shares = {r[0]: min(1.0, most_aside / r[1]) for r in held.groupBy(lang_col).count().collect()}
+    share = F.lit(1.0)
+    if min(shares.values(), default=1.0) < 1:
+        share = F.create_map(*(F.lit(v) for pair in shares.items() for v in pair))[F.col(lang_col)]
+    sample = held.where(hash_share(F.col(id_col)) < share)
+    scored = with_text_columns(sample, text_col, start, "cost array<double>, chars double", [lang_col])
+    rows = scored.where("chars > 0").collect()
     if not rows:
         return model
     cost, chars = np.array([r["cost"] for r in rows]), np.array([r["chars"] for r in rows])
     truth = np.array([languages.index(r[lang_col]) for r in rows])
+    weights = np.array([1 / shares[r[lang_col]] for r in rows])
 
     def loss(spread: float) -> float:
-        return -np.log(_posterior(cost, chars, spread)[np.arange(len(truth)), truth] + 1e-12).mean()
+        right = _posterior(cost, chars, spread)[np.arange(len(truth)), truth]
+        return -np.average(np.log(right + 1e-12), weights=weights)
 
     spread = min((0.1, 0.2, 0.5, 1.0, 2.0, 5.0), key=loss)
     bounds = []

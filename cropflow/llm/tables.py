@@ -21,7 +21,7 @@ SLICE_BYTES = 2_000_000
 TextFunction = Callable[[list[str | None]], dict[str, object]]
 
 
-def _slices(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+def text_slices(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Consecutive runs of rows with about SLICE_BYTES of text each; a longer text is a run of its own."""
     sizes = pc.binary_length(batch.column(text_col)).fill_null(0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -63,7 +63,7 @@ def with_text_columns(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part, texts in _slices(batch, text_col):
+            for part, texts in text_slices(batch, text_col):
                 made = compute(texts)
                 columns = [part.column(c) for c in kept]
                 columns += [_column(made[f.name], f.type) for f in arrow]

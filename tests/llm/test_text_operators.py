@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,6 +131,33 @@ def test_language_and_toxicity_on_texts_not_learned_from(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+def test_rare_language_is_learned_from_all_its_texts(spark):
+    # Invented languages: 400,000 short texts of one, and six of another.
+    syllable = "element_at(array('ba', 'ku', 'lo', 'mi'), int(pmod(hash(id, i), 4)) + 1)"
+    word = f"concat_ws('', transform(sequence(0, 3), i -> {syllable})) text"
+    common = spark.range(400_000).selectExpr("id doc_id", word, "'aa' lang")
+    rare = spark.createDataFrame([(500_000 + i, "sherin wothe rinsha", "bb") for i in range(6)], common.schema)
+    model = language.fit_language_model(common.union(rare))
+    assert model.languages == ("aa", "bb")
+    fresh = spark.createDataFrame([(1, "rinwo shathe"), (2, "kumi baku")], "doc_id int, text string")
+    assert {r["doc_id"]: r["language"] for r in language.with_language(fresh, model).collect()} == {1: "bb", 2: "aa"}
+
+
+@pytest.mark.parametrize("most", [200_000, 1])
+def test_window_counts_match_their_definition(monkeypatch, most):
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", most)
+    _, texts, langs, _ = zip(*invented_texts(60))
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": langs})
+    found = Counter()
+    for part in language._count_grams("text", "lang")(batch.slice(i, 20) for i in (0, 20, 40)):
+        for lang, gram, n in zip(*(c.to_pylist() for c in part.columns)):
+            found[lang, gram] += n
+    expected = Counter()
+    for text, lang in zip(texts, langs):
+        expected.update((lang, k) for k in language.word_grams(text.split())[0].view(np.int64).tolist())
+    assert found == expected
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     keys, _ = language.word_grams(["abba", "baba", "abc"])
     model = language.build_model(("x",), [np.unique(keys, return_counts=True)])
