@@ -154,8 +154,12 @@ def pack_documents(
     """The pieces of all documents with their ids and their place in a sequence.
 
     Rows with equal ``sequence_id``, ordered by ``offset``, make up a training
-    sequence without gaps. Ids of documents should be distinct.
+    sequence without gaps. Ids of documents may repeat or be null, because each
+    stored piece has a key of its own.
     """
-    pieces = stored(token_pieces(df, tokenizer_path, end_id, capacity, id_col, text_col), "token_pieces")
+    cut = token_pieces(df, tokenizer_path, end_id, capacity, id_col, text_col)
+    pieces = stored(cut.withColumn("__key", F.monotonically_increasing_id()), "token_pieces")
     packed = pack_pieces(pieces.drop("ids"), capacity, id_col)
-    return packed.join(pieces.select(id_col, "piece", "ids"), [id_col, "piece"])
+    return packed.join(pieces.select("__key", "ids"), "__key").select(
+        id_col, "piece", "start", "length", "sequence_id", "offset", "ids"
+    )

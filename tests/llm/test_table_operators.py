@@ -83,6 +83,15 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.pack_pieces(df.limit(0), 100, "doc_id").count() == 0
 
 
+def test_packed_documents_may_lack_or_share_ids(spark, monkeypatch):
+    # Invented pieces of two documents without an id and two with the same one.
+    rows = [(i, 0, 0, n, bytes([n]) * 4 * n) for i, n in ((None, 3), (None, 5), (7, 2), (7, 6), (8, 4))]
+    pieces = spark.createDataFrame(rows, "doc_id int, piece int, start bigint, length bigint, ids binary")
+    monkeypatch.setattr(packing, "token_pieces", lambda *_: pieces)
+    packed = packing.pack_documents(pieces, "unused", capacity=10).collect()
+    assert sorted((str(r["doc_id"]), r["length"], bytes(r["ids"])) for r in packed) == sorted((str(r[0]), r[3], r[4]) for r in rows)
+
+
 def test_shards_are_even_numbered_and_stable(spark):
     df = spark.range(4000).withColumn("shard", F.lit("clash")).unionByName(
         spark.createDataFrame([(None, "x"), (5, "x")], "id bigint, shard string")
