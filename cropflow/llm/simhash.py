@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.llm.components import connected_components
-from cropflow.llm.tables import with_text_columns
+from cropflow.llm.tables import stored, with_text_columns
 from cropflow.session import materialize
 
 BITS = 64
@@ -182,7 +182,15 @@ def near_copy_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 3) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; rows with a null id stay."""
-    groups = near_copy_groups(df, id_col, text_col, words, radius)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return df.join(copies, id_col, "left_anti").select(df.columns)
+    """Of each group of near copies, one document with the smallest id; rows with a null id stay.
+
+    If ids repeat, the rows are stored with keys in the order of their ids, so
+    that a repeated row is a copy like any other and different texts both stay.
+    """
+    rows, key, known = df, id_col, F.col(id_col).isNotNull()
+    if df.where(known).groupBy(id_col).agg(F.count("*").alias("__times")).where("__times > 1").head(1):
+        key = "__key"
+        rows = stored(df.orderBy(id_col).withColumn(key, F.when(known, F.monotonically_increasing_id())), "keyed_documents")
+    groups = near_copy_groups(rows, key, text_col, words, radius)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return rows.join(copies, key, "left_anti").select(df.columns)

@@ -138,6 +138,14 @@ def test_near_copies_of_odd_documents(spark):
     assert {r["doc_id"] for r in simhash.drop_near_copies(df).collect()} == {1, 4, 6, 7, None}
 
 
+def test_one_copy_of_repeated_rows_stays(spark):
+    # Invented rows with repeated ids.
+    text = " ".join(f"w{i % 83}x{i % 7}" for i in range(500))
+    rows = [(2, text), (1, text), (1, text), (6, "alone here"), (6, "other words of its own"), (None, text), (None, text)]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[2:], key=str)
+
+
 def test_neighbours_against_brute_force(spark):
     random = np.random.default_rng(8)
     vectors = random.normal(size=(900, 24))
