@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropflow.llm import (
+    byte_pairs,
+    fill_in_middle,
     language,
     neighbours,
     packing,
     pieces,
     pii,
     quality,
+    ranking,
     sharding,
     simhash,
     token_files,
@@ -161,3 +164,37 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and a digest of the bytes decoded from them."""
+    docs, ranks = documents_table(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken")
+    common = byte_pairs.common_chunks(docs, ranks, "doc_id", "text")
+    encoded = byte_pairs.with_token_ids(docs, ranks, keep=["doc_id"], common=common)
+    return byte_pairs.with_decoded(encoded, ranks).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document is cut for filling in the middle, with digests of the new text and of the one restored from it."""
+    made = fill_in_middle.with_middle_last(documents_table(spark, data_dir), keep=["doc_id"])
+    back = fill_in_middle.restored(F.col("arranged"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("arranged").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return ranking.ranked_search(documents_table(spark, data_dir), items, k=20)
