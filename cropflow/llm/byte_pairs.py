@@ -32,10 +32,10 @@ WORD = regex.compile(
 BETWEEN = 0xFFFF  # stands between words; no token has this id
 BETWEEN_BYTE = b"\xff"  # never occurs in UTF-8
 NO_RANK = 1 << 60
-BUCKETS = 65_521  # Spark searches a map entry by entry, so the rank map is split into many small ones
+BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
 LONG_WORD = 64
-MOST_CHUNKS = 400_000
-COMMON_CHUNKS = 250_000
+MOST_CHUNKS = 700_000
+COMMON_CHUNKS = 400_000
 
 
 @lru_cache(maxsize=2)
@@ -52,17 +52,32 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """Ranks of merged pairs, shifted by 32 bits, as a literal: maps by the remainder of the pair's key."""
+def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
+    """The two ids whose merge gives a token of several bytes: its bytes merged by rank until two parts are left."""
+    parts = [token[i : i + 1] for i in range(len(token))]
+    while len(parts) > 2:
+        joined = [ranks.get(a + b, BETWEEN) for a, b in zip(parts, parts[1:])]
+        at = joined.index(min(joined))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]], ranks[parts[1]]
+
+
+@lru_cache(maxsize=2)
+def rank_text(path: str) -> str:
+    """The rank of every merge by the key of its pair, as JSON: one object for each remainder of the key."""
+    ranks = token_ranks(path)
     buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                key = left << 16 | right
-                buckets[key % BUCKETS][str(key)] = rank << 32
-    text = json.dumps(buckets, separators=(",", ":"))
-    return F.from_json(F.lit(text), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+        if len(token) > 1:
+            left, right = last_merge(token, ranks)
+            key = left << 16 | right
+            buckets[key % BUCKETS][str(key)] = rank
+    return json.dumps(buckets, separators=(",", ":"))
+
+
+def rank_map(path: str) -> Column:
+    """The ranks of a file as a literal: an array of maps from pairs to ranks."""
+    return F.from_json(F.lit(rank_text(path)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
 def merged(ranks: Column, units: Column) -> Column:
@@ -76,7 +91,7 @@ def merged(ranks: Column, units: Column) -> Column:
     def with_rank(left: Column, right: Column) -> Column:
         key = left * _long(1 << 16) + right
         rank = F.try_element_at(F.get(ranks, (key % _long(BUCKETS)).cast("int")), key)
-        return F.coalesce(rank, _long(NO_RANK)) + left
+        return F.coalesce(F.shiftleft(rank, 32), _long(NO_RANK)) + left
 
     pairs = F.arrays_zip(F.slice(units, 1, F.size(units) - 1).alias("left"), F.slice(units, 2, F.size(units)).alias("right"))
     start = F.flatten(F.array(F.transform(pairs, lambda p: with_rank(p["left"], p["right"])), F.array(_long(NO_RANK + BETWEEN))))
@@ -181,7 +196,7 @@ def _joined(kept: list[str], common: list[bytes]):
     return run
 
 
-def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, most_texts: int = 10_000) -> dict[str, bytes]:
+def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, most_texts: int = 40_000) -> dict[str, bytes]:
     """The chunks that many texts share, with their ids, so that not every task has to fold them.
 
     They come from about ``most_texts`` texts and only save time: a chunk that
@@ -203,7 +218,7 @@ def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, mo
     often = sample.mapInArrow(words, "chunk string").groupBy("chunk").count().where("count > 1")
     often = often.orderBy(F.desc("count"), "chunk").limit(COMMON_CHUNKS).select("chunk").repartition("chunk")
     folded = often.mapInArrow(units, "chunk string, units array<bigint>").select(
-        "chunk", merged(rank_map(token_ranks(ranks_path)), F.col("units")).alias("ids")
+        "chunk", merged(rank_map(ranks_path), F.col("units")).alias("ids")
     )
     found = folded.toArrow().combine_chunks()
     if not found.num_rows:
@@ -226,7 +241,7 @@ def with_token_ids(
     fields = [read.schema[c] for c in kept]
     added = T._parse_datatype_string("__numbers binary, __first int, __fresh array<array<bigint>>").fields
     numbered = read.mapInArrow(_numbered(text_col, kept, ranks_path, list(common)), T.StructType([*fields, *added]))
-    folded = F.transform(F.array(rank_map(token_ranks(ranks_path))), lambda r: F.transform("__fresh", lambda u: merged(r, u)))[0]
+    folded = F.transform(F.array(rank_map(ranks_path)), lambda r: F.transform("__fresh", lambda u: merged(r, u)))[0]
     schema = T.StructType([*fields, T.StructField("token_ids", T.BinaryType())])
     return numbered.withColumn("__fresh", folded).mapInArrow(_joined(kept, list(common.values())), schema)
 
