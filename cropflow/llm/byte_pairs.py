@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -34,8 +34,8 @@ BETWEEN_BYTE = b"\xff"  # never occurs in UTF-8
 NO_RANK = 1 << 60
 BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
 LONG_WORD = 64
-MOST_CHUNKS = 700_000
-COMMON_CHUNKS = 400_000
+MOST_CHUNKS = 500_000
+COMMON_CHUNKS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -181,9 +181,14 @@ def _ids_of(chunks: pa.ListArray) -> list[bytes]:
     return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def _joined(kept: list[str], common: list[bytes]):
+def _decoder(ranks_path: str) -> Callable[[bytes], bytes]:
+    pieces = {rank: token for token, rank in token_ranks(ranks_path).items()}
+    return lambda ids: b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def _joined(kept: list[str], ranks_path: str, common: list[bytes], decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = list(common)
+        table, text_of = list(common), _decoder(ranks_path)
         for batch in batches:
             made, fresh, at = [], _ids_of(batch.column("__fresh").flatten()), 0
             counts = batch.column("__fresh").value_lengths().to_pylist()
@@ -191,7 +196,10 @@ def _joined(kept: list[str], common: list[bytes]):
                 table[first:] = fresh[at : at + count]
                 at += count
                 made.append(b"".join(map(table.__getitem__, np.frombuffer(numbers.as_py(), np.uint32).tolist())))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(made, pa.binary())], names=[*kept, "token_ids"])
+            columns = {**{c: batch.column(c) for c in kept}, "token_ids": pa.array(made, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(map(text_of, made), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -227,23 +235,30 @@ def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, mo
 
 
 def with_token_ids(
-    df: DataFrame, ranks_path: str, text_col: str = "text", keep: list[str] | None = None, common: dict[str, bytes] | None = None
+    df: DataFrame,
+    ranks_path: str,
+    text_col: str = "text",
+    keep: list[str] | None = None,
+    common: dict[str, bytes] | None = None,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, little-endian 32-bit numbers, for every whole text; null and empty texts have none.
 
+    With ``decode``, ``decoded`` holds the bytes that these ids stand for.
     ``keep`` names the input columns to return (all by default); one that is
-    named like the new column gives way to it. A word of n bytes takes up to n
+    named like a new column gives way to it. A word of n bytes takes up to n
     steps over its array, so a single word of very many equal signs is slow.
     """
     common = common or {}
-    kept = [c for c in (df.columns if keep is None else keep) if c.lower() != "token_ids"]
+    new = ["token_ids", "decoded"] if decode else ["token_ids"]
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     read = df.select(*dict.fromkeys([*kept, text_col]))
     fields = [read.schema[c] for c in kept]
     added = T._parse_datatype_string("__numbers binary, __first int, __fresh array<array<bigint>>").fields
     numbered = read.mapInArrow(_numbered(text_col, kept, ranks_path, list(common)), T.StructType([*fields, *added]))
     folded = F.transform(F.array(rank_map(ranks_path)), lambda r: F.transform("__fresh", lambda u: merged(r, u)))[0]
-    schema = T.StructType([*fields, T.StructField("token_ids", T.BinaryType())])
-    return numbered.withColumn("__fresh", folded).mapInArrow(_joined(kept, list(common.values())), schema)
+    schema = T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in new)])
+    return numbered.withColumn("__fresh", folded).mapInArrow(_joined(kept, ranks_path, list(common.values()), decode), schema)
 
 
 def with_decoded(df: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -252,12 +267,9 @@ def with_decoded(df: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = {rank: token for token, rank in token_ranks(ranks_path).items()}
+        text_of = _decoder(ranks_path)
         for batch in batches:
-            made = [
-                None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for ids in batch.column(ids_col).to_pylist()
-            ]
+            made = [None if ids is None else text_of(ids) for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(made, pa.binary())], names=schema.names)
 
     return df.select(*dict.fromkeys([*kept, ids_col])).mapInArrow(run, schema)

@@ -170,8 +170,7 @@ def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's byte-pair ids, and a digest of the bytes decoded from them."""
     docs, ranks = documents_table(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken")
     common = byte_pairs.common_chunks(docs, ranks, "doc_id", "text")
-    encoded = byte_pairs.with_token_ids(docs, ranks, keep=["doc_id"], common=common)
-    return byte_pairs.with_decoded(encoded, ranks).select(
+    return byte_pairs.with_token_ids(docs, ranks, keep=["doc_id"], common=common, decode=True).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -22,7 +22,7 @@ def invented_texts(n, longest=60):
     return ["".join(rng.choice(SIGNS) for _ in range(rng.randint(1, longest))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("most, common", [(700_000, False), (5, True)])
+@pytest.mark.parametrize("most, common", [(500_000, False), (5, True)])
 def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     import tiktoken
 
@@ -34,7 +34,11 @@ def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id int, text string, decoded string")
     shared = byte_pairs.common_chunks(df, path, "doc_id", "text") if common else None
     assert not common or len(shared) > 10
-    rows = byte_pairs.with_decoded(byte_pairs.with_token_ids(df, path, common=shared), path).collect()
+    if common:
+        made = byte_pairs.with_token_ids(df, path, common=shared, decode=True)
+    else:
+        made = byte_pairs.with_decoded(byte_pairs.with_token_ids(df, path), path)
+    rows = made.collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == library.encode_ordinary(row["text"] or ""), row["text"]
