@@ -35,7 +35,7 @@ NO_RANK = 1 << 60
 BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
 LONG_WORD = 64
 MOST_CHUNKS = 500_000
-COMMON_CHUNKS = 300_000
+COMMON_CHUNKS = 250_000
 
 
 @lru_cache(maxsize=2)
@@ -110,6 +110,11 @@ def merged(ranks: Column, units: Column) -> Column:
     return F.when(F.size(units) < 4, units).otherwise(F.aggregate(F.sequence(F.lit(4), F.size(units)), start, step))
 
 
+def folded(ranks_path: str, chunks: Column) -> Column:
+    """``merged`` for each of an array of chunks; the literal map stands in the plan only once."""
+    return F.transform(F.array(rank_map(ranks_path)), lambda ranks: F.transform(chunks, lambda units: merged(ranks, units)))[0]
+
+
 class _Units:
     """Turns chunks of text into arrays of single-byte ids with BETWEEN around each word."""
 
@@ -225,10 +230,8 @@ def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, mo
     sample = bounded_sample(df.select(id_col, text_col), F.col(id_col), most_texts).select(text_col)
     often = sample.mapInArrow(words, "chunk string").groupBy("chunk").count().where("count > 1")
     often = often.orderBy(F.desc("count"), "chunk").limit(COMMON_CHUNKS).select("chunk").repartition("chunk")
-    folded = often.mapInArrow(units, "chunk string, units array<bigint>").select(
-        "chunk", merged(rank_map(ranks_path), F.col("units")).alias("ids")
-    )
-    found = folded.toArrow().combine_chunks()
+    split = often.mapInArrow(units, "chunk string, units array<bigint>")
+    found = split.select("chunk", folded(ranks_path, F.array("units"))[0].alias("ids")).toArrow().combine_chunks()
     if not found.num_rows:
         return {}
     return dict(zip(found["chunk"].to_pylist(), _ids_of(found["ids"].combine_chunks())))
@@ -256,9 +259,9 @@ def with_token_ids(
     fields = [read.schema[c] for c in kept]
     added = T._parse_datatype_string("__numbers binary, __first int, __fresh array<array<bigint>>").fields
     numbered = read.mapInArrow(_numbered(text_col, kept, ranks_path, list(common)), T.StructType([*fields, *added]))
-    folded = F.transform(F.array(rank_map(ranks_path)), lambda r: F.transform("__fresh", lambda u: merged(r, u)))[0]
     schema = T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in new)])
-    return numbered.withColumn("__fresh", folded).mapInArrow(_joined(kept, ranks_path, list(common.values()), decode), schema)
+    encoded = numbered.withColumn("__fresh", folded(ranks_path, F.col("__fresh")))
+    return encoded.mapInArrow(_joined(kept, ranks_path, list(common.values()), decode), schema)
 
 
 def with_decoded(df: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
