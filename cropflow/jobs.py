@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from cropflow import operators
 from cropflow.functions import is_present
-from cropflow.plans import audits, fields, layers, models, observations, pipeline, reports
-from cropflow.schema import MEASUREMENT_COLUMNS, OBSERVATION_SCHEMA_DDL
+from cropflow.plans import audits, fields, layers, models, observations, pipeline, reports, running_means, uploads
+from cropflow.plans.versions import PublishedLayers
+from cropflow.schema import MEASUREMENT_COLUMNS, MODEL_FEATURES, OBSERVATION_SCHEMA_DDL, TARGET
 from cropflow.session import job_root
 from cropflow.sources import parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
 
@@ -304,7 +305,7 @@ def yield_by_season_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation count and yield statistics per field."""
-    return reports.yield_by_field(silver_rows(spark, data_dir))
+    return reports.yield_by_field(silver_rows(spark, data_dir, columns=["field_id", "Yield_tons_per_hectare"]))
 
 
 def yield_by_farm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,6 +386,11 @@ def observations_after_retirement(spark: SparkSession, data_dir: str) -> DataFra
     return audits.observations_after_retirement(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
 
 
+def silver_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that silver fills, cannot read or cannot divide by."""
+    return audits.silver_repair_log(observations_table(spark, data_dir))
+
+
 def approx_distinct_fields_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct fields per region."""
     return audits.approx_distinct_fields_by_region(observations_table(spark, data_dir))
@@ -425,6 +431,13 @@ def yield_boosted_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.yield_boosted_tree_model(gold.where("__measured"), key_cols=["obs_id"])
 
 
+def yield_model_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the linear yield model per season, fitted on earlier seasons, over rows with a measured yield."""
+    measured = observations_table(spark, data_dir).withColumn("__measured", is_present(F.col(TARGET)))
+    silver = layers.silver_transform(measured, ["season_year", "__measured", TARGET, *MODEL_FEATURES])
+    return models.yield_model_season_backtest(silver.where("__measured"))
+
+
 # ----------------------------------------------------------------- uploads
 
 
@@ -459,6 +472,39 @@ def merged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_scan(spark, f"{root}/merged")
 
 
+def upload_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of accepted uploads, also stored partitioned by Crop and Region under their own root."""
+    paths = layers.LayerPaths(job_root(spark, "upload_silver_transform", data_dir))
+    silver = uploads.upload_silver(upload_lines_table(spark, data_dir))
+    layers.store_silver(spark, silver, paths)
+    return silver
+
+
+def rejected_upload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of rejected uploads with the silver features that their columns allow."""
+    return uploads.recover_rejected(upload_lines_table(spark, data_dir))
+
+
+def reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files that repeat an earlier one line for line."""
+    return audits.reuploaded_files(upload_lines_table(spark, data_dir))
+
+
+def both_feeds_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All layers of both feeds together, published as one version; returns gold."""
+    uploaded = parse_upload_lines(upload_lines_table(spark, data_dir), keep=["file_name"])
+    store = PublishedLayers(job_root(spark, "both_feeds_gold_refresh", data_dir))
+    return pipeline.refresh_both_feeds(spark, observations_table(spark, data_dir), uploaded, store)
+
+
+def incremental_silver_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill means and regional rainfall after each month of arrivals, from stored sums."""
+    state = f"{job_root(spark, 'incremental_silver_means', data_dir)}/sums"
+    month = running_means.received_month(F.col("received_at"))
+    running_means.absorb_arrivals(observations_table(spark, data_dir), state, month)
+    return running_means.means_by_month(spark, state)
+
+
 # ------------------------------------------------------------------ fields
 
 
@@ -477,6 +523,16 @@ def yield_anomaly_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.yield_anomaly_by_field(observations_table(spark, data_dir))
 
 
+def observation_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each field was observed without a long break."""
+    return fields.observation_campaigns(observations_table(spark, data_dir))
+
+
+def yield_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady monthly yield per crop and region."""
+    return fields.yield_change_points(observations_table(spark, data_dir))
+
+
 # ------------------------------------------------- the same results in DuckDB SQL
 
 _RAW_COLUMNS = [part.strip().split(" ", 1)[0] for part in OBSERVATION_SCHEMA_DDL.split(",")]

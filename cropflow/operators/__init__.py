@@ -32,11 +32,13 @@ from cropflow.operators.imputation import impute_mean
 from cropflow.operators.profiling import column_means, null_counts, numeric_columns, numeric_means, table_profile
 from cropflow.operators.quantiles import approx_quantiles, exact_quantiles
 from cropflow.operators.ranking import top_n_per_group
-from cropflow.operators.regression import linear_prediction, ols_fit, ols_statistics
+from cropflow.operators.regression import Moments, linear_prediction, ols_fit, ols_statistics
+from cropflow.operators.segments import level_segments
 from cropflow.operators.series import capped_rows, complete_pairs, hashed_sample, ordered_series, uniform_draw, value_extent
 
 __all__ = [
     "MissingColumnsError",
+    "Moments",
     "approx_quantiles",
     "capped_rows",
     "column_means",
@@ -51,6 +53,7 @@ __all__ = [
     "hashed_sample",
     "impute_mean",
     "interaction_index",
+    "level_segments",
     "linear_prediction",
     "missing_columns",
     "null_counts",

@@ -9,8 +9,10 @@ numpy in a pandas function applied to the tiny per-group statistics table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,66 @@ from cropflow.operators.columns import drop_incomplete
 SINGULAR_TOLERANCE = 1e-10
 
 
+def slopes_solver(tolerance: float = SINGULAR_TOLERANCE) -> Callable:
+    """A function from centred sums of products to slopes and remaining squares, or None if they are not unique.
+
+    It is made here rather than defined in the module so that Python workers get it by value.
+    """
+
+    def slopes(sxx, sxy, syy):
+        import numpy as np
+
+        diag = np.diag(sxx)
+        if np.any(diag <= 0) or not np.all(np.isfinite(sxx)):
+            return None
+        scale = 1.0 / np.sqrt(diag)
+        corr = sxx * np.outer(scale, scale)
+        eig = np.linalg.eigvalsh(corr)
+        if eig.min() <= tolerance * max(eig.max(), 1.0):
+            return None
+        beta = scale * np.linalg.solve(corr, sxy * scale)
+        return beta, max(float(syy - beta @ sxy), 0.0)
+
+    return slopes
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Rows, means and centred sums of products of some features and, last, a target.
+
+    Those of two groups of rows add up to those of both, so fits over growing
+    parts of a table need each row only once.
+    """
+
+    rows: int
+    means: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, row, width: int) -> Moments:
+        """From a row of ``ols_statistics`` over ``width`` columns, the target included."""
+        products = np.empty((width, width))
+        for i in range(width):
+            for j in range(i, width):
+                products[i, j] = products[j, i] = row[f"__s{i}_{j}"]
+        return cls(row["__n"], np.array([row[f"__m{i}"] for i in range(width)]), products)
+
+    def __add__(self, other: Moments) -> Moments:
+        rows, apart = self.rows + other.rows, other.means - self.means
+        between = np.outer(apart, apart) * (self.rows * other.rows / rows)
+        return Moments(rows, self.means + apart * other.rows / rows, self.products + other.products + between)
+
+    def fit(self) -> np.ndarray | None:
+        """Slopes of the least-squares fit, or None if it is not unique."""
+        solved = slopes_solver()(self.products[:-1, :-1], self.products[:-1, -1], self.products[-1, -1])
+        return None if solved is None else solved[0]
+
+    def squared_error(self, slopes: np.ndarray, centre: np.ndarray) -> float:
+        """Summed squared errors on these rows of the plane through ``centre`` with the given slopes."""
+        weights = np.append(-slopes, 1.0)
+        return float(weights @ self.products @ weights + self.rows * (weights @ (self.means - centre)) ** 2)
+
+
 def ols_statistics(df: DataFrame, features: Sequence[str], target: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per group: row count, means and centred sums of products, in one pass.
 
@@ -68,25 +130,13 @@ def ols_fit(
     stats = ols_statistics(df, feats, target, g)
     keys = [f"__g{i}" for i in range(len(g))]
 
-    tolerance = SINGULAR_TOLERANCE
+    slopes = slopes_solver()
 
     # Self-contained so that it ships to Python workers by value.
     def solve(batches):
         import numpy as np
         import pandas as pd
 
-        def slopes(sxx, sxy, syy):
-            diag = np.diag(sxx)
-            if np.any(diag <= 0) or not np.all(np.isfinite(sxx)):
-                return None
-            scale = 1.0 / np.sqrt(diag)
-            corr = sxx * np.outer(scale, scale)
-            eig = np.linalg.eigvalsh(corr)
-            if eig.min() <= tolerance * max(eig.max(), 1.0):
-                return None
-            beta = scale * np.linalg.solve(corr, sxy * scale)
-            return beta, max(float(syy - beta @ sxy), 0.0)
-
         for pdf in batches:
             out = []
             for _, r in pdf.iterrows():

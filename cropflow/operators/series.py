@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of, is_present
-from cropflow.operators.columns import drop_incomplete
+from cropflow.operators.columns import drop_incomplete, to_numeric
 from cropflow.session import materialize
 
 # Bits of a 64-bit hash used as a uniform draw in [0, 2**BITS).
@@ -37,7 +37,7 @@ def complete_pairs(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) -> D
 
     ``keep`` names further columns to carry along.
     """
-    pairs = df.select(col_of(x).try_cast("double").alias(x), col_of(y).try_cast("double").alias(y), *keep)
+    pairs = to_numeric(df.select(*(col_of(c) for c in (x, y)), *keep), [x, y])
     return drop_incomplete(pairs, [x, y])
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropflow.functions import col_of, parse_flag
-from cropflow.session import bounded_broadcast
+from cropflow.functions import col_of, is_present, parse_flag, round2
+from cropflow.operators import column_means
+from cropflow.schema import SILVER_FILL_COLUMNS
+from cropflow.session import bounded_broadcast, materialize
 
 # Whole days from 00:00 UTC on the observed day after which an arrival is late.
 LATE_AFTER_DAYS = 31
@@ -182,6 +184,64 @@ def observations_after_retirement(raw: DataFrame, registry: DataFrame) -> DataFr
         F.max("observed_on").alias("last_observed_after"),
     )
 
+def silver_repair_log(raw: DataFrame) -> DataFrame:
+    """Every raw value that silver fills, cannot read or cannot divide by, with what silver holds instead.
+
+    Fill values are the means over all rows, as silver takes them; copies of
+    an observation are reported once.
+    """
+    means, types = column_means(raw, SILVER_FILL_COLUMNS), dict(raw.dtypes)
+
+    def problem(name: str, kind: str, when: Column, value: Column) -> Column:
+        found = F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("problem"), value.cast("double").alias("silver_value"))
+        return F.when(when, found)
+
+    nothing, found = F.lit(None), []
+    for name in SILVER_FILL_COLUMNS:
+        c = F.lit(means[name]).cast(types[name])
+        filled = round2(c) if name in ("Rainfall_mm", "Temperature_Celsius") else c
+        found.append(problem(name, "missing", ~F.coalesce(is_present(F.col(name)), F.lit(False)), filled))
+    flags = {name: F.col(name) for name in ("Fertilizer_Used", "Irrigation_Used")}
+    found += [problem(name, "missing", c.isNull(), nothing) for name, c in flags.items()]
+    irrigation = flags["Irrigation_Used"]
+    found.append(problem("Irrigation_Used", "unreadable", irrigation.isNotNull() & parse_flag(irrigation).isNull(), nothing))
+    found += [problem(name, "zero_divisor", F.col(name) == 0, F.lit(0)) for name in ("Days_to_Harvest", "P", "K")]
+    once = raw.select("obs_id", *SILVER_FILL_COLUMNS, *flags).withColumn("found", F.array_compact(F.array(*found)))
+    reported = once.where(F.size("found") > 0).select("obs_id", "found").dropDuplicates(["obs_id"])
+    return reported.select("obs_id", F.inline("found"))
+
+
+def reuploaded_files(lines: DataFrame) -> DataFrame:
+    """Files that repeat another one line for line, with the smallest file id of that content.
+
+    Files are compared by checksums that depend on the number and text of
+    every line, whatever order rows come in, so only files that look alike
+    meet. Their lines are then compared one by one. Files whose checksums
+    agree by chance are compared among themselves in a further round.
+    """
+    checks = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")).alias(f"check_{seed}") for seed in (1, 2)]
+    files = lines.groupBy("file_id").agg(F.count("*").alias("lines"), *checks)
+    alike = ["lines", "check_1", "check_2"]
+    undecided, found = materialize(files), None
+    while True:
+        firsts = undecided.groupBy(*alike).agg(F.min("file_id").alias("original_file_id"))
+        pairs = materialize(undecided.join(firsts, alike).where("file_id > original_file_id"))
+        if pairs.isEmpty():
+            return pairs.select("file_id", "original_file_id", "lines") if found is None else found
+        original = lines.select(F.col("file_id").alias("original_file_id"), "line_no", "line")
+        same = (
+            lines.join(pairs, "file_id")
+            .join(original, ["original_file_id", "line_no", "line"])
+            .groupBy("file_id", "original_file_id", "lines")
+            .count()
+            .where("count = lines")
+            .select("file_id", "original_file_id", "lines")
+        )
+        same = materialize(same)
+        found = same if found is None else found.unionByName(same)
+        undecided = materialize(pairs.drop("original_file_id").join(same, "file_id", "left_anti"))
+
+
 # ------------------------------------------------- the same results in DuckDB SQL
 
 # Missing readings per exact region.
@@ -263,3 +323,13 @@ FROM crop_observations o JOIN field_registry r ON o.field_id = r.field_id
 WHERE r.retired_on IS NOT NULL AND o.observed_on > r.retired_on
 GROUP BY r.farm_code
 """
+
+# Files whose numbered lines all equal those of an earlier file.
+REUPLOADED_FILES_SQL = """
+WITH files AS (
+  SELECT file_id, count(*) AS lines, list(struct_pack(n := line_no, t := line) ORDER BY line_no) AS content
+  FROM upload_lines GROUP BY file_id
+),
+firsts AS (SELECT *, min(file_id) OVER (PARTITION BY content) AS original_file_id FROM files)
+SELECT file_id, original_file_id, lines FROM firsts WHERE file_id > original_file_id
+"""

@@ -6,10 +6,12 @@ first, then copies are dropped by ``obs_id``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropflow.functions import is_present
+from cropflow.operators import level_segments
 
 YIELD = "Yield_tons_per_hectare"
 
@@ -95,3 +97,69 @@ def merge_feeds(landed: DataFrame, uploaded: DataFrame) -> DataFrame:
     latest = named.groupBy("obs_id").agg(F.max_by(F.struct(*columns), F.struct("file_id", "line_no")).alias("row"))
     only = latest.select("row.*").join(landed.select("obs_id"), "obs_id", "left_anti").select(landed.columns)
     return once.unionByName(only)
+
+
+def observation_campaigns(raw: DataFrame, longest_break: int = 30) -> DataFrame:
+    """Per field, the runs of observation days that are at most ``longest_break`` days apart.
+
+    Observations are counted per field and day first, so a field observed many
+    times a day brings no more rows to its run than it has days.
+    """
+    days = raw.where("field_id IS NOT NULL").groupBy("field_id", "observed_on").agg(F.count_distinct("obs_id").alias("n"))
+    in_order = Window.partitionBy("field_id").orderBy("observed_on")
+    gap = F.date_diff("observed_on", F.lag("observed_on").over(in_order))
+    opened = days.withColumn("gap", gap).withColumn("first", F.coalesce(F.col("gap") > longest_break, F.lit(True)))
+    numbered = opened.withColumn("campaign", F.sum(F.col("first").cast("int")).over(in_order))
+    return (
+        numbered.groupBy("field_id", "campaign")
+        .agg(
+            F.min("observed_on").alias("first_day"),
+            F.max("observed_on").alias("last_day"),
+            F.count("*").alias("observed_days"),
+            F.sum("n").alias("obs_count"),
+            F.max(F.when(F.col("first"), F.col("gap"))).alias("gap_days"),
+        )
+        .drop("campaign")
+    )
+
+
+def yield_change_points(raw: DataFrame) -> DataFrame:
+    """Per crop and region, the periods of steady monthly yield.
+
+    Observations shrink to one mean per month first; the few months of a crop
+    and region are then split at once.
+    """
+    once = raw.select("obs_id", "observed_on", _folded("Crop").alias("Crop"), _folded("Region").alias("Region"), YIELD)
+    usable = (F.col("Crop") != "") & (F.col("Region") != "") & is_present(F.col(YIELD))
+    month = F.trunc("observed_on", "month").alias("month")
+    series = once.dropDuplicates(["obs_id"]).where(usable).groupBy("Crop", "Region", month).agg(F.avg(YIELD).alias("level"))
+
+    def split(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("month")
+        months, levels = own["month"].to_list(), own["level"].to_numpy()
+        rows = [(months[a], months[b - 1], b - a, levels[a:b].mean()) for a, b in level_segments(levels)]
+        out = pd.DataFrame(rows, columns=["first_month", "last_month", "months", "level"])
+        return out.assign(Crop=own["Crop"].iloc[0], Region=own["Region"].iloc[0])
+
+    schema = "Crop string, Region string, first_month date, last_month date, months bigint, level double"
+    return series.groupBy("Crop", "Region").applyInPandas(split, schema)
+
+
+# ------------------------------------------------- the same results in DuckDB SQL
+
+# Runs of observation days per field with no break of more than 30 days.
+OBSERVATION_CAMPAIGNS_SQL = """
+WITH days AS (
+  SELECT field_id, observed_on, count(DISTINCT obs_id) AS n
+  FROM crop_observations WHERE field_id IS NOT NULL GROUP BY ALL
+),
+gaps AS (
+  SELECT *, observed_on - lag(observed_on) OVER (PARTITION BY field_id ORDER BY observed_on) AS gap FROM days
+),
+runs AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap > 30) OVER (PARTITION BY field_id ORDER BY observed_on) AS run FROM gaps
+)
+SELECT field_id, min(observed_on) AS first_day, max(observed_on) AS last_day, count(*) AS observed_days,
+  CAST(sum(n) AS BIGINT) AS obs_count, CAST(first(gap ORDER BY observed_on) AS INTEGER) AS gap_days
+FROM runs GROUP BY field_id, run
+"""

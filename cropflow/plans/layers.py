@@ -9,18 +9,18 @@ complete set of outputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropflow.functions import col_of
 from cropflow.operators import (
     convert_unit,
-    flag_sum,
+    derive_if_present,
     flags_to_int,
     impute_mean,
     interaction_index,
@@ -112,7 +112,9 @@ MEASURED_FROM = {
 REGIONAL_COLUMNS = ("Avg_Rainfall", "Rainfall_Deviation", "Climate_Stress_Index")
 
 
-def silver_transform(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def silver_transform(
+    bronze: DataFrame, columns: Sequence[str] | None = None, fillable: Callable[[str], Column] | None = None
+) -> DataFrame:
     """Clean and enrich bronze observations; one row per input row.
 
     1. Fill NULL/NaN in the measurement columns with global means (integer
@@ -134,10 +136,13 @@ def silver_transform(bronze: DataFrame, columns: Sequence[str] | None = None) ->
     With ``columns`` only those silver columns are returned, and only what
     they need is computed: fill means cover their measurements, and the
     regional rainfall pass runs only for columns that depend on it.
+
+    ``fillable`` limits step 1: it gives, per column, the rows whose gaps are
+    filled. Where a gap stays, all features that need the value are NULL.
     """
     require_columns(bronze, SILVER_REQUIRED_COLUMNS, "silver input")
     measured = None if columns is None else {m for c in columns for m in (c, *MEASURED_FROM.get(c, ()))}
-    df = impute_mean(bronze, [c for c in SILVER_FILL_COLUMNS if c in bronze.columns and (measured is None or c in measured)])
+    df = impute_mean(bronze, [c for c in SILVER_FILL_COLUMNS if c in bronze.columns and (measured is None or c in measured)], fillable)
     if "Temperature_Celsius" in df.columns:
         if "Temperature_C" in df.columns:
             df = df.drop("Temperature_C")
@@ -150,8 +155,7 @@ def silver_transform(bronze: DataFrame, columns: Sequence[str] | None = None) ->
         df = partition_deviation(df, ["Region"], "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
     df = row_mean(df, ["N", "P", "K"], "Soil_Fertility_Index")
     df = pairwise_ratios(df, [("N", "P", "N_to_P"), ("P", "K", "P_to_K"), ("N", "K", "N_to_K")])
-    if not missing_columns(df, FLAG_COLUMNS):
-        df = flag_sum(df, list(FLAG_COLUMNS), "Support_Level")
+    df = derive_if_present(df, FLAG_COLUMNS, {"Support_Level": sum((col_of(c) for c in FLAG_COLUMNS), F.lit(0))})
     if "Weather_Condition" in df.columns:
         df = one_hot(df, "Weather_Condition", WEATHER_VOCABULARY, "Weather_")
     if not missing_columns(df, ["Rainfall_Deviation", "Temperature_C", "Days_to_Harvest"]):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.functions import col_of
-from cropflow.operators import drop_incomplete, linear_prediction, ols_fit, uniform_draw
+from cropflow.operators import Moments, drop_incomplete, linear_prediction, ols_fit, ols_statistics, uniform_draw
 from cropflow.schema import MODEL_FEATURES, TARGET
 
 
@@ -43,6 +45,30 @@ def yield_model_predictions(silver: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def yield_model_season_backtest(rows: DataFrame, season: str = "season_year") -> DataFrame:
+    """Error of the linear yield model in each season when it is fitted on all earlier ones.
+
+    One aggregate gives the statistics of every season. Adding them up season
+    by season gives each fit, and a season's errors follow from its own
+    statistics, so no row is read again. ``baseline_rmse`` predicts the mean
+    yield of the earlier seasons. Seasons whose earlier rows give no unique fit
+    are left out.
+    """
+    features = list(MODEL_FEATURES)
+    statistics = ols_statistics(rows.where(col_of(season).isNotNull()), features, TARGET, [season])
+    earlier, out = None, []
+    for row in statistics.orderBy("__g0").collect():  # one row per season
+        own = Moments.of(row, len(features) + 1)
+        slopes = None if earlier is None else earlier.fit()
+        if slopes is not None:
+            errors = (own.squared_error(s, earlier.means) for s in (slopes, 0 * slopes))
+            out.append((row["__g0"], earlier.rows, own.rows, *(math.sqrt(max(e, 0.0) / own.rows) for e in errors)))
+        earlier = own if earlier is None else earlier + own
+    kind = rows.schema[season].dataType.simpleString()
+    schema = f"{season} {kind}, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
+    return rows.sparkSession.createDataFrame(out, schema)
+
+
 def yield_boosted_tree_model(
     gold: DataFrame,
     test_fraction: float = 0.2,

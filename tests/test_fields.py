@@ -1,12 +1,15 @@
 """Field reports and the merge of both feeds on small invented rows, with results worked out by hand."""
 
 import datetime as dt
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cropflow.operators import sigma_clip
-from cropflow.plans import audits, fields, layers, reports
+from cropflow.operators import level_segments, sigma_clip
+from cropflow.plans import audits, fields, layers, models, reports
+from cropflow.schema import MODEL_FEATURES, TARGET
 from cropflow.session import job_root
 from cropflow.sources import parse_upload_lines
 
@@ -109,3 +112,57 @@ def test_reports_without_rainfall_skip_the_regional_pass(spark, sf0001):
     silver = layers.silver_transform(raw, ["Crop", "Yield_tons_per_hectare"])
     plan = silver._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Rainfall_mm" not in plan.split("Relation")[0]
+
+
+def test_campaigns_end_after_thirty_one_days_without_observation(spark):
+    start = dt.date(2020, 1, 1)
+    days = [(1, 7, 0), (1, 7, 0), (2, 7, 0), (3, 7, 30), (4, 7, 61), (5, 7, 60), (6, 7, 92), (7, None, 3), (8, 9, 5)]
+    rows = [(i, f, start + dt.timedelta(days=d)) for i, f, d in days]
+    found = fields.observation_campaigns(spark.createDataFrame(rows, "obs_id bigint, field_id bigint, observed_on date"))
+    day = lambda n: start + dt.timedelta(days=n)
+    assert sorted(map(tuple, found.collect())) == [(7, day(0), day(61), 4, 5, None), (7, day(92), day(92), 1, 1, 31), (9, day(5), day(5), 1, 1, None)]
+
+
+def split_cost(values, cuts):
+    parts = [values[a:b] for a, b in zip([0, *cuts], [*cuts, len(values)])]
+    return sum(((p - p.mean()) ** 2).sum() for p in parts) + len(parts) * 2 * values.var() * np.log(len(values))
+
+
+def test_segments_cost_least_over_all_splits():
+    random = np.random.default_rng(3)
+    series = [random.normal(size=n) + np.repeat([0, 4, 1], [3, 3, 6])[:n] for n in range(1, 11) for _ in range(4)]
+    several = 0
+    for values in [*series, np.array([0.1] * 8), np.array([1.0, 2.0]), np.array([5.0, 5.0, 9.0, 9.0])]:
+        found = level_segments(values)
+        assert [a for a, _ in found] == [0, *(b for _, b in found[:-1])] and found[-1][1] == len(values)
+        every = [split_cost(values, c) for k in range(len(values)) for c in combinations(range(1, len(values)), k)]
+        assert split_cost(values, [a for a, _ in found[1:]]) == pytest.approx(min(every), abs=1e-9)
+        several += len(found) > 1
+    assert several > 5 and level_segments(np.array([0.1] * 8)) == [(0, 8)] and level_segments(np.array([])) == []
+
+
+def test_change_points_count_observations_once(spark):
+    levels = [2.0] * 6 + [8.0] * 6
+    rows = [(m, dt.date(2020, m + 1, 5), " north" if m % 2 else "North", "Rice", v) for m, v in enumerate(levels)]
+    rows += [rows[0]] * 3 + [(50, dt.date(2020, 1, 9), "north", "RICE ", 4.0), (51, dt.date(2020, 3, 1), " ", "Rice", 90.0)]
+    df = spark.createDataFrame(rows, "obs_id bigint, observed_on date, Region string, Crop string, Yield_tons_per_hectare double")
+    found = sorted(map(tuple, fields.yield_change_points(df).collect()))
+    assert [r[2:5] for r in found] == [(dt.date(2020, 1, 1), dt.date(2020, 6, 1), 6), (dt.date(2020, 7, 1), dt.date(2020, 12, 1), 6)]
+    assert [r[5] for r in found] == pytest.approx([13 / 6, 8.0])
+
+
+def test_backtest_equals_separate_fits(spark):
+    random = np.random.default_rng(9)
+    x = random.normal(50, 3, (400, len(MODEL_FEATURES)))
+    y = x @ random.normal(size=len(MODEL_FEATURES)) + random.normal(size=400)
+    years = np.repeat([2018, 2019, 2021, 2022], [5, 95, 200, 100])
+    rows = [(int(s), float(t), *map(float, v)) for s, t, v in zip(years, y, x)] + [(2023, None, *[1.0] * len(MODEL_FEATURES))]
+    schema = ", ".join(["season_year int", f"{TARGET} double", *(f"{c} double" for c in MODEL_FEATURES)])
+    found = models.yield_model_season_backtest(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r)[:3] for r in found] == [(2021, 100, 200), (2022, 300, 100)]  # five rows give no unique fit for 2019
+    design = np.column_stack([np.ones(400), x])
+    for row in found:
+        known, own = years < row["season_year"], years == row["season_year"]
+        fit = np.linalg.lstsq(design[known], y[known], rcond=None)[0]
+        assert row["rmse"] == pytest.approx(np.sqrt(np.mean((design[own] @ fit - y[own]) ** 2)))
+        assert row["baseline_rmse"] == pytest.approx(np.sqrt(np.mean((y[known].mean() - y[own]) ** 2)))
