@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from cropflow.session import materialize
 
 
+BUSY = 64  # an id with more than this fraction of all links is busy, so there are few of them
+
+
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Each link (a, b) with the ``least`` of its a.
+
+    The links of a busy id stay where they are and get its row by broadcast
+    rather than meeting in one task. At most BUSY ids can be busy.
+    """
+    total = F.lit(links.count())
+    busy = least.where(F.col("n") * BUSY > total).drop("n")
+    others = least.where(F.col("n") * BUSY <= total).drop("n")
+    few = links.join(F.broadcast(busy.select("a")), "a", "left_anti").join(others, "a")
+    return links.join(F.broadcast(busy), "a").unionByName(few)
+
+
 def _hang_larger(links: DataFrame) -> DataFrame:
     """Every node hangs its larger neighbours on its smallest neighbour, or itself if that is smaller."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+    return _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
     """Every node hangs itself and its smaller neighbours on the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    moved = _with_least(links, least).select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
 
 

@@ -150,7 +150,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents_table(spark, data_dir)
     cut = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
     checked = materialize(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return packing.pack_pieces(checked, SEQUENCE_TOKENS, "doc_id")
+    return packing.pack_pieces(checked, SEQUENCE_TOKENS, ["doc_id", "piece"])
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropflow.llm.tables import hash_share, text_slices, with_text_columns
@@ -175,33 +175,61 @@ def _count_grams(text_col: str, lang_col: str):
     return run
 
 
+def _tables(grams: pa.Table) -> tuple[tuple[str, ...], list[tuple[np.ndarray, np.ndarray]]]:
+    """The languages of counted windows, and each one's sorted keys with their counts."""
+    languages, tables = tuple(sorted(pc.unique(grams["lang"]).to_pylist())), []
+    for lang in languages:
+        own = grams.filter(pc.equal(grams["lang"], lang))
+        keys, at = np.unique(own["gram"].to_numpy().view(np.uint64), return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, at, own["n"].to_numpy())
+        tables.append((keys, counts))
+    return languages, tables
+
+
 def fit_language_model(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_aside: int = 1_000
+    df: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    most_texts: int = 20_000,
+    most_aside: int = 1_000,
 ) -> LanguageModel:
-    """Learn from all rows whose language is known, however rare it is.
-
-    A twentieth of them, up to about ``most_aside`` of each language, is kept
-    aside. It calibrates the certainty of predictions and, per language, the
-    cross-entropy above which a text is rejected. If no row has both a language
-    and a letter, the model knows none and calls every text ``und``.
+    """Learn from about ``most_texts`` texts of each language, and from all of a rarer one.
+
+    This bounds the model, whatever the corpus. A twentieth of these texts, up
+    to about ``most_aside`` of each language, is first kept aside. It calibrates
+    the certainty of predictions and, per language, the cross-entropy above
+    which a text is rejected; then its windows are counted too. If no row has
+    both a language and a letter, the model knows none and calls every text
+    ``und``.
     """
     known = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col, lang_col)
-    kept_aside = F.coalesce(F.pmod(F.xxhash64(id_col, F.lit("aside")), F.lit(20)) == 0, F.lit(False))
-    counted = known.where(~kept_aside).mapInArrow(_count_grams(text_col, lang_col), "lang string, gram bigint, n bigint")
+    totals = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
+    if not totals:
+        return LanguageModel((), (), 0.0)
+
+    def below(number: Column, most: int, of: dict[str, float]) -> Column:
+        """Whether a number in [0, 1) picks a row so that about ``most`` of each language are picked."""
+        shares = F.create_map(*(F.lit(v) for lang, n in of.items() for v in (lang, min(1.0, most / max(n, 1)))))
+        return number < shares[F.col(lang_col)]
+
+    known = known.where(below(hash_share(F.col(id_col)), most_texts, totals))
+    aside = F.coalesce(F.pmod(F.xxhash64(id_col, F.lit("aside")), F.lit(20)) == 0, F.lit(False))
+    marked = known.withColumn(lang_col, F.concat(F.when(aside, "-").otherwise("+"), lang_col))
+    counted = marked.mapInArrow(_count_grams(text_col, lang_col), "lang string, gram bigint, n bigint")
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not grams.num_rows:
         return LanguageModel((), (), 0.0)
-    languages = tuple(sorted(pc.unique(grams["lang"]).to_pylist()))
-    tables = []
-    for lang in languages:
-        own = grams.filter(pc.equal(grams["lang"], lang))
-        keys, counts = own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()
-        order = np.argsort(keys)
-        tables.append((keys[order], counts[order]))
-    model = build_model(languages, tables)
+    main = grams.filter(pc.starts_with(grams["lang"], "+"))
+    model = build_model(*_tables(grams.set_column(0, "lang", pc.utf8_slice_codeunits(grams["lang"], 1))))
+    if not main.num_rows:
+        return model
+    first = build_model(*_tables(main))
+    languages = tuple(name[1:] for name in first.languages)
 
     def start():
-        table = model.word_table()
+        table = first.word_table()
 
         def costs(texts):
             cost, chars = entropies(table, [letter_words(t) for t in texts])
@@ -209,30 +237,28 @@ def fit_language_model(
 
         return costs
 
-    held = known.where(kept_aside).where(F.col(lang_col).isin(*languages))
-    shares = {r[0]: min(1.0, most_aside / r[1]) for r in held.groupBy(lang_col).count().collect()}
-    share = F.lit(1.0)
-    if min(shares.values(), default=1.0) < 1:
-        share = F.create_map(*(F.lit(v) for pair in shares.items() for v in pair))[F.col(lang_col)]
-    sample = held.where(hash_share(F.col(id_col)) < share)
+    held = {lang: min(n, most_texts) / 20 for lang, n in totals.items()}
+    chosen = below(hash_share(F.xxhash64(id_col, F.lit("calibration"))), most_aside, held)
+    sample = known.where(aside & chosen & F.col(lang_col).isin(*languages))
     scored = with_text_columns(sample, text_col, start, "cost array<double>, chars double", [lang_col])
     rows = scored.where("chars > 0").collect()
     if not rows:
         return model
     cost, chars = np.array([r["cost"] for r in rows]), np.array([r["chars"] for r in rows])
     truth = np.array([languages.index(r[lang_col]) for r in rows])
-    weights = np.array([1 / shares[r[lang_col]] for r in rows])
+    weights = (np.array([totals[lang] for lang in languages]) / np.maximum(np.bincount(truth, minlength=len(languages)), 1))[truth]
 
     def loss(spread: float) -> float:
         right = _posterior(cost, chars, spread)[np.arange(len(truth)), truth]
         return -np.average(np.log(right + 1e-12), weights=weights)
 
     spread = min((0.1, 0.2, 0.5, 1.0, 2.0, 5.0), key=loss)
-    bounds = []
-    for i in range(len(languages)):
+    bounds = dict.fromkeys(model.languages, float("inf"))
+    for i, lang in enumerate(languages):
         own = cost[truth == i, i]
-        bounds.append(float(np.quantile(own, 0.99) + 3 * own.std()) if len(own) > 20 else float("inf"))
-    return LanguageModel(languages, model.levels, model.unseen, spread, tuple(bounds))
+        if len(own) > 20:
+            bounds[lang] = float(np.quantile(own, 0.99) + 3 * own.std())
+    return LanguageModel(model.languages, model.levels, model.unseen, spread, tuple(bounds.values()))
 
 
 def with_language(df: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -244,8 +270,9 @@ def with_language(df: DataFrame, model: LanguageModel, text_col: str = "text", k
     without letters is ``und`` with score 0, and rejected.
     """
     if not model.languages:
-        none = F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("language_score"), F.lit(True).alias("language_rejected")
-        return df.select(*(c for c in (keep or df.columns) if not c.lower().startswith("language")), *none)
+        none = {"language": F.lit(UNDETERMINED), "language_score": F.lit(0.0), "language_rejected": F.lit(True)}
+        kept = (c for c in (df.columns if keep is None else keep) if c.lower() not in none)
+        return df.select(*kept, *(value.alias(name) for name, value in none.items()))
 
     def start():
         table = model.word_table()

@@ -97,10 +97,10 @@ def _places(plan: list[Pattern]) -> list[tuple[int, int, int, int, int]]:
     return rows
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, key: str, length_col: str = "length") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, key: list[str], length_col: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with lengths from 1 to ``capacity``.
 
-    ``key`` spreads and orders the pieces; equal keys are fine. ``pieces`` is
+    The columns ``key`` spread and order the pieces, and should tell them apart. ``pieces`` is
     read twice and should be stored. Columns of the two names are replaced.
     """
     narrow = pieces.drop("sequence_id", "offset")
@@ -159,7 +159,7 @@ def pack_documents(
     """
     cut = token_pieces(df, tokenizer_path, end_id, capacity, id_col, text_col)
     pieces = stored(cut.withColumn("__key", F.monotonically_increasing_id()), "token_pieces")
-    packed = pack_pieces(pieces.drop("ids"), capacity, id_col)
+    packed = pack_pieces(pieces.drop("ids"), capacity, ["__key"])
     return packed.join(pieces.select("__key", "ids"), "__key").select(
         id_col, "piece", "start", "length", "sequence_id", "offset", "ids"
     )

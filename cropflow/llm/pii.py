@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -28,7 +29,6 @@ DIGIT = re.compile(r"[0-9]")
 # Looser patterns that propose spans; each may propose what another kind owns.
 AT_SIGN = re.compile(r"@|\((?:at|AT)\)|\[(?:at|AT)\]")
 ONE_SIDED = re.compile(r"\s(?:@|[(\[]at[)\]])\S|\S(?:@|[(\[]at[)\]])\s", re.I)
-LOCAL_BEFORE = re.compile(r"[\w.%+-]+\s?\Z")
 DOMAIN_AFTER = re.compile(r"\s?[\w-]+(?:(?:\.|\s\.\s|\s?(?:\((?:dot|DOT)\)|\[(?:dot|DOT)\])\s?)[\w-]+)+")
 NUMBER_CANDIDATES = {
     "ip": re.compile(r"(?<![\w.])[0-9]{1,4}(?:\s?(?:\.|\[\.\]|\((?:dot|DOT)\))\s?[0-9]{1,4}){3}(?![\w])"),
@@ -42,7 +42,6 @@ NOT_A_PHONE = re.compile(
     rf"|{YEAR} ?[/-] ?{YEAR}|[0-9]{{1,2}}\.[0-9]+"
 )
 VERSION_BEFORE = re.compile(r"\b(?:v|version|release)[. ]?\Z", re.I)
-LONGEST_LOCAL = 64  # characters before the sign that a mail address may have
 CONTEXT = 24
 VARIANTS_PER_SPAN = 4
 HINTS = {
@@ -78,7 +77,7 @@ def base_spans(text: str) -> list[Span]:
     if not DIGIT.search(text):
         return found
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.group().split("."))):
             found.append(("ip", *m.span()))
     for m in DIGIT_CHAIN.finditer(text):
         if m.end() - m.start() >= 13:
@@ -92,14 +91,21 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _local_start(text: str, sign: int) -> int:
+    """Where the name before a sign begins, at most one space apart; ``sign`` itself if there is none."""
+    end = start = sign - 1 if sign and text[sign - 1].isspace() else sign
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+        start -= 1
+    return start if start < end else sign
+
+
 def candidate_spans(text: str) -> list[Span]:
     """Spans of the looser patterns; they may overlap each other and the base spans."""
     found: list[Span] = []
     for m in AT_SIGN.finditer(text) if "@" in text or "(" in text or "[" in text else ():
-        left = LOCAL_BEFORE.search(text[max(0, m.start() - LONGEST_LOCAL) : m.start()])
-        right = DOMAIN_AFTER.match(text, m.end())
-        if left and right:
-            found.append(("email", m.start() - len(left.group()), right.end()))
+        left, right = _local_start(text, m.start()), DOMAIN_AFTER.match(text, m.end())
+        if left < m.start() and right:
+            found.append(("email", left, right.end()))
     if DIGIT.search(text):
         for kind, pattern in NUMBER_CANDIDATES.items():
             found += [(kind, *m.span()) for m in pattern.finditer(text)]
@@ -171,12 +177,40 @@ def variants(text: str, span: Span) -> list[tuple[str, Span, int]]:
     return [(h + s + tail, (kind, len(h), len(h) + len(s)), label) for h, s, label in made]
 
 
-def something_else(text: str, span: Span, base: list[Span]) -> bool:
+class _Covered:
+    """Parts of a text, kept apart and in order, so that a look-up meets only the nearest one."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end) - 1
+        return at >= 0 and self.ends[at] > start
+
+    def holds(self, start: int, end: int) -> bool:
+        at = bisect_right(self.starts, start) - 1
+        return at >= 0 and self.ends[at] >= end
+
+    def add(self, start: int, end: int) -> None:
+        """Add a part that touches none of the others."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
+def something_else(text: str, span: Span, base: dict[str, _Covered]) -> bool:
     """Whether a candidate cannot be what its kind says, by its form or as part of another kind's base span."""
     kind, start, end = span
     inside = text[start:end]
     digits = re.sub(r"[^0-9]", "", inside)
-    if any(k != kind and s <= start and end <= e for k, s, e in base):
+    if any(k != kind and covered.holds(start, end) for k, covered in base.items()):
         return True
     if kind == "email":
         return not re.search(r"[^\W\d_]{2}\Z", inside.rstrip(" )]"))
@@ -197,10 +231,10 @@ def training_examples(text: str) -> list[tuple[str, list[float], int]]:
     """
     base = base_spans(text)
     known = set(base)
+    covered = {kind: _Covered((s, e) for k, s, e in base if k == kind) for kind in KINDS}
     rows = []
     for span in candidate_spans(text):
-        overlaps = any(k == span[0] and s < span[2] and span[1] < e for k, s, e in base)
-        if span in known or (not overlaps and something_else(text, span, base)):
+        if span in known or (not covered[span[0]].touches(*span[1:]) and something_else(text, span, covered)):
             rows.append((span[0], features(text, span), int(span in known)))
     for span in base:
         made_up = variants(text, span)
@@ -227,14 +261,14 @@ class PersonalDataModel:
         if not text:
             return []
         chosen = [(*s, True) for s in base_spans(text)]
-        taken = [(s, e) for _, s, e, _ in chosen]
-        offered = [c for c in candidate_spans(text) if all(c[2] <= s or c[1] >= e for s, e in taken)]
+        taken = _Covered((s, e) for _, s, e, _ in chosen)
+        offered = [c for c in candidate_spans(text) if not taken.touches(*c[1:])]
         if offered:
             scores = self.trees.score(np.array([features(text, c) for c in offered]))
             for i in np.argsort(-scores, kind="stable"):
                 kind, start, end = offered[i]
-                if scores[i] >= self.thresholds[kind] and all(end <= s or start >= e for s, e in taken):
-                    taken.append((start, end))
+                if scores[i] >= self.thresholds[kind] and not taken.touches(start, end):
+                    taken.add(start, end)
                     chosen.append((kind, start, end, False))
         return sorted(chosen, key=lambda s: (KINDS.index(s[0]), s[1]))
 
@@ -277,7 +311,8 @@ def fit_personal_data_model(
     marked = df.select(id_col, text_col).where(F.col(text_col).rlike("[0-9@]"))
     sample = bounded_sample(marked, F.col(id_col), most_texts)
     fields = "kinds array<string>, values array<array<double>>, labels array<int>"
-    rows = with_text_columns(sample, text_col, start, fields, keep=[id_col]).orderBy(id_col).collect()
+    rows = with_text_columns(sample, text_col, start, fields, keep=[id_col]).collect()
+    rows.sort(key=lambda r: (r[id_col] is not None, r[id_col]))
     kinds = np.array([k for r in rows for k in r["kinds"]], dtype=object)
     if not len(kinds):
         return PersonalDataModel(BoostedTrees(), dict.fromkeys(KINDS, 2.0))
@@ -292,7 +327,10 @@ def fit_personal_data_model(
 
 
 def with_spans(df: DataFrame, model: PersonalDataModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``spans``: kind, start, end (exclusive, in characters) and whether a base pattern found it."""
+    """Add ``spans``: kind, start, end (exclusive, in characters) and whether a base pattern found it.
+
+    Null and empty texts have none.
+    """
 
     def start():
         names = ("kind", "start", "end", "base")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cropflow.llm.tables import with_row_numbers
 
-# A key jumps about ln(shards) times; more than this many jumps do not occur in practice.
-MOST_JUMPS = 64
+# A key jumps about ln(shards) times, and hardly ever more often than this.
+FIRST_JUMPS = 64
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -30,8 +30,11 @@ def jump_shard(key: Column, shards: int) -> Column:
         return F.when(state["next"] < shards, moved).otherwise(state)
 
     start = F.struct(F.lit(0).cast("bigint").alias("shard"), F.lit(0).cast("bigint").alias("next"))
-    steps = F.sequence(F.lit(1), F.lit(min(shards, MOST_JUMPS)))
-    return F.aggregate(steps, start, jump, lambda state: state["shard"].cast("int"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(min(shards, FIRST_JUMPS))), start, jump)
+    if shards > FIRST_JUMPS:  # the few keys that are still below go on; each jump leads at least one bucket further
+        further = F.aggregate(F.sequence(F.lit(FIRST_JUMPS + 1), F.lit(shards)), found, jump)
+        found = F.when(found["next"] < shards, further).otherwise(found)
+    return found["shard"].cast("int")
 
 
 def shard_rows(df: DataFrame, key: str, shards: int) -> DataFrame:
@@ -45,4 +48,4 @@ def shard_rows(df: DataFrame, key: str, shards: int) -> DataFrame:
     rows = df.drop("slot").withColumns(
         {"shard": jump_shard(F.col(key), shards), "grown_shard": jump_shard(F.col(key), shards + 1)}
     )
-    return with_row_numbers(rows, ["shard"], key, "slot")
+    return with_row_numbers(rows, ["shard"], [key], "slot")

@@ -104,16 +104,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_numbers(df: DataFrame, groups: list[str], key: str, name: str) -> DataFrame:
+def with_row_numbers(df: DataFrame, groups: list[str], key: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, whatever the group's size.
 
-    A group is split by the hash of ``key`` into as many parts as the session
+    The columns ``key`` fix the order; they should tell rows apart, so that a
+    repeated task numbers them alike. A group is split by their hash into as many parts as the session
     has shuffle partitions. Parts are numbered on their own and start where
     the part before them ends, so no group has to fit into one task.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = df.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)))
-    by_part = Window.partitionBy(*groups, "__part").orderBy(key)
+    split = df.withColumn("__part", F.pmod(F.xxhash64(*key), F.lit(parts)))
+    by_part = Window.partitionBy(*groups, "__part").orderBy(*key)
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         split.groupBy(*groups, "__part")

@@ -58,6 +58,7 @@ class ToxicityModel:
         sizes = np.array([len(t) for t in texts], np.int64) + len(gap)
         numbers = table.numbers([w for t in texts for w in (*t, *gap)]) if texts else np.empty(0, np.int64)
         owner = np.repeat(np.arange(len(texts)), sizes)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(numbers))  # words from here to the end of the text's gap
         top = np.zeros((len(texts), len(self.weights)))
         for at in range(0, len(numbers), WORDS_AT_ONCE):
             rows = table.values[numbers[at : at + WORDS_AT_ONCE + len(gap)]]
@@ -70,6 +71,7 @@ class ToxicityModel:
                 for place in range(width):
                     value += rows[place : place + n, column : column + FILTERS]
                     column += FILTERS
+                value[left[at : at + n] < width] = -np.inf  # would reach into the next text
                 best = np.maximum.reduceat(value, starts, axis=0) + self.biases[width]
                 part = slice(k * FILTERS, (k + 1) * FILTERS)
                 top[own, part] = np.maximum(top[own, part], best)
@@ -123,7 +125,7 @@ def train(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, roun
             tops, places = [], []
             for w in WIDTHS:
                 z = sum(padded[p : p + len(x)] @ model.filters[w][p] for p in range(w)) + model.biases[w]
-                best = np.stack([a + z[a : a + n].argmax(axis=0) for a, n in zip(starts, sizes)])
+                best = np.stack([a + z[a : a + max(n - w + 1, 1)].argmax(axis=0) for a, n in zip(starts, sizes)])
                 places.append(best)
                 tops.append(z[best, np.arange(FILTERS)])
             hidden = np.maximum(np.concatenate(tops, axis=1), 0)

@@ -12,7 +12,11 @@ LETTER_RUN = re.compile(r"[^\W\d_]+")
 
 def letter_words(text: str | None) -> list[str]:
     """Runs of letters in lower case; none for null and empty texts."""
-    return LETTER_RUN.findall(text.lower()) if text else []
+    found = LETTER_RUN.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes number signs such as ² and ½, which are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 class _Numbers(dict):

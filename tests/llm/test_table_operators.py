@@ -71,7 +71,7 @@ def test_packing_fills_sequences_without_gaps(spark):
     random = np.random.default_rng(2)
     lengths = [*random.integers(1, 101, 400).tolist(), *[100] * 50, *[1] * 30]
     df = spark.createDataFrame([(i % 300, n, "own") for i, n in enumerate(lengths)], "doc_id int, length int, offset string")
-    rows = packing.pack_pieces(df, 100, "doc_id").orderBy("sequence_id", "offset").collect()
+    rows = packing.pack_pieces(df, 100, ["doc_id"]).orderBy("sequence_id", "offset").collect()
     assert sorted(r["length"] for r in rows) == sorted(lengths)
     ends = {}
     for r in rows:
@@ -80,7 +80,7 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert max(ends.values()) <= 100
     least = max(sum(lengths) / 100, sum(n > 50 for n in lengths))
     assert len(ends) <= 1.02 * least + 1
-    assert packing.pack_pieces(df.limit(0), 100, "doc_id").count() == 0
+    assert packing.pack_pieces(df.limit(0), 100, ["doc_id"]).count() == 0
 
 
 def test_packed_documents_may_lack_or_share_ids(spark, monkeypatch):
@@ -106,6 +106,55 @@ def test_shards_are_even_numbered_and_stable(spark):
     assert sharding.shard_rows(df.limit(0), "id", 8).count() == 0
 
 
+@pytest.mark.parametrize("shards, first_jumps", [(1, 64), (8, 64), (500, 64), (500, 2)])
+def test_jump_shards_equal_a_plain_loop(spark, monkeypatch, shards, first_jumps):
+    monkeypatch.setattr(sharding, "FIRST_JUMPS", first_jumps)
+    draws = F.array(*(F.shiftrightunsigned(F.xxhash64("id", F.lit(i)), 33) for i in range(1, 40)))
+    rows = spark.range(300).select("id", draws.alias("draws"), sharding.jump_shard(F.col("id"), shards).alias("shard")).collect()
+    for row in rows:
+        bucket, following, numbers = 0, 0, iter(row["draws"])
+        while following < shards:
+            bucket = following
+            following = int((bucket + 1) / ((next(numbers) + 1) / (1 << 31)))
+        assert row["shard"] == bucket
+
+
+def test_fingerprints_equal_a_vote_bit_by_bit():
+    import xxhash
+
+    random = np.random.default_rng(3)
+    for words in (0, 1, 2, 3, 50, 70_000):
+        text = " ".join(random.choice(["Aa", "b", "É", "cd"], words))
+        parts = text.replace("A", "a").split()
+        shingles = [" ".join(parts[i : i + 3]) for i in range(max(len(parts) - 2, 1))] if parts else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) == expected
+
+
+def test_token_pieces_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = [*ODD_TEXTS, "many words here. " * 20_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {}
+    for row in packing.token_pieces(df, path, end_id=0, capacity=64).orderBy("doc_id", "piece").collect():
+        before = found.setdefault(row["doc_id"], [])
+        assert (row["start"], row["length"]) == (len(before), len(row["ids"]) // 4) and (row["length"] == 64 or row["piece"] == 0)
+        before += np.frombuffer(row["ids"], "<u4").tolist()
+    for i, text in enumerate(texts):
+        assert found[i] == [*library.encode(text or "", add_special_tokens=False).ids, 0]
+
+
+def test_links_of_busy_ids_reach_their_component(spark):
+    links = [(0, i) for i in range(2, 400)] + [(i, 1000) for i in range(2, 300)] + [(2000 + i, 2001 + i) for i in range(50)]
+    found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert found == {**dict.fromkeys([0, *range(2, 400), 1000], 0), **dict.fromkeys(range(2000, 2051), 2000)}
+
+
 def test_components_of_a_long_chain_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100), (200, 201), (201, 200)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -176,3 +176,106 @@ def test_models_of_empty_tables_judge_every_text(spark):
     assert toxicity.keep_clean(some, judge).count() == 2
     assert quality.fit_quality_rules(empty, empty).rules == ()
     assert pii.redact(some, pii.fit_personal_data_model(empty)).count() == 2
+
+
+def test_zeros_long_names_and_many_addresses_in_one_text():
+    # Invented contact data.
+    assert pii.base_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)]
+    assert pii.base_spans("1.2.3." + "9" * 5000) == []
+    name = "n" * 100
+    assert ("email", 4, 4 + 100 + 4 + 8) in pii.candidate_spans(f"ask {name}(at)host.org")
+    text = " ".join(f"u{i}@h.example.com from 10.0.0.{i % 256}" for i in range(100_000))
+    found = pii.PersonalDataModel(pii.BoostedTrees(), dict.fromkeys(pii.KINDS, 2.0)).spans(text)
+    assert len(found) == 200_000 and pii.training_examples(text[:50_000])
+
+
+def test_covered_parts_answer_like_a_plain_search():
+    random = np.random.default_rng(1)
+    spans = [(int(a), int(a + n)) for a, n in zip(random.integers(0, 300, 25), random.integers(1, 9, 25))]
+    covered = pii._Covered(spans)
+    for a, b in [(i, i + n) for i in range(310) for n in (1, 4)]:
+        assert covered.touches(a, b) == any(a < e and s < b for s, e in spans)
+        if not covered.touches(a, b) and random.random() < 0.1:
+            covered.add(a, b)
+            spans.append((a, b))
+
+
+def test_texts_without_letters_have_no_language(spark):
+    known = spark.createDataFrame([(i, "sherin wothe", "bb") for i in range(40)], "doc_id int, text string, lang string")
+    model = language.fit_language_model(known)
+    odd = spark.createDataFrame([(1, "½ ²"), (2, "x² sherin"), (3, "wothe " * 100_000)], "doc_id int, text string")
+    assert {r["doc_id"]: r["language"] for r in language.with_language(odd, model).collect()} == {1: "und", 2: "bb", 3: "bb"}
+
+
+def test_every_language_is_learned_and_common_ones_are_bounded(spark):
+    letters = np.random.default_rng(4).integers(97, 123, (4000, 8)).astype(np.uint8)
+    rows = [(i, bytes(word).decode(), "aa", "x") for i, word in enumerate(letters)]
+    rows += [(10_000 + i, "sherin wothe", f"r{i}", "x") for i in range(60)]  # invented: one text for each language
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string, language_family string")
+    model = language.fit_language_model(df, most_texts=200)
+    assert model.languages == tuple(sorted({r[2] for r in rows}))
+    assert len(model.levels[-1].keys) < len(language.fit_language_model(df).levels[-1].keys)
+    unlearned = language.with_language(df, language.fit_language_model(df.limit(0)))
+    assert set(unlearned.columns) == {*df.columns, "language", "language_score", "language_rejected"}
+
+
+def plain_kneser_ney(words, word):
+    """Log-probability of a word, each character predicted from up to three before it."""
+    padded = [f"\0\0\0{w}\0" for w in words]
+    counts = {4: Counter(p[i - 3 : i + 1] for p in padded for i in range(3, len(p)))}
+    for n in (3, 2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    alphabet = len(counts[1])
+
+    def p(gram):
+        if not gram:
+            return 1 / (alphabet + 1)
+        own = counts[len(gram)]
+        once, twice = (sum(v == k for v in own.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        after = {g: v for g, v in own.items() if g[:-1] == gram[:-1]}
+        if not after:
+            return p(gram[1:])
+        total = sum(after.values())
+        return max(own[gram] - discount, 0) / total + discount * len(after) / total * p(gram[1:])
+
+    text = f"\0\0\0{word}\0"
+    return sum(np.log(p(text[i - 3 : i + 1])) for i in range(3, len(text)))
+
+
+def test_language_model_equals_a_plain_scorer():
+    texts = {"aa": ["baku", "lomi", "baba", "kulo", "baku"], "bb": ["rinsha", "wothe", "sharin", "bathe"]}
+    tables = [np.unique(language.word_grams(words)[0], return_counts=True) for words in texts.values()]
+    model = language.build_model(tuple(texts), tables)
+    # Both languages share one alphabet for characters that neither has seen.
+    letters = len({c for words in texts.values() for w in words for c in w} | {"\0"})
+    for word in ("baku", "lothe", "sharinku"):
+        rows = model.word_rows([word])[0]
+        assert rows[-1] == len(word) + 1
+        for i, words in enumerate(texts.values()):
+            own = len({c for w in words for c in w} | {"\0"})
+            if own == letters:
+                assert rows[i] == pytest.approx(plain_kneser_ney(words, word))
+    alone = language.build_model(("aa",), tables[:1])
+    for word in ("baku", "milo", "kubalomi", "xyz"):
+        assert alone.word_rows([word])[0, 0] == pytest.approx(plain_kneser_ney(texts["aa"], word))
+
+
+def test_toxicity_margins_equal_a_plain_loop():
+    random = np.random.default_rng(2)
+    judge = toxicity.ToxicityModel(language.LanguageModel((), (), 0.0))
+    judge.vectors = random.normal(size=judge.vectors.shape).astype(np.float32)
+    judge.vectors[0] = 0
+    for w in toxicity.WIDTHS:
+        judge.filters[w] = random.normal(size=(w, toxicity.DIMENSIONS, toxicity.FILTERS)).astype(np.float32)
+        judge.biases[w] = random.normal(size=toxicity.FILTERS).astype(np.float32)
+    judge.weights, judge.bias = random.normal(size=len(judge.weights)), 0.3
+    texts = [["one"], ["two", "three", "one", "four"], ["five"] * 7, []]
+    found = judge.margins(judge.word_table(), texts)
+    for text, margin in zip(texts, found):
+        vectors = [judge.vectors[toxicity.word_buckets([w])[0]].sum(axis=0) for w in text] + [np.zeros(toxicity.DIMENSIONS)] * 2
+        tops = []
+        for w in toxicity.WIDTHS:
+            windows = [sum(vectors[i + k] @ judge.filters[w][k] for k in range(w)) for i in range(len(vectors) - w + 1)]
+            tops.append(np.maximum(np.max(windows, axis=0) + judge.biases[w], 0) if windows else np.zeros(toxicity.FILTERS))
+        assert margin == pytest.approx(np.concatenate(tops) @ judge.weights + judge.bias, rel=1e-4)
