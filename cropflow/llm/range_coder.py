@@ -1,14 +1,16 @@
-"""Adaptive range coding of token ids in blocks that are coded side by side.
+"""Adaptive range coding of token ids by mixed predictions, in blocks that are coded side by side.
 
 Every block starts from the same state, has a checksum and can be decoded on
 its own. Numpy steps through all blocks together, one token of each at a time.
 
-For each token a model of order 2 (the last two ids) and one of order 1 (the
-last id) name the id that followed last time. How often each was right in the
-same situation gives the shares of the coding range for "first guess", "second
-guess" and "neither". In the last case the id is coded by its band, a group
-of ids whose width grows with the id, under band counts kept so far (order 0), and
-by its place in the band.
+Three orders of context judge each next id: order 2 (the last two ids) and
+order 1 (the last id) remember the id that followed last time and how often in
+a row it did, and order 0 knows how common each id is. For the id that the
+longest known context expects, and then for that of order 1, the three judgements
+are combined with weights that follow their success within the block. This
+gives the shares of the coding range for "first guess", "second guess" and
+"neither"; in the last case the id is coded by its order-0 share. All
+arithmetic is in whole numbers, so that any machine decodes what another wrote.
 """
 
 from __future__ import annotations
@@ -18,125 +20,153 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TRC1"
-BLOCK = 2048
-SLOTS = 2048  # remembered contexts per block and order
-UNKNOWN = np.int64(-1)
-PLAIN_IDS = 32  # ids below have a band each; from there on 16 bands for each power of two
-SHARE_BITS = 12
-RECOUNT = 64  # tokens between two recounts of the bands
+MAGIC = b"TRC2"
+BLOCK = 512
+SLOTS = 512  # remembered contexts per block and order
+UNKNOWN = -1
+SURE = 7  # repeats beyond this make a context no surer
+BITS = 12  # of the shares of guesses
+ONE = 1 << BITS
+COMMON_BITS = 22  # of the order-0 shares; a run holds fewer distinct ids than that allows
 LEAST = np.uint64(1 << 31)
 LOW_BITS = np.uint64((1 << 31) - 1)
 WORD = np.uint64((1 << 32) - 1)
 
 
-def _bands(top: int) -> tuple[np.ndarray, np.ndarray]:
-    """First id and log2 of the width of each band, up to the band of ``top``."""
-    first, bits = list(range(PLAIN_IDS)), [0] * PLAIN_IDS
-    power = 1
-    while first[-1] + (1 << bits[-1]) <= top:
-        start = PLAIN_IDS << (power - 1)
-        first += [start + (i << power) for i in range(16)]
-        bits += [power] * 16
-        power += 1
-    return np.array(first, np.int64), np.array(bits, np.int64)
+def _squashed() -> np.ndarray:
+    """Shares for log-odds from -2047 to 2047, in steps of 1/256, between points of the logistic curve."""
+    points = [1, 2, 3, 6, 10, 16, 27, 45, 73, 120, 194, 310, 488, 747, 1101, 1546]
+    points += [2047, 2549, 2994, 3348, 3607, 3785, 3901, 3975, 4022, 4050, 4068, 4079, 4085, 4089, 4092, 4093, 4094]
+    x = np.arange(4095) + 1
+    at, rest = x >> 7, x & 127
+    points = np.array([*points, 4094])
+    return (points[at] * (128 - rest) + points[at + 1] * rest + 64) >> 7
+
+
+SQUASHED = _squashed().astype(np.int32)
+STRETCHED = np.clip(np.searchsorted(SQUASHED, np.arange(ONE)), 0, 4094).astype(np.int32) - 2047  # its inverse
 
 
 class _Model:
-    """Predictions for the next token of each block; sender and receiver keep equal copies."""
+    """Predictions for the next token of each block; sender and receiver keep equal copies.
+
+    Tokens are given by their places among the distinct ids.
+    """
 
-    def __init__(self, lanes: int, bands: int):
-        self.lanes, self.bands = lanes, bands
+    def __init__(self, lanes: int, shares: np.ndarray):
         self.table = np.arange(lanes) * SLOTS
-        self.one = np.full(lanes * SLOTS, UNKNOWN)
-        self.two = np.full(lanes * SLOTS, UNKNOWN)
-        self.states = np.arange(lanes) * 4
-        self.first_right = np.full(lanes * 4, 1 << (SHARE_BITS - 2), np.int64)
-        self.second_right = np.full(lanes * 4, 1 << (SHARE_BITS - 3), np.int64)
+        self.ids = np.full((2, lanes * SLOTS), UNKNOWN, np.int32)
+        self.runs = np.zeros((2, lanes * SLOTS), np.int8)
+        known = STRETCHED[np.minimum(shares >> (COMMON_BITS - BITS), ONE - 1)]
+        self.common = np.append(known, STRETCHED[0])  # the last one is that of UNKNOWN
+        # How often a guess was right, by the run of its context; one table for each guess and judging order.
+        states = 3 * (SURE + 1)
+        self.states = np.arange(lanes) * states
+        start = np.tile(np.repeat([ONE // 8, ONE // 2, ONE // 64], SURE + 1), lanes).astype(np.int32)
+        self.right = [start.copy() for _ in range(3)]
+        self.weights = [np.full((n, lanes), 1 << 15, np.int32) for n in (3, 2)]
+        self.weights[0][2] = self.weights[1][1] = 1 << 13
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
-        self.counts = np.ones((lanes, bands), np.int64)
-        self.row = np.arange(lanes) * (bands + 1)
-        self.seen = 0
-        self._recount()
-
-    def _recount(self) -> None:
-        room = (1 << SHARE_BITS) - self.bands
-        shares = 1 + self.counts * room // self.counts.sum(axis=1, keepdims=True)
-        self.edges = np.concatenate([np.zeros((self.lanes, 1), np.int64), shares.cumsum(axis=1)], axis=1).ravel()
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The two guesses and their shares of the range."""
-        self.at_one = self.table + (self.last * 40503 >> 4) % SLOTS
-        self.at_two = self.table + (self.last * 40503 + self.before * 30011 >> 3) % SLOTS
-        second, longer = self.one[self.at_one], self.two[self.at_two]
-        known = longer != UNKNOWN
-        first = np.where(known, longer, second)
-        self.state = self.states + 2 * known + np.where(known, second != longer, second == UNKNOWN)
-        a = np.clip(self.first_right[self.state], 16, (1 << SHARE_BITS) - 64)
-        b = np.maximum(((1 << SHARE_BITS) - a) * self.second_right[self.state] >> (SHARE_BITS + 1), 1)
-        return first, second, a, b
-
-    def update(self, ids: np.ndarray, choice: np.ndarray, band: np.ndarray) -> None:
-        right = self.first_right[self.state]
-        self.first_right[self.state] = right + (((choice == 0) << SHARE_BITS) - right >> 4)
-        right, missed = self.second_right[self.state], choice > 0
-        self.second_right[self.state] = right + missed * (((choice == 1) << SHARE_BITS) - right >> 4)
-        self.one[self.at_one] = ids
-        self.two[self.at_two] = ids
-        self.counts.ravel()[np.arange(self.lanes) * self.bands + band] += 8 * (choice == 2)
-        self.before, self.last = self.last, ids
-        self.seen += 1
-        if self.seen % RECOUNT == 0:
-            self._recount()
+        hashed = self.last * 40503
+        self.at = self.table + (hashed >> 4) % SLOTS, self.table + (hashed + self.before * 30011 >> 3) % SLOTS
+        one, two = self.ids[0][self.at[0]], self.ids[1][self.at[1]]
+        self.run = self.runs[0][self.at[0]], self.runs[1][self.at[1]]
+        known = two != UNKNOWN
+        first = np.where(known, two, one)
+        self.differ = one != first
+        own = self.states + self.run[0]
+        self.state = (
+            self.states + self.run[1] + (SURE + 1) * known,
+            own + np.where(self.differ, 2 * (SURE + 1), SURE + 1),
+            own,
+        )
+        judged = [STRETCHED[right[state]] for right, state in zip(self.right, self.state)]
+        self.inputs = np.stack([judged[0], judged[1], self.common[first]]), np.stack([judged[2], self.common[one]])
+        self.shares = [
+            SQUASHED[np.clip(np.einsum("ij,ij->j", w, x) >> 16, -2047, 2047) + 2047] for w, x in zip(self.weights, self.inputs)
+        ]
+        a = np.clip(self.shares[0], 1, ONE - 64)
+        b = np.maximum((ONE - a) * self.shares[1] >> (BITS + 1), 1)
+        return first, one, a, b
+
+    def update(self, token: np.ndarray, choice: np.ndarray) -> None:
+        hit, second = choice == 0, choice == 1
+        for right, state, good, counts in zip(self.right, self.state, (hit, hit, second), (1, 1, ~hit & self.differ)):
+            old = right[state]
+            right[state] = old + counts * ((good * np.int32(ONE - 1) - old) >> 4)
+        for weights, inputs, share, good, counts in zip(self.weights, self.inputs, self.shares, (hit, second), (1, ~hit & self.differ)):
+            weights += inputs * (counts * (good * np.int32(ONE) - share)) >> 10
+        for order in (0, 1):
+            at = self.at[order]
+            same = self.ids[order][at] == token
+            self.runs[order][at] = np.minimum(self.run[order] + 1, SURE) * same
+            self.ids[order][at] = token
+        self.before, self.last = self.last, token
+
+
+def _order_zero(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and how common each is, on a scale of 256 steps that the file can hold in a byte each."""
+    distinct, counts = np.unique(ids, return_counts=True)
+    return distinct, np.minimum(np.round(8 * np.log2(counts)), 255).astype(np.uint8)
+
+
+def _shares(levels: np.ndarray) -> np.ndarray:
+    """Whole shares of 2**COMMON_BITS, at least 1, for the levels of the file."""
+    steps = np.array([256, 279, 304, 332, 362, 395, 431, 470])  # 256 times the eighth roots of 2
+    size = steps[levels & 7] << (levels >> 3).astype(np.int64)
+    room = (1 << COMMON_BITS) - len(levels)
+    shares = 1 + size * (room >> 4) // ((int(size.sum()) + 15) >> 4)
+    shares[np.argmax(shares)] += (1 << COMMON_BITS) - int(shares.sum())
+    return shares
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Code ids below 2**31; the result holds all that ``decode`` needs."""
-    n, top = len(ids), int(ids.max(initial=0))
+    n = len(ids)
     lanes = -(-n // BLOCK)
-    head = MAGIC + struct.pack("<QI", n, top)
     if not n:
-        return head
+        return MAGIC + struct.pack("<QII", 0, 0, 0)
     sums = [zlib.crc32(ids[i : i + BLOCK].astype("<u4").tobytes()) for i in range(0, n, BLOCK)]
+    distinct, levels = _order_zero(ids)
+    table = zlib.compress(np.diff(distinct, prepend=0).astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes() + levels.tobytes())
+    head = MAGIC + struct.pack("<QII", n, len(distinct), len(table)) + table
+    shares = _shares(levels)
+    edges = np.append(0, np.cumsum(shares))
     tokens = np.zeros(lanes * BLOCK, np.int64)
-    tokens[:n] = ids
+    tokens[:n] = np.searchsorted(distinct, ids)
     tokens = np.ascontiguousarray(tokens.reshape(lanes, BLOCK).T)
-    first_id, width = _bands(top)
-    model, lane = _Model(lanes, len(first_id)), np.arange(lanes)
+    model, lane = _Model(lanes, shares), np.arange(lanes)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, LEAST << np.uint64(31))
     words, used = np.zeros((2 * BLOCK + 2) * lanes, np.uint64), np.zeros(lanes, np.int64)
-    steps = BLOCK if lanes > 1 else n
-    all_bands = np.searchsorted(first_id, tokens[:steps], side="right") - 1
 
-    def narrow(start, share, bits):
-        nonlocal low, size
-        part = size >> bits.astype(np.uint64)
-        low = low + part * start.astype(np.uint64)
-        size = part * share.astype(np.uint64)
+    def narrow(of, start, share, bits):
+        part = size[of] >> np.uint64(bits)
+        low[of] += part * start.astype(np.uint64)
+        size[of] = part * share.astype(np.uint64)
 
     def shift_out():
-        nonlocal low, size, used
-        words[used * lanes + lane] = low >> np.uint64(31)
-        small = size < LEAST
-        used = used + small
-        low = np.where(small, (low & LOW_BITS) << np.uint64(32), low)
-        size = np.where(small, size << np.uint64(32), size)
-
-    share_bits = np.full(lanes, SHARE_BITS)
-    for step in range(steps):
-        token, band = tokens[step], all_bands[step]
+        small = np.flatnonzero(size < LEAST)
+        words[used[small] * lanes + small] = low[small] >> np.uint64(31)
+        used[small] += 1
+        low[small] = (low[small] & LOW_BITS) << np.uint64(32)
+        size[small] <<= np.uint64(32)
+
+    for step in range(BLOCK if lanes > 1 else n):
+        token = tokens[step]
         first, second, a, b = model.predict()
         choice = np.where(token == first, 0, np.where(token == second, 1, 2))
-        other = choice == 2
-        start = np.where(choice == 0, 0, np.where(other, a + b, a))
-        narrow(start, np.where(choice == 0, a, np.where(other, (1 << SHARE_BITS) - a - b, b)), share_bits)
-        edge = model.edges[model.row + band]
-        narrow(edge * other, np.where(other, model.edges[model.row + band + 1] - edge, 1), SHARE_BITS * other)
+        starts, parts = np.stack([np.zeros_like(a), a, a + b]), np.stack([a, b, ONE - a - b])
+        narrow(slice(None), starts[choice, lane], parts[choice, lane], BITS)
         shift_out()
-        narrow((token - first_id[band]) * other, np.ones(lanes, np.int64), width[band] * other)
-        shift_out()
-        model.update(token, choice, band)
+        other = np.flatnonzero(choice == 2)
+        if len(other):
+            narrow(other, edges[token[other]], shares[token[other]], COMMON_BITS)
+            shift_out()
+        model.update(token, choice)
     for _ in range(2):
         words[used * lanes + lane] = low >> np.uint64(31)
         used, low = used + 1, (low & LOW_BITS) << np.uint64(32)
@@ -153,11 +183,15 @@ def decode(data: bytes) -> np.ndarray:
     """The ids that ``encode`` was given; raises ValueError if a block's checksum differs."""
     if data[:4] != MAGIC:
         raise ValueError("not a block of coded token ids")
-    n, top = struct.unpack_from("<QI", data, 4)
+    n, kinds, size_of_table = struct.unpack_from("<QII", data, 4)
     lanes = -(-n // BLOCK)
     if not n:
         return np.empty(0, np.uint32)
-    at = 16
+    at = 20 + size_of_table
+    table = np.frombuffer(zlib.decompress(data[20:at]), np.uint8)
+    steps_between = np.ascontiguousarray(table[: 4 * kinds].reshape(4, kinds).T).view("<u4").ravel()
+    distinct, shares = np.cumsum(steps_between, dtype=np.int64), _shares(table[4 * kinds :])
+    edges = np.append(0, np.cumsum(shares))
     used = np.frombuffer(data, "<u4", lanes, at).astype(np.int64)
     sums = np.frombuffer(data, "<u4", lanes, at + 4 * lanes)
     words = np.zeros((lanes, int(used.max()) + 3), np.uint64)
@@ -165,56 +199,44 @@ def decode(data: bytes) -> np.ndarray:
     words = np.ascontiguousarray(words.T)
     value = (words[0] << np.uint64(31)) | (words[1] >> np.uint64(1))
     following = (((words[1:-1] & np.uint64(1)) << np.uint64(31)) | (words[2:] >> np.uint64(1))).ravel()
-    first_id, width = _bands(top)
-    model, lane = _Model(lanes, len(first_id)), np.arange(lanes)
+    last_word = len(following) // lanes - 1
+    model, lane = _Model(lanes, shares), np.arange(lanes)
     size, read = np.full(lanes, LEAST << np.uint64(31)), np.zeros(lanes, np.int64)
-    steps = BLOCK if lanes > 1 else n
     out = np.zeros((BLOCK, lanes), np.int64)
-    share_bits = np.full(lanes, SHARE_BITS)
-    last_word = len(following) // lanes - 1
-    halves = [1 << i for i in range(int(len(first_id)).bit_length() - 1, -1, -1)]
 
-    def place(bits):
-        nonlocal part
-        part = size >> bits.astype(np.uint64)
-        return np.minimum(value // part, (np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1)).astype(np.int64)
+    def place(of, bits):
+        part = size[of] >> np.uint64(bits)
+        return part, np.minimum(value[of] // part, np.uint64((1 << bits) - 1)).astype(np.int64)
 
-    def narrow(start, share):
-        nonlocal value, size
-        value = value - part * start.astype(np.uint64)
-        size = part * share.astype(np.uint64)
+    def narrow(of, part, start, share):
+        value[of] -= part * start.astype(np.uint64)
+        size[of] = part * share.astype(np.uint64)
 
     def shift_in():
-        nonlocal value, size, read
-        small = size < LEAST
-        value = np.where(small, (value << np.uint64(32)) | following[np.minimum(read, last_word) * lanes + lane], value)
-        size = np.where(small, size << np.uint64(32), size)
-        read = read + small
+        small = np.flatnonzero(size < LEAST)
+        value[small] = (value[small] << np.uint64(32)) | following[np.minimum(read[small], last_word) * lanes + small]
+        size[small] <<= np.uint64(32)
+        read[small] += 1
 
-    part = size
     with np.errstate(divide="ignore"):  # a damaged block can lead to an empty range; its checksum tells
-        for step in range(steps):
+        for step in range(BLOCK if lanes > 1 else n):
             first, second, a, b = model.predict()
-            found = place(share_bits)
+            part, found = place(slice(None), BITS)
             choice = (found >= a).astype(np.int64) + (found >= a + b)
-            other = choice == 2
-            start = np.where(choice == 0, 0, np.where(other, a + b, a))
-            narrow(start, np.where(choice == 0, a, np.where(other, (1 << SHARE_BITS) - a - b, b)))
-            found = place(SHARE_BITS * other)
-            band = np.zeros(lanes, np.int64)
-            for half in halves:
-                further = np.minimum(band + half, len(first_id))
-                band = np.where((model.edges[model.row + further] <= found) & (band + half < len(first_id)), further, band)
-            edge = model.edges[model.row + band]
-            narrow(edge * other, np.where(other, model.edges[model.row + band + 1] - edge, 1))
-            shift_in()
-            inside = place(width[band] * other)
-            narrow(inside, np.ones(lanes, np.int64))
+            starts, parts = np.stack([np.zeros_like(a), a, a + b]), np.stack([a, b, ONE - a - b])
+            narrow(slice(None), part, starts[choice, lane], parts[choice, lane])
             shift_in()
-            token = np.where(other, first_id[band] + inside, np.where(choice == 0, first, second))
+            token = np.where(choice == 0, first, second)
+            other = np.flatnonzero(choice == 2)
+            if len(other):
+                part, found = place(other, COMMON_BITS)
+                at = np.searchsorted(edges, found, side="right") - 1
+                narrow(other, part, edges[at], shares[at])
+                shift_in()
+                token[other] = at
             out[step] = token
-            model.update(token, choice, band)
-    ids = out.T.ravel()[:n].astype("<u4")
+            model.update(token, choice)
+    ids = distinct[out.T.ravel()[:n]].astype("<u4")
     for i, expected in enumerate(sums):
         if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].tobytes()) != expected:
             raise ValueError(f"checksum of block {i} differs")

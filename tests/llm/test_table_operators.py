@@ -1,6 +1,7 @@
 """Corpus operators that compare, number or store rows, against brute force and exact round trips."""
 
 import os
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -48,6 +49,15 @@ def test_range_coder_round_trip(ids):
     assert range_coder.decode(range_coder.encode(np.array(ids, np.int64))).tolist() == ids
 
 
+def test_mixed_predictions_beat_a_general_compressor():
+    # Invented text: phrases of common and rare words that return now and then.
+    random = np.random.default_rng(5)
+    words = np.minimum(random.zipf(1.3, 60_000), 40_000)
+    phrases = [words[i : i + 6] for i in range(0, 3000, 6)]
+    ids = np.concatenate([phrases[random.integers(500)] if random.random() < 0.3 else words[i : i + 6] for i in range(3000, 59_000, 6)])
+    assert len(range_coder.encode(ids)) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def test_range_coder_reports_damage():
     coded = bytearray(range_coder.encode(np.arange(5000) % 97))
     coded[-300] ^= 255
