@@ -3,7 +3,8 @@
 ``STAGES`` names the steps in order. Each takes (spark, docs, data_dir) and
 returns what it keeps: all but the last return documents with the columns they
 got. ``run`` applies them and stores each result, so that a step reads a plain
-table and a lost executor costs no more than the step under way.
+table and a lost executor costs no more than the step under way. A result is
+removed once the next one is stored; only the last stays.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cropflow.llm import language, packing, pii, quality, simhash, toxicity
 from cropflow.llm.jobs import SEQUENCE_TOKENS, documents_table, labels_table, tokenizer_file
-from cropflow.session import workspace
+from cropflow.session import remove_run_folder, workspace
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +58,11 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder and return the packed sequences."""
     docs, root = documents_table(spark, data_dir), f"{workspace(spark)}/corpus/{uuid.uuid4().hex}"
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{root}/{name}")
         docs = spark.read.parquet(f"{root}/{name}")
+        if before:
+            remove_run_folder(spark, before)
+        before = f"{root}/{name}"
     return docs

@@ -305,7 +305,7 @@ def yield_by_season_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation count and yield statistics per field."""
-    return reports.yield_by_field(silver_rows(spark, data_dir, columns=["field_id", "Yield_tons_per_hectare"]))
+    return reports.yield_by_field(silver_rows(spark, data_dir, columns=["field_id", "observed_on", "Yield_tons_per_hectare"]))
 
 
 def yield_by_farm(spark: SparkSession, data_dir: str) -> DataFrame:

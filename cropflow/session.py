@@ -81,6 +81,12 @@ def run_root(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the reliable checkpoint folder."""
     folder = ensure_checkpoint_dir(df.sparkSession)
