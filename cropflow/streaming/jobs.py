@@ -14,6 +14,8 @@ continuously instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +30,9 @@ ON_TIME_DAYS = 31
 MICROS_PER_DAY = 1_000_000 * 86_400
 DAILY_PARTS_DDL = (
     "observed_on date, Region string, on_time boolean, rows bigint, yield_rows bigint, yield_sum double, "
-    "last_received timestamp, batch_id int"
+    "last_received timestamp, level int, batch_id int"
 )
+MERGED_AT_ONCE = 16  # batch results that are merged into one, and merged ones again
 
 
 def _source(spark: SparkSession, path: str, schema, fmt: str, max_files: int | None) -> DataFrame:
@@ -167,7 +170,8 @@ def daily_observations_by_region(
 
     A row is late when it arrives after 00:00 UTC on observed day + 31 days.
     Every batch stores its own counts and sums under ``parts``, late rows apart
-    from the others; they add up to the current table and the late counts.
+    from the others; they add up to the current table and the late counts. Parts
+    are merged in levels, so that a batch or a reader takes in only a few.
 
     Arrival time alone closes a day: once a row has arrived after the day's
     last on-time instant, the batch writes the day's rows to ``final``, once.
@@ -186,20 +190,55 @@ def daily_observations_by_region(
             F.sum(y).alias("yield_sum"),
             F.max("received_at").alias("last_received"),
         )
-        parts.write.mode("overwrite").parquet(f"{out_dir}/parts/batch_id={batch_id}")
-        seen = _daily_parts(batch.sparkSession, out_dir).where(F.col("batch_id") <= batch_id)
-        arrival = F.unix_micros("last_received")
-        now, before = seen.agg(F.max(arrival), F.max(F.when(F.col("batch_id") < batch_id, arrival))).first()
+        parts.write.mode("overwrite").parquet(f"{out_dir}/parts/level=0/batch_id={batch_id}")
+        seen = _daily_parts(batch.sparkSession, out_dir, [*covering_parts(batch_id), (0, batch_id)])
+        arrival, earlier = F.unix_micros("last_received"), F.col("batch_id") < batch_id
+        now, before = seen.agg(F.max(arrival), F.max(F.when(earlier, arrival))).first()
         closed = _closes_at(F.col("observed_on")) < F.lit(now)
         if before is not None:
             closed = closed & (_closes_at(F.col("observed_on")) >= F.lit(before))
         _daily_totals(seen.where(closed)).write.mode("overwrite").parquet(f"{out_dir}/final/batch_id={batch_id}")
+        _merge_daily_parts(batch.sparkSession, out_dir, batch_id)
 
     return _start(obs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), trigger)
 
 
-def _daily_parts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(DAILY_PARTS_DDL).parquet(f"{out_dir}/parts")
+def covering_parts(batches: int) -> list[tuple[int, int]]:
+    """(level, last batch) of the fewest parts that hold the results of the first ``batches`` batches."""
+    found, level, size = [], 0, 1
+    while size * MERGED_AT_ONCE <= batches:
+        level, size = level + 1, size * MERGED_AT_ONCE
+    done = 0
+    while done < batches:
+        while done + size > batches:
+            level, size = level - 1, size // MERGED_AT_ONCE
+        done += size
+        found.append((level, done - 1))
+    return found
+
+
+def _daily_parts(spark: SparkSession, out_dir: str, parts: list[tuple[int, int]] | None = None) -> DataFrame:
+    """The named parts, or those that cover all batches so far."""
+    stored = spark.read.schema(DAILY_PARTS_DDL).parquet(f"{out_dir}/parts")
+    if parts is None:
+        batches = (re.search(r"level=0/batch_id=(\d+)/", name) for name in stored.inputFiles())
+        parts = covering_parts(max((int(b[1]) + 1 for b in batches if b), default=0))
+    wanted = F.lit(False)
+    for level, last in parts:
+        wanted = wanted | ((F.col("level") == level) & (F.col("batch_id") == last))
+    return stored.where(wanted)
+
+
+def _merge_daily_parts(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Merge the parts of each level that this batch completes; a repeated batch writes the same again."""
+    level, size = 1, MERGED_AT_ONCE
+    while (batch_id + 1) % size == 0:
+        step = size // MERGED_AT_ONCE
+        below = _daily_parts(spark, out_dir, [(level - 1, batch_id - i * step) for i in range(MERGED_AT_ONCE)])
+        sums = [F.sum(c).alias(c) for c in ("rows", "yield_rows", "yield_sum")]
+        merged = below.groupBy("observed_on", "Region", "on_time").agg(*sums, F.max("last_received").alias("last_received"))
+        merged.write.mode("overwrite").parquet(f"{out_dir}/parts/level={level}/batch_id={batch_id}")
+        level, size = level + 1, size * MERGED_AT_ONCE
 
 
 def _daily_totals(parts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cropflow import streaming
 from cropflow.operators import MissingColumnsError
 from cropflow.schema import OBSERVATION_SCHEMA_DDL
 from cropflow.sources import parse_upload_lines
+from cropflow.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
 from tests.test_sources import UPLOAD_LINES, UPLOAD_SCHEMA
 
@@ -100,6 +101,24 @@ def test_daily_report_drops_late_rows_and_keeps_final_state(spark, scratch_dir):
     assert closed == [[], [], [D, D, D + dt.timedelta(days=1)]]
 
 
+def test_merged_parts_change_nothing(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streaming_jobs, "MERGED_AT_ONCE", 2)
+    arrivals = [[_obs(k, D + dt.timedelta(days=20 * (k % 3)), T + dt.timedelta(days=9 * k))] for k in range(7)]
+    out, closed = _daily(spark, scratch_dir, arrivals)
+    total = sum(r["rows"] for r in streaming.read_daily_observations(spark, out).collect())
+    late = sum(r["late_rows"] for r in streaming.read_late_counts(spark, out).collect())
+    assert total + late == 7 and total == sum(received <= dt.datetime.combine(observed, dt.time()) + dt.timedelta(days=31) for ((_, _, _, observed, received, *_),) in arrivals)
+    assert closed[-1] == sorted(set(closed[-1])) and closed[-1]
+    read = streaming_jobs._daily_parts(spark, out)
+    assert {(r["level"], r["batch_id"]) for r in read.collect()} == {(2, 3), (1, 5), (0, 6)}
+
+
+def test_few_parts_cover_many_batches():
+    assert streaming_jobs.covering_parts(0) == []
+    assert streaming_jobs.covering_parts(100) == [*((1, 16 * i - 1) for i in range(1, 7)), *((0, i) for i in range(96, 100))]
+    assert len(streaming_jobs.covering_parts(100_000)) < 40
+
+
 def test_future_dated_row_closes_no_day(spark, scratch_dir):
     far = dt.date(2099, 1, 1)
     last_instant = dt.datetime(2021, 4, 1)
