@@ -518,6 +518,16 @@ def crop_production_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.crop_production_by_region(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
 
 
+def yield_gap_by_farm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tons per farm and season that its fields fall short of the best comparable ones."""
+    return fields.yield_gap_by_farm(observations_table(spark, data_dir), field_registry_table(spark, data_dir))
+
+
+def management_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields grouped into eight zones of similar climate and soil."""
+    return fields.management_zones(silver_rows(spark, data_dir, columns=["field_id", *fields.ZONE_MEANS]))
+
+
 def yield_anomaly_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field seasons whose yield is far from that of their crop and region."""
     return fields.yield_anomaly_by_field(observations_table(spark, data_dir))

@@ -2,10 +2,11 @@
 
 All are lazy ``DataFrame -> DataFrame`` functions unless stated; the few that
 run a Spark job up front (mean imputation, size-checked broadcasts, the
-iterative clipping loop, capped series) say so in their docstrings.
+iterative clipping loop, cluster centres, capped series) say so in their docstrings.
 """
 
 from cropflow.operators.clipping import sigma_clip
+from cropflow.operators.clusters import nearest_centre, settled_centres
 from cropflow.operators.columns import (
     MissingColumnsError,
     derive_if_present,
@@ -56,6 +57,7 @@ __all__ = [
     "level_segments",
     "linear_prediction",
     "missing_columns",
+    "nearest_centre",
     "null_counts",
     "numeric_columns",
     "numeric_means",
@@ -70,6 +72,7 @@ __all__ = [
     "round_rename",
     "row_mean",
     "select_present",
+    "settled_centres",
     "sigma_clip",
     "table_profile",
     "to_numeric",

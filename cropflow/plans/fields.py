@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropflow.functions import is_present
-from cropflow.operators import level_segments
+from cropflow.operators import exact_quantiles, level_segments, nearest_centre, settled_centres
+from cropflow.session import materialize
 
 YIELD = "Yield_tons_per_hectare"
 
@@ -49,17 +50,67 @@ def crop_rotation_yield(raw: DataFrame) -> DataFrame:
     )
 
 
+def _grown(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered fields with an area, per season: main crop, ``tons_per_ha`` and the registry's columns."""
+    known = registry.where(is_present(F.col("area_ha")) & (F.col("area_ha") > 0))
+    yields = main_crops(raw).where("yield_rows > 0").withColumn("tons_per_ha", F.col("yield_sum") / F.col("yield_rows"))
+    return yields.select("field_id", "season_year", "Crop", "tons_per_ha").join(known, "field_id")
+
+
 def crop_production_by_region(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registered region, season and main crop: fields, their area, and area times mean yield."""
-    known = registry.where(is_present(F.col("area_ha")) & (F.col("area_ha") > 0)).select("field_id", "Region", "area_ha")
-    grown = main_crops(raw).where("yield_rows > 0").join(known, "field_id")
+    grown = _grown(raw, registry.select("field_id", "Region", "area_ha"))
     return grown.groupBy("Region", "season_year", "Crop").agg(
         F.count("*").alias("fields"),
         F.sum("area_ha").alias("area_ha"),
-        F.sum(F.col("area_ha") * F.col("yield_sum") / F.col("yield_rows")).alias("production_tons"),
+        F.sum(F.col("area_ha") * F.col("tons_per_ha")).alias("production_tons"),
     )
 
 
+def yield_gap_by_farm(raw: DataFrame, registry: DataFrame, attainable: float = 0.9) -> DataFrame:
+    """Per farm and season, the tons its fields fall short of the best comparable ones.
+
+    Comparable fields share region, season and main crop. The quantile
+    ``attainable`` of their yields is what each of them could reach; fields
+    above it have no gap. Quantiles come from ranks over all tasks, so a crop
+    and region may hold any share of the fields.
+    """
+    peers = ["Region", "season_year", "Crop"]
+    grown = materialize(_grown(raw, registry.select("field_id", "Region", "farm_code", "area_ha")))
+    best = exact_quantiles(grown, peers, "tons_per_ha", {"best": attainable}).select(*[F.col(c).alias(f"of_{c}") for c in peers], "best")
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in peers]
+    gap = F.col("area_ha") * F.greatest(F.col("best") - F.col("tons_per_ha"), F.lit(0.0))
+    return (
+        grown.join(best, same)
+        .groupBy("farm_code", "season_year")
+        .agg(
+            F.count("*").alias("fields"),
+            F.sum(F.col("area_ha") * F.col("tons_per_ha")).alias("production_tons"),
+            F.sum(gap).alias("gap_tons"),
+        )
+    )
+
+
+ZONE_MEANS = ("Rainfall_cm", "Temperature_C", "N", "P", "K")
+
+
+def management_zones(silver: DataFrame, zones: int = 8) -> DataFrame:
+    """Fields grouped into ``zones`` of similar mean rainfall, temperature and soil nutrients.
+
+    Each mean counts in units of its standard deviation over all fields; one
+    that is the same everywhere does not count. Fields without one of the means
+    are left out, and fields with equal means share a zone.
+    """
+    means = silver.where("field_id IS NOT NULL").groupBy("field_id").agg(*[F.avg(c).alias(c) for c in ZONE_MEANS])
+    means = materialize(means.where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ZONE_MEANS)))
+    spread = [F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in ZONE_MEANS]
+    scale = {c: s for c, s in means.agg(*spread).first().asDict().items() if s}
+    scaled = means.select("*", *[(F.col(c) / s).alias(f"scaled_{c}") for c, s in scale.items()])
+    features = [f"scaled_{c}" for c in scale] or list(ZONE_MEANS)
+    centres = settled_centres(scaled, features, zones)
+    return scaled.select("field_id", nearest_centre(features, centres).alias("zone"), *ZONE_MEANS)
+
+
 def yield_anomaly_by_field(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean yields of a field, season, crop and region that lie beyond ``sigmas`` deviations from their crop and region."""
     keys = ["field_id", "season_year", "Crop", "Region"]
@@ -147,6 +198,29 @@ def yield_change_points(raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------- the same results in DuckDB SQL
 
+# Tons per farm and season below the 90th percentile of fields with the same region, season and main crop.
+YIELD_GAP_BY_FARM_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (obs_id) obs_id, field_id, season_year, lower(trim(Crop)) AS crop,
+    CASE WHEN NOT isnan(Yield_tons_per_hectare) THEN Yield_tons_per_hectare END AS y
+  FROM crop_observations
+),
+crops AS (
+  SELECT field_id, season_year, crop, avg(y) AS y,
+    row_number() OVER (PARTITION BY field_id, season_year ORDER BY count(*) DESC, crop) AS place
+  FROM once WHERE field_id IS NOT NULL AND crop <> '' GROUP BY field_id, season_year, crop
+),
+grown AS (
+  SELECT farm_code, Region, season_year, crop, area_ha, y
+  FROM crops JOIN field_registry USING (field_id)
+  WHERE place = 1 AND y IS NOT NULL AND area_ha > 0 AND NOT isnan(area_ha)
+),
+compared AS (SELECT *, quantile_cont(y, 0.9) OVER (PARTITION BY Region, season_year, crop) AS best FROM grown)
+SELECT farm_code, season_year, count(*) AS fields, sum(area_ha * y) AS production_tons,
+  sum(area_ha * greatest(best - y, 0)) AS gap_tons
+FROM compared GROUP BY farm_code, season_year
+"""
+
 # Runs of observation days per field with no break of more than 30 days.
 OBSERVATION_CAMPAIGNS_SQL = """
 WITH days AS (

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cropflow.operators import level_segments, sigma_clip
+from cropflow.operators import clusters, level_segments, nearest_centre, settled_centres, sigma_clip
 from cropflow.plans import audits, fields, layers, models, reports
 from cropflow.schema import MODEL_FEATURES, TARGET
 from cropflow.session import job_root
@@ -42,6 +42,52 @@ def test_production_weighs_yields_by_area(spark, seasons):
     assert found == [("South", 2020, "wheat", 1, 10.0, 50.0), ("South", 2023, "rice", 1, 10.0, 30.0)]
 
 
+def test_yield_gaps_compare_fields_of_a_region_season_and_crop(spark):
+    yields = {1: 2.0, 2: 4.0, 3: 8.0, 4: 5.0, 5: 7.0}
+    rows = [(i, i, 2020, "ignored", "Rice " if i % 2 else "rice", y) for i, y in yields.items()]
+    rows += [rows[0], (9, 4, 2021, None, "Maize", 3.0)]  # sent twice; a season of its own
+    registry = [(1, "East", "A", 10.0), (2, "East", "A", 1.0), (3, "East", "B", 2.0), (4, "West", "B", 3.0), (5, "East", "B", None)]
+    known = spark.createDataFrame(registry, "field_id bigint, Region string, farm_code string, area_ha double")
+    found = sorted(map(tuple, fields.yield_gap_by_farm(spark.createDataFrame(rows, SCHEMA), known).collect()))
+    # The best tenth of 2, 4 and 8 begins at 7.2; the field in the west has no peer.
+    assert [r[:3] for r in found] == [("A", 2020, 2), ("B", 2020, 2), ("B", 2021, 1)]
+    assert [r[3:] for r in found] == [pytest.approx(v) for v in [(24.0, 55.2), (31.0, 0.0), (9.0, 0.0)]]
+
+
+ZONE_SCHEMA = "field_id bigint, " + ", ".join(f"{c} double" for c in fields.ZONE_MEANS)
+
+
+def test_fields_lie_in_the_zone_of_the_nearest_mean(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(600, 5)) * [9, 2, 30, 1, 0] + random.integers(0, 3, (600, 1)) * [20, 1, 0, 5, 0]
+    rows = [(i, *map(float, p + d)) for i, p in enumerate(points) for d in (-1, 1)]
+    rows += [(900, *rows[0][1:]), (900, *rows[1][1:]), (901, None, 1.0, 1.0, 1.0, 1.0), (None, *[1.0] * 5)]
+    found = fields.management_zones(spark.createDataFrame(rows, ZONE_SCHEMA)).toPandas().set_index("field_id")
+    assert len(found) == 601 and found["zone"][900] == found["zone"][0] and set(found["zone"]) == set(range(1, 9))
+    means = found[list(fields.ZONE_MEANS)].to_numpy()[:, :4]
+    scaled = means / means.std(axis=0)
+    centres = np.stack([scaled[found["zone"] == z].mean(axis=0) for z in range(1, 9)])
+    distance = np.linalg.norm(scaled[:, None] - centres, axis=2)
+    own = distance[np.arange(len(found)), found["zone"] - 1]
+    assert (own > distance.min(axis=1) + 1e-9).mean() <= 0.001
+
+
+@pytest.mark.parametrize("different", [0, 1, 3, 8, 9])
+def test_few_different_fields_give_a_zone_each(spark, different):
+    rows = [(i, float(i % different), 1.0, 1.0, 1.0, 1.0) for i in range(40 if different else 0)]
+    found = fields.management_zones(spark.createDataFrame(rows, ZONE_SCHEMA)).collect()
+    pairs = {(r["Rainfall_cm"], r["zone"]) for r in found}
+    assert len(found) == len(rows) and len(pairs) == different and len({z for _, z in pairs}) == min(different, 8)
+
+
+def test_an_empty_cluster_starts_again_at_the_farthest_row(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_starting_centres", lambda *_: [[0.0], [500.0], [900.0]])
+    rows = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 50, 51, 90)], "x double")
+    place = nearest_centre(["x"], settled_centres(rows, ["x"], 3)).alias("place")
+    members = rows.groupBy(place).agg(F.sort_array(F.collect_list("x")).alias("members")).collect()
+    assert sorted(r["members"] for r in members) == [[0.0, 1.0, 2.0], [50.0, 51.0], [90.0]]
+
+
 def test_anomalies_lie_beyond_three_deviations(spark):
     rows = [(i, i, 2020, " north", "Rice", 5.0 + i % 2) for i in range(40)] + [(99, 99, 2020, "North", "rice", 50.0)]
     rows += [(200 + i, i, 2020, "south", "Rice", 0.1) for i in range(3)]
