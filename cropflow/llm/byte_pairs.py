@@ -33,7 +33,8 @@ BETWEEN = 0xFFFF  # stands between words; no token has this id
 BETWEEN_BYTE = b"\xff"  # never occurs in UTF-8
 NO_RANK = 1 << 60
 BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
-LONG_WORD = 64
+LONG_CHUNK = 64
+MANY_UNITS = 2_048  # from here on, one step of the fold merges every occurrence of a pair
 MOST_CHUNKS = 500_000
 COMMON_CHUNKS = 250_000
 
@@ -86,6 +87,12 @@ def merged(ranks: Column, units: Column) -> Column:
     The state holds each id with the rank of the pair that it forms with the
     next one in its upper half, so the least element names the next merge and
     its upper half is the new id. The lower 16 bits of the result are the ids.
+
+    A step copies the array, so in a long one it merges all occurrences of the
+    pair: merges that follow from them have higher ranks and come later anyway.
+    Of pairs of two equal ids, which may overlap, it takes every other one in
+    the first run. A finished long array is marked by a leading -1, which reads
+    as BETWEEN.
     """
 
     def with_rank(left: Column, right: Column) -> Column:
@@ -107,7 +114,46 @@ def merged(ranks: Column, units: Column) -> Column:
         place = F.array(F.array_position(state, least).cast("int"))
         return F.when(least < _long(NO_RANK), F.transform(place, merge)[0]).otherwise(state)
 
-    return F.when(F.size(units) < 4, units).otherwise(F.aggregate(F.sequence(F.lit(4), F.size(units)), start, step))
+    def merge_all(state: Column, least: Column) -> Column:
+        def marked(found: Column) -> Column:
+            first, run = found["first"], found["run"]
+            return F.transform(
+                state, lambda x, i: (x == least) & (run.isNull() | ((i < first + run) & ((i - first) % 2 == 0)))
+            )
+
+        def rebuilt(marks: Column) -> Column:
+            new = F.shiftright(least, 32)
+
+            def unit(i: Column) -> Column:
+                return F.when(F.get(marks, i), new).otherwise(F.get(state, i).bitwiseAND(_long(0xFFFF)))
+
+            def element(x: Column, i: Column) -> Column:
+                merged_here = with_rank(new, unit(i + 2))
+                value = F.when(F.get(marks, i), merged_here).when(F.get(marks, i + 1), with_rank(x.bitwiseAND(_long(0xFFFF)), new))
+                return F.when((i == 0) | ~F.get(marks, i - 1), value.otherwise(x))
+
+            return F.filter(F.transform(state, element), lambda x: x.isNotNull())
+
+        at = F.array_position(state, least).cast("int")
+        twins = F.get(state, at).bitwiseAND(_long(0xFFFF)) == least.bitwiseAND(_long(0xFFFF))
+        others = F.transform(F.slice(state, at, F.size(state)), lambda x: x != least)
+        run = F.when(twins, F.array_position(others, True).cast("int") - 1)
+        found = F.array(F.struct((at - 1).alias("first"), run.alias("run")))
+        return F.transform(F.transform(found, marked), rebuilt)[0]
+
+    def long_step(state: Column, _: Column) -> Column:
+        def go(least: Column) -> Column:
+            done = F.flatten(F.array(F.array(_long(-1)), state))
+            return F.when(least < _long(NO_RANK), merge_all(state, least)).otherwise(done)
+
+        return F.when(F.get(state, F.lit(0)) < 0, state).otherwise(F.transform(F.array(F.array_min(state)), go)[0])
+
+    steps = F.sequence(F.lit(4), F.size(units))
+    return (
+        F.when(F.size(units) < 4, units)
+        .when(F.size(units) < MANY_UNITS, F.aggregate(steps, start, step))
+        .otherwise(F.aggregate(steps, start, long_step))
+    )
 
 
 def folded(ranks_path: str, chunks: Column) -> Column:
@@ -127,17 +173,26 @@ class _Units:
             for a, b in zip(token, token[1:]):
                 self.joined[a << 8 | b] = True
 
-    def _cut(self, word: bytes) -> bytes:
-        """A long word with its parts set apart wherever no token can reach across."""
-        if len(word) <= LONG_WORD:
-            return word
-        values = np.frombuffer(word, np.uint8).astype(np.int64)
-        ends = np.flatnonzero(~self.joined[values[:-1] << 8 | values[1:]]) + 1
-        return BETWEEN_BYTE.join(word[a:b] for a, b in zip([0, *ends], [*ends, len(word)]))
+    def _parts(self, word: str) -> list[str]:
+        """A long word cut between characters wherever no token can reach across."""
+        if len(word) <= LONG_CHUNK:
+            return [word]
+        data = word.encode()
+        values = np.frombuffer(data, np.uint8).astype(np.int64)
+        apart = ~self.joined[values[:-1] << 8 | values[1:]] & (values[1:] & 0xC0 != 0x80)
+        ends = (np.flatnonzero(apart) + 1).tolist()
+        return [data[a:b].decode() for a, b in zip([0, *ends], [*ends, len(data)])]
+
+    def chunks(self, text: str | None) -> list[str]:
+        """A text in order, cut at white space; what is long without any, in parts that are encoded apart."""
+        found = LEADING_SPACE.findall(text or "")
+        if all(len(c) <= LONG_CHUNK for c in found):
+            return found
+        return [p for c in found for w in ([c] if len(c) <= LONG_CHUNK else WORD.findall(c)) for p in self._parts(w)]
 
     def arrays(self, chunks: list[str]) -> tuple[np.ndarray, list[int]]:
         """The ids of all chunks in a row, and the length of each."""
-        made = [BETWEEN_BYTE.join([b"", *(self._cut(w.encode()) for w in WORD.findall(c)), b""]) for c in chunks]
+        made = [BETWEEN_BYTE.join([b"", *(w.encode() for w in WORD.findall(c)), b""]) for c in chunks]
         return self.first[np.frombuffer(b"".join(made), np.uint8)], [len(m) for m in made]
 
 
@@ -164,7 +219,7 @@ def _numbered(text_col: str, kept: list[str], ranks_path: str, common: list[str]
                 for text in texts:
                     if len(known) > MOST_CHUNKS:
                         known = _Numbers(zip(common, range(len(common))))
-                    size, chunks = len(known), LEADING_SPACE.findall(text or "")
+                    size, chunks = len(known), units.chunks(text)
                     numbers.append(np.fromiter(map(known.__getitem__, chunks), np.uint32, len(chunks)).tobytes())
                     first.append(size)
                     counts.append(len(known) - size)
@@ -217,9 +272,10 @@ def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, mo
     """
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = _Units(token_ranks(ranks_path))
         for batch in batches:
             for _, texts in text_slices(batch, text_col):
-                found = [c for text in texts for c in set(LEADING_SPACE.findall(text or ""))]
+                found = [c for text in texts for c in set(made.chunks(text))]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["chunk"])
 
     def units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +305,8 @@ def with_token_ids(
 
     With ``decode``, ``decoded`` holds the bytes that these ids stand for.
     ``keep`` names the input columns to return (all by default); one that is
-    named like a new column gives way to it. A word of n bytes takes up to n
-    steps over its array, so a single word of very many equal signs is slow.
+    named like a new column gives way to it. A single word of many thousand
+    letters takes as many passes over its array as it has different merges.
     """
     common = common or {}
     new = ["token_ids", "decoded"] if decode else ["token_ids"]

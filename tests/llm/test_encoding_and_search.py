@@ -30,6 +30,9 @@ def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_pairs.token_ranks(path), special_tokens={})
     long_texts = ["".join(random.Random(6).choices("abcXYZqkj0", k=4000)), "many words " * 20_000, "=" * 400]
+    # Long texts without white space: short sentences, one sign repeated, few letters in any order, and runs.
+    long_texts += ["".join(random.Random(7).choices("中日本語の。", k=8000)), "=" * 5001, "".join(random.Random(8).choices("ACGT", k=2500))]
+    long_texts += ["".join(c * random.Random(i).randint(1, 9) for i, c in enumerate("eao" * 300)), " " * 3000 + "x"]
     texts = [*ODD_TEXTS, *invented_texts(300), *long_texts]
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id int, text string, decoded string")
     shared = byte_pairs.common_chunks(df, path, "doc_id", "text") if common else None
