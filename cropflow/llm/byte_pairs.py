@@ -35,8 +35,8 @@ NO_RANK = 1 << 60
 BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
 LONG_CHUNK = 64
 MANY_UNITS = 2_048  # from here on, one step of the fold merges every occurrence of a pair
-MOST_CHUNKS = 500_000
-COMMON_CHUNKS = 250_000
+MOST_CHUNKS = 320_000
+COMMON_CHUNKS = 160_000
 
 
 @lru_cache(maxsize=2)

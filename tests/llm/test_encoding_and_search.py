@@ -22,7 +22,7 @@ def invented_texts(n, longest=60):
     return ["".join(rng.choice(SIGNS) for _ in range(rng.randint(1, longest))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("most, common", [(500_000, False), (5, True)])
+@pytest.mark.parametrize("most, common", [(320_000, False), (5, True)])
 def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     import tiktoken
 
