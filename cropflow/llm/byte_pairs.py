@@ -35,8 +35,8 @@ NO_RANK = 1 << 60
 BUCKETS = 8_191  # Spark searches a map entry by entry, so the rank map is split into many small ones
 LONG_CHUNK = 64
 MANY_UNITS = 2_048  # from here on, one step of the fold merges every occurrence of a pair
-MOST_CHUNKS = 320_000
-COMMON_CHUNKS = 160_000
+MOST_CHUNKS = 500_000
+COMMON_CHUNKS = 250_000
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +86,7 @@ def merged(ranks: Column, units: Column) -> Column:
 
     The state holds each id with the rank of the pair that it forms with the
     next one in its upper half, so the least element names the next merge and
-    its upper half is the new id. The lower 16 bits of the result are the ids.
+    its upper half is the new id.
 
     A step copies the array, so in a long one it merges all occurrences of the
     pair: merges that follow from them have higher ranks and come later anyway.
@@ -148,11 +148,14 @@ def merged(ranks: Column, units: Column) -> Column:
 
         return F.when(F.get(state, F.lit(0)) < 0, state).otherwise(F.transform(F.array(F.array_min(state)), go)[0])
 
+    def ids(state: Column) -> Column:
+        return F.transform(state, lambda x: x.bitwiseAND(_long(0xFFFF)).cast("int"))
+
     steps = F.sequence(F.lit(4), F.size(units))
     return (
         F.when(F.size(units) < 4, units)
-        .when(F.size(units) < MANY_UNITS, F.aggregate(steps, start, step))
-        .otherwise(F.aggregate(steps, start, long_step))
+        .when(F.size(units) < MANY_UNITS, F.aggregate(steps, start, step, ids))
+        .otherwise(F.aggregate(steps, start, long_step, ids))
     )
 
 
@@ -165,7 +168,7 @@ class _Units:
     """Turns chunks of text into arrays of single-byte ids with BETWEEN around each word."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.first = np.full(256, BETWEEN, np.int64)
+        self.first = np.full(256, BETWEEN, np.int32)
         for byte in range(255):
             self.first[byte] = ranks.get(bytes([byte]), BETWEEN)
         self.joined = np.zeros(1 << 16, bool)
@@ -234,7 +237,7 @@ def _numbered(text_col: str, kept: list[str], ranks_path: str, common: list[str]
 
 def _ids_of(chunks: pa.ListArray) -> list[bytes]:
     """The ids of folded chunks as little-endian 32-bit numbers."""
-    ids = chunks.flatten().to_numpy() & 0xFFFF
+    ids = chunks.flatten().to_numpy()
     kept = ids != BETWEEN
     ends = np.append(0, np.cumsum(kept))[np.cumsum([0, *chunks.value_lengths().to_pylist()])] * 4
     data = ids[kept].astype("<u4").tobytes()
@@ -286,7 +289,7 @@ def common_chunks(df: DataFrame, ranks_path: str, id_col: str, text_col: str, mo
     sample = bounded_sample(df.select(id_col, text_col), F.col(id_col), most_texts).select(text_col)
     often = sample.mapInArrow(words, "chunk string").groupBy("chunk").count().where("count > 1")
     often = often.orderBy(F.desc("count"), "chunk").limit(COMMON_CHUNKS).select("chunk").repartition("chunk")
-    split = often.mapInArrow(units, "chunk string, units array<bigint>")
+    split = often.mapInArrow(units, "chunk string, units array<int>")
     found = split.select("chunk", folded(ranks_path, F.array("units"))[0].alias("ids")).toArrow().combine_chunks()
     if not found.num_rows:
         return {}
@@ -313,7 +316,7 @@ def with_token_ids(
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     read = df.select(*dict.fromkeys([*kept, text_col]))
     fields = [read.schema[c] for c in kept]
-    added = T._parse_datatype_string("__numbers binary, __first int, __fresh array<array<bigint>>").fields
+    added = T._parse_datatype_string("__numbers binary, __first int, __fresh array<array<int>>").fields
     numbered = read.mapInArrow(_numbered(text_col, kept, ranks_path, list(common)), T.StructType([*fields, *added]))
     schema = T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in new)])
     encoded = numbered.withColumn("__fresh", folded(ranks_path, F.col("__fresh")))
