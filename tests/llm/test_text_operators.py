@@ -279,3 +279,17 @@ def test_toxicity_margins_equal_a_plain_loop():
             windows = [sum(vectors[i + k] @ judge.filters[w][k] for k in range(w)) for i in range(len(vectors) - w + 1)]
             tops.append(np.maximum(np.max(windows, axis=0) + judge.biases[w], 0) if windows else np.zeros(toxicity.FILTERS))
         assert margin == pytest.approx(np.concatenate(tops) @ judge.weights + judge.bias, rel=1e-4)
+
+
+def test_boosted_trees_need_little_more_memory_than_a_byte_for_each_row_and_cut():
+    draws = np.random.default_rng(5)
+    x = draws.normal(size=(20_000, 10))
+    y = (x[:, 0] + x[:, 3] > 0.5).astype(float)
+    tracemalloc.start()
+    try:
+        trees = BoostedTrees(rounds=3).fit(x, y)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(x) * 320
+    assert ((trees.score(x) > 0.5) == y).mean() > 0.8
