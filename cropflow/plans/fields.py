@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cropflow.functions import is_present
 from cropflow.operators import exact_quantiles, level_segments, nearest_centre, settled_centres
-from cropflow.session import materialize
+from cropflow.session import bounded_broadcast, materialize
 
 YIELD = "Yield_tons_per_hectare"
+MOST_REPEATED_IDS = 4_000_000  # ids sent more than once that every task may hold
 
 
 def _folded(col: str) -> Column:
@@ -136,13 +137,26 @@ def yield_anomaly_by_field(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
+def one_per_observation(rows: DataFrame) -> DataFrame:
+    """One whole row per ``obs_id``; NULL is one id.
+
+    Ids that occur more than once are found first, so that only their rows
+    are shuffled whole.
+    """
+    repeated = rows.groupBy(F.col("obs_id").alias("__id")).agg(F.count("*").alias("copies")).where("copies > 1").select("__id")
+    repeated = bounded_broadcast(repeated, MOST_REPEATED_IDS)
+    same = F.col("obs_id").eqNullSafe(F.col("__id"))
+    copies = rows.join(repeated, same, "left_semi").dropDuplicates(["obs_id"])
+    return rows.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def merge_feeds(landed: DataFrame, uploaded: DataFrame) -> DataFrame:
     """One whole row per ``obs_id``: the landed one, else the latest uploaded one.
 
     ``uploaded`` has ``file_id``, ``line_no`` and ``file_name`` beside the
     observation's columns. The latest row has the greatest file and line number.
     """
-    once = landed.dropDuplicates(["obs_id"])
+    once = one_per_observation(landed)
     named = uploaded.where(F.col("obs_id").isNotNull()).withColumnRenamed("file_name", "source_file")
     columns = [F.col(c) if c in named.columns else F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in landed.columns]
     latest = named.groupBy("obs_id").agg(F.max_by(F.struct(*columns), F.struct("file_id", "line_no")).alias("row"))

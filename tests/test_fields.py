@@ -212,3 +212,10 @@ def test_backtest_equals_separate_fits(spark):
         fit = np.linalg.lstsq(design[known], y[known], rcond=None)[0]
         assert row["rmse"] == pytest.approx(np.sqrt(np.mean((design[own] @ fit - y[own]) ** 2)))
         assert row["baseline_rmse"] == pytest.approx(np.sqrt(np.mean((y[known].mean() - y[own]) ** 2)))
+
+
+def test_one_per_observation_shuffles_only_repeated_ids_whole(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, "d")]
+    once = fields.one_per_observation(spark.createDataFrame(rows, "obs_id bigint, notes string"))
+    assert sorted(map(tuple, once.collect()), key=str) == [(1, "a"), (2, "b"), (3, "d"), (None, "c")]
+    assert "LeftAnti, BuildRight" in once._jdf.queryExecution().executedPlan().toString()
