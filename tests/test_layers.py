@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cropflow.operators import MissingColumnsError
-from cropflow.plans import reports
+from cropflow.plans import layers, reports
 from cropflow.plans.layers import gold_curate, silver_transform
 from cropflow.schema import GOLD_COLUMNS
 from tests.edge import EDGE_ROWS, EDGE_SCHEMA, EXPECTED_CLEANED, EXPECTED_FEATURES, edge_frame
@@ -180,3 +182,21 @@ def test_imputation_keeps_present_values(spark):
         for c in ("Days_to_Harvest", "P", "Yield_tons_per_hectare"):
             if r[c] is not None:
                 assert after[i][c] == r[c]
+
+
+def _layers_of_edge_rows(spark, root):
+    paths = layers.LayerPaths(root)
+    layers.bronze_layer(spark, edge_frame(spark), paths)
+    _, schema = layers.silver_layer(spark, paths)
+    layers.gold_layer(spark, paths, silver_schema=schema)
+    return paths
+
+
+def _endings(folder):
+    return {os.path.basename(f).split(".", 1)[1] for f in glob.glob(f"{folder}/**/part-*", recursive=True)}
+
+
+def test_bronze_csv_copy_is_compressed_and_whole(spark, scratch_dir):
+    paths = _layers_of_edge_rows(spark, scratch_dir)
+    assert _endings(paths.bronze_csv) == {"csv.gz"}
+    assert spark.read.csv(paths.bronze_csv, header=True).count() == edge_frame(spark).count()
