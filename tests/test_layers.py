@@ -200,3 +200,9 @@ def test_bronze_csv_copy_is_compressed_and_whole(spark, scratch_dir):
     paths = _layers_of_edge_rows(spark, scratch_dir)
     assert _endings(paths.bronze_csv) == {"csv.gz"}
     assert spark.read.csv(paths.bronze_csv, header=True).count() == edge_frame(spark).count()
+
+
+def test_silver_csv_copy_is_compressed_and_gold_is_plain(spark, scratch_dir):
+    paths = _layers_of_edge_rows(spark, scratch_dir)
+    assert _endings(paths.silver_csv) == {"csv.gz"} and _endings(paths.gold_csv) == {"csv"}
+    assert spark.read.csv(paths.silver_csv, header=True).count() == edge_frame(spark).count()
