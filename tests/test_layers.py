@@ -206,3 +206,9 @@ def test_silver_csv_copy_is_compressed_and_gold_is_plain(spark, scratch_dir):
     paths = _layers_of_edge_rows(spark, scratch_dir)
     assert _endings(paths.silver_csv) == {"csv.gz"} and _endings(paths.gold_csv) == {"csv"}
     assert spark.read.csv(paths.silver_csv, header=True).count() == edge_frame(spark).count()
+
+
+def test_parquet_layers_use_a_dense_codec(spark, scratch_dir):
+    paths = _layers_of_edge_rows(spark, scratch_dir)
+    for folder in (paths.bronze_parquet, paths.silver_parquet, paths.gold_parquet):
+        assert _endings(folder) == {"c000.zstd.parquet"}
