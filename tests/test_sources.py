@@ -17,7 +17,7 @@ from cropflow.plans.layers import (
     silver_transform,
     store_silver,
 )
-from cropflow.sources import csv_dir_scan, parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
+from cropflow.sources import csv_dir_scan, csv_scan, parquet_scan, parquet_sink_compact, parse_upload_lines, upload_headers
 from tests.edge import EDGE_ROWS, EDGE_SCHEMA, edge_frame
 
 
@@ -95,6 +95,24 @@ def test_csv_feed_lands_exact_values(spark, scratch_dir):
     assert (rows[8]["K"], rows[8]["Region"], rows[8]["notes"], rows[8]["extra"]) == (None, None, "x", None)
 
 
+def test_large_csv_files_are_read_by_several_tasks(spark, scratch_dir):
+    # Made-up feed: one file of whole lines, one with a line break within a value.
+    folder = _feed(scratch_dir, "K,notes\n" + "".join(f'{i},"a, ""b"" {i}"\n' for i in range(5000)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = csv_scan(spark, folder, "K int, notes string")
+        assert rows.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, rows.collect())) == [(i, f'a, "b" {i}') for i in range(5000)]
+        with open(os.path.join(folder, "second.csv"), "w", encoding="utf-8") as f:
+            f.write('K,notes\n-1,"one\ntwo"\n-2,x\n')
+        both = csv_scan(spark, folder, "K int, notes string")
+        assert both.count() == 5002
+        assert sorted(map(tuple, both.where("K < 0").collect())) == [(-2, "x"), (-1, "one\ntwo")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_csv_feed_errors_come_before_any_write(spark, scratch_dir):
     paths = LayerPaths(os.path.join(scratch_dir, "layers"))
     with pytest.raises(FileNotFoundError, match="no-such-feed"):
