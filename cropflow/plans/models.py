@@ -11,6 +11,15 @@ from cropflow.functions import col_of
 from cropflow.operators import Moments, drop_incomplete, linear_prediction, ols_fit, ols_statistics, uniform_draw
 from cropflow.schema import MODEL_FEATURES, TARGET
 
+ROWS_PER_TASK = 500_000  # rows that one task of a tree fit keeps in memory
+
+
+def spread_rows(df: DataFrame, rows: int, most: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal ``df``, which has ``rows`` rows, evenly over tasks of at most about ``most``; one such share stays as it is."""
+    if rows <= most:
+        return df
+    return df.repartition(max(math.ceil(rows / most), df.sparkSession.sparkContext.defaultParallelism))
+
 
 def yield_linear_model(gold: DataFrame) -> DataFrame:
     """OLS of yield on the climate, soil, support and weather features plus an intercept.
@@ -99,18 +108,17 @@ def yield_boosted_tree_model(
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(rows)
     train = assembled.where(~F.col("__test"))
     test = assembled.where(F.col("__test"))
-    model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed).fit(
-        train
-    )
+    counts = rows.groupBy("__test").count().collect()
+    n_train = next((r["count"] for r in counts if not r["__test"]), 0)
+    n_test = next((r["count"] for r in counts if r["__test"]), 0)
+    trees = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    model = trees.fit(spread_rows(train.select("features", "label"), n_train))
     predicted = model.transform(test)
     metrics = {}
     for name in ("rmse", "mae", "r2"):
         metrics[name] = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=name).evaluate(
             predicted
         )
-    counts = rows.groupBy("__test").count().collect()
-    n_train = next((r["count"] for r in counts if not r["__test"]), 0)
-    n_test = next((r["count"] for r in counts if r["__test"]), 0)
     train_mean = train.agg(F.avg("label")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(train_mean)) ** 2))).first()[0] if train_mean is not None else None
     spark = gold.sparkSession

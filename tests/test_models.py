@@ -72,3 +72,10 @@ def test_boosted_trees_beat_the_mean_on_held_out_rows(spark):
     assert metrics["test_r2"] > 0.7
     assert sum(metrics[f"importance_{f}"] for f in MODEL_FEATURES) == pytest.approx(1.0)
     assert TARGET == "Yield_tons_per_hectare"
+
+
+def test_rows_of_one_large_partition_are_spread_for_a_fit(spark):
+    rows = spark.range(1000).coalesce(1)
+    sizes = [len(part) for part in models.spread_rows(rows, 1000, most=100).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert models.spread_rows(rows, 1000, most=1000).rdd.getNumPartitions() == 1
