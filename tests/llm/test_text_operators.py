@@ -1,6 +1,7 @@
 """Corpus operators on single texts and small invented tables, against plain restatements."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cropflow.llm import language, pii, quality, toxicity
+from cropflow.llm.boosting import BoostedTrees
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
