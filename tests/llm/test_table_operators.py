@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,20 @@ def test_range_coder_reports_damage():
         range_coder.decode(bytes(coded))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("most", [450_000, 3])
+def test_word_table_encodes_batches_like_the_library(name, most):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_path(name))
+    library.encode_special_tokens = True
+    texts = [*ODD_TEXTS, "Rain, rain!!\n\nIT'S Über  \n über", "tail  ", "H\u0331 J\u030c E", "\u00e9t\u00e9", "a1b2-c", " \n", None, "E", "\u4e2d  b"]
+    table = chunks.WordTable(tokenizer_path(name), most)
+    for batch in (pa.array(texts).slice(1), pa.array(texts[::-1]), pa.array([], pa.string())):
+        expected = [library.encode(t or "", add_special_tokens=False).ids for t in batch.to_pylist()]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in table.ids(batch)] == expected
+
+
 def test_token_files_keep_order_and_ids(spark, scratch_dir):
     path = tokenizer_path("word_bpe_49k.json")
     rows = [(100 - i, t) for i, t in enumerate(ODD_TEXTS)]
