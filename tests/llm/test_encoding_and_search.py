@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cropflow.llm import byte_pairs, fill_in_middle, ranking
+from cropflow.llm import byte_pairs, chunks, fill_in_middle, ranking
 from tests.llm.test_table_operators import ODD_TEXTS, tokenizer_path
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -50,6 +51,12 @@ def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     assert byte_pairs.with_token_ids(empty, path, common=byte_pairs.common_chunks(empty, path, "doc_id", "text")).count() == 0
 
 
+def test_equal_words_are_equal_chunks_whatever_sign_follows():
+    cut, places = chunks.cut_texts(pa.array(["rain!! rain,\nrain", None, " a  b", " rain"]))
+    assert cut.to_pylist() == ["rain", "!!", " rain", ",", "\nrain", " a ", " b", " rain"]
+    assert places.tolist() == [0, 5, 5, 7, 8]
+
+
 def test_skip_list_finds_every_cut():
     for text in [*invented_texts(40, 900), "", "abc", "word " * 5000]:
         units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
