@@ -51,6 +51,13 @@ def test_byte_pair_ids_equal_the_library(spark, monkeypatch, most, common):
     assert byte_pairs.with_token_ids(empty, path, common=byte_pairs.common_chunks(empty, path, "doc_id", "text")).count() == 0
 
 
+def test_encoding_and_decoding_share_one_python_pass(spark, capsys):
+    # Every Python pass of a stage has workers of its own, each with a table of words.
+    df = spark.createDataFrame([(1, "rain and rain")], "doc_id int, text string")
+    byte_pairs.with_token_ids(df, tokenizer_path("byte_bpe_50k.tiktoken"), decode=True).explain("simple")
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_equal_words_are_equal_chunks_whatever_sign_follows():
     cut, places = chunks.cut_texts(pa.array(["rain!! rain,\nrain", None, " a  b", " rain"]))
     assert cut.to_pylist() == ["rain", "!!", " rain", ",", "\nrain", " a ", " b", " rain"]
