@@ -66,6 +66,22 @@ def test_range_coder_reports_damage():
         range_coder.decode(bytes(coded))
 
 
+def test_blocks_share_what_follows_an_id():
+    # Each id returns only after more than a block, so that no block can learn from itself.
+    ids = np.tile(np.random.default_rng(3).permutation(range_coder.BLOCK + 90), 60)
+    coded = range_coder.encode(ids)
+    assert range_coder.decode(coded).tolist() == ids.tolist()
+    assert 8 * len(coded) < 2 * len(ids)
+
+
+@pytest.mark.parametrize("at, said", [(16, "checksum of the tables"), (40, "checksum of the tables"), (-300, "checksum of block")])
+def test_range_coder_tells_damaged_tables_from_damaged_blocks(at, said):
+    coded = bytearray(range_coder.encode(np.random.default_rng(4).integers(0, 900, 5000)))
+    coded[at] ^= 255  # damage made up for the test
+    with pytest.raises(ValueError, match=said):
+        range_coder.decode(bytes(coded))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("most", [450_000, 3])
 def test_word_table_encodes_batches_like_the_library(name, most):
